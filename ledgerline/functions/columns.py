@@ -57,12 +57,15 @@ def div_half_up(num: Column, den: Column, scale: int, result_type: str) -> Colum
     quotient is (2|N| + D) div (2D), signed like N. Decimal division followed
     by ``round`` rounds twice and can be off by one unit in the last place on
     very large denominators; this never is. NULL when ``den`` is 0 or NULL.
+    The rounded quotient is held as decimal(28,0) so that scaling it back by
+    10^-scale keeps every digit (a wider operand would make Spark cut the
+    product's scale to 6).
     """
     n = (num * F.lit(10**scale)).cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     a = F.abs(n) * 2 + d
     b = d * 2
-    q = ((a - a % b) / b).cast("decimal(38,0)")
+    q = ((a - a % b) / b).cast("decimal(28,0)")
     signed = F.when(n < 0, -q).otherwise(q)
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(Decimal(1))
     return F.when(d > 0, (signed * unit).cast(result_type))
