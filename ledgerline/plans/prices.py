@@ -221,3 +221,8 @@ def run_monthly_avg_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_summary(_bars(spark, data_dir))
+
+
+def run_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol report over the stored bars."""
+    return insights(_bars(spark, data_dir))

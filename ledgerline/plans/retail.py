@@ -448,3 +448,36 @@ def run_monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_value_quantiles_approx(*_t(spark, data_dir, "retail_orders", "order_items"))
+
+
+# --------------------------------------------------------------------------
+# End-to-end report
+# --------------------------------------------------------------------------
+
+def insights(spark: SparkSession, tables: dict[str, DataFrame], year: int = 2013,
+             month: int = 8, over: int = 5, show: bool = False) -> DataFrame:
+    """One-row retail report from the six tables.
+
+    ``order_count`` counts orders; ``best_department`` names the department
+    with the most revenue over orders with a status (ties: smaller id);
+    ``max_price`` is the top catalogue price and ``top_priced`` the number
+    of products at it; ``frequent_customers`` counts customers with more than
+    ``over`` lines in the given month. Each answer is a scalar subquery of
+    its own distributed plan; with ``show`` the most expensive products and
+    the frequent customers are also printed.
+    """
+    o, i = tables["retail_orders"], tables["order_items"]
+    p, c, d = tables["products"], tables["categories"], tables["departments"]
+    cust = tables["customers"]
+    expensive = most_expensive(p)
+    frequent = frequent_customers(cust, o, i, year, month, over)
+    if show:
+        expensive.show(truncate=False)
+        frequent.show(truncate=False)
+    best = best_department(o, i, p, c, d).select("department_name")
+    return spark.range(1).select(
+        o.agg(F.count(F.lit(1))).scalar().alias("order_count"),
+        best.scalar().alias("best_department"),
+        p.agg(F.max("product_price")).scalar().alias("max_price"),
+        expensive.agg(F.count(F.lit(1))).scalar().alias("top_priced"),
+        frequent.agg(F.count(F.lit(1))).scalar().alias("frequent_customers"))
