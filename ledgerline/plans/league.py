@@ -152,9 +152,21 @@ def write_standings(table: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+STANDINGS_SCHEMA = ("team string, goals_for bigint, goals_against bigint, wins bigint, "
+                    "losses bigint, draws bigint, points bigint, goal_diff bigint, "
+                    "win_pct double, rank int, division string, season int")
+MATCH_SCHEMA = ("division string, season int, match_date date, home_team string, "
+                "away_team string, home_goals int, away_goals int, result string")
+
+
 def read_standings(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.parquet(path)
-    return t.select("division", F.col("season").cast("int").alias("season"), *STANDING_COLUMNS[1:])
+    """Standings written by :func:`write_standings`.
+
+    The schema is given, so partition values such as division codes are
+    read as written rather than type-inferred.
+    """
+    t = spark.read.schema(STANDINGS_SCHEMA).parquet(path)
+    return t.select("division", "season", *STANDING_COLUMNS[1:])
 
 
 def champions(table: DataFrame) -> DataFrame:
