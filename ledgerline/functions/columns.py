@@ -53,7 +53,8 @@ def div_half_up(num: Column, den: Column, scale: int, result_type: str) -> Colum
     """``num / den`` rounded half up (away from zero) to ``scale`` decimals.
 
     Computed in exact integer arithmetic: with N = num * 10^scale (an integer
-    when ``num`` has at most ``scale`` decimals) and D = den > 0, the rounded
+    when ``num`` has at most ``scale`` decimals; it is scaled as a decimal, so
+    an integral ``num`` cannot overflow a long) and D = den > 0, the rounded
     quotient is (2|N| + D) div (2D), signed like N. Decimal division followed
     by ``round`` rounds twice and can be off by one unit in the last place on
     very large denominators; this never is. NULL when ``den`` is 0 or NULL.
@@ -61,7 +62,7 @@ def div_half_up(num: Column, den: Column, scale: int, result_type: str) -> Colum
     10^-scale keeps every digit (a wider operand would make Spark cut the
     product's scale to 6).
     """
-    n = (num * F.lit(10**scale)).cast("decimal(38,0)")
+    n = (num.cast(f"decimal(38,{scale})") * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     a = F.abs(n) * 2 + d
     b = d * 2
