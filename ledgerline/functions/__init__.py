@@ -4,6 +4,8 @@ from ledgerline.functions.columns import (
     ISO_DATE_WITH_OPTIONAL_TIME,
     cents,
     div_half_up,
+    float_cents,
+    from_cents,
     iso_date,
     lenient_iso_date,
     month_name,
@@ -14,6 +16,8 @@ __all__ = [
     "ISO_DATE_WITH_OPTIONAL_TIME",
     "cents",
     "div_half_up",
+    "float_cents",
+    "from_cents",
     "iso_date",
     "lenient_iso_date",
     "month_name",

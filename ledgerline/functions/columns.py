@@ -49,7 +49,25 @@ def cents(c: Column | str) -> Column:
     return _col(c).cast("decimal(18,2)")
 
 
-def div_half_up(num: Column, den: Column, scale: int, result_type: str) -> Column:
+def float_cents(c: Column | str) -> Column:
+    """Integer cents of a single-precision money value, rounded half up.
+
+    A float times 100 is exact in double precision (a 24-bit mantissa times
+    a 7-bit factor fits in 53 bits), so floor(|x| * 100 + 0.5) is the exact
+    half-up rounding of the float's value and equals :func:`cents`. It stays
+    in primitive arithmetic, so sums of it avoid per-row decimal objects.
+    """
+    x = _col(c).cast("double")
+    return (F.signum(x) * F.floor(F.abs(x) * 100 + 0.5)).cast("bigint")
+
+
+def from_cents(c: Column | str) -> Column:
+    """Integer cents back to a decimal(18,2) amount (exact)."""
+    return (_col(c).cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+
+
+def div_half_up(num: Column, den: Column, scale: int, result_type: str,
+                num_scale: int = 0) -> Column:
     """``num / den`` rounded half up (away from zero) to ``scale`` decimals.
 
     Computed in exact integer arithmetic: with N = num * 10^scale (an integer
@@ -58,11 +76,15 @@ def div_half_up(num: Column, den: Column, scale: int, result_type: str) -> Colum
     quotient is (2|N| + D) div (2D), signed like N. Decimal division followed
     by ``round`` rounds twice and can be off by one unit in the last place on
     very large denominators; this never is. NULL when ``den`` is 0 or NULL.
+    ``num_scale`` says that ``num`` is already multiplied by 10^num_scale,
+    as integer cents are (``num_scale=2``).
     The rounded quotient is held as decimal(28,0) so that scaling it back by
     10^-scale keeps every digit (a wider operand would make Spark cut the
     product's scale to 6).
     """
-    n = (num.cast(f"decimal(38,{scale})") * F.lit(Decimal(10) ** scale)).cast("decimal(38,0)")
+    shift = scale - num_scale
+    n = (num.cast(f"decimal(38,{max(shift, 0)})")
+         * F.lit(Decimal(10) ** shift)).cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     a = F.abs(n) * 2 + d
     b = d * 2

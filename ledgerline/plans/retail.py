@@ -5,7 +5,8 @@ Common rules:
 * A line is an ``order_items`` row; delivered copies of a line share its
   ``order_item_id`` and count once.
 * A subtotal counts as its value rounded half up to cents; sums are exact
-  decimals and skip NULLs.
+  and skip NULLs. They run over integer cents (primitive longs, not
+  per-row decimal objects) and become decimal(18,2) only in the output.
 * An order's date is ``order_date`` read as ``yyyy-MM-dd`` with an optional
   time; malformed or impossible dates are NULL.
 * Joins are inner on ids, so lines of unknown orders or products drop out.
@@ -27,7 +28,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import cents, div_half_up, lenient_iso_date, month_start
+from ledgerline.functions import (
+    cents,
+    div_half_up,
+    float_cents,
+    from_cents,
+    lenient_iso_date,
+    month_start,
+)
 from ledgerline.operators import top_k
 from ledgerline.sources import read_table
 
@@ -61,15 +69,27 @@ def typed_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def subtotal_cents(items: DataFrame) -> F.Column:
+    """A line's subtotal in integer cents, rounded half up.
+
+    Single-precision subtotals take the exact primitive path of
+    :func:`float_cents`; any other type is rounded as a decimal.
+    """
+    if dict(items.dtypes).get("order_item_subtotal") == "float":
+        return float_cents("order_item_subtotal")
+    return (cents("order_item_subtotal") * 100).cast("bigint")
+
+
 def order_totals(items: DataFrame) -> DataFrame:
-    """Per order id that has lines: revenue, priced lines and lines.
+    """Per order id that has lines: revenue in cents, priced lines and lines.
 
-    ``revenue`` sums the cent-rounded subtotals (NULL if all are NULL),
-    ``priced_lines`` counts non-NULL subtotals and ``lines`` counts lines.
+    ``revenue_cents`` sums the cent-rounded subtotals (NULL if all are
+    NULL), ``priced_lines`` counts non-NULL subtotals and ``lines`` counts
+    lines.
     """
     return (distinct_lines(items)
             .groupBy(F.col("order_item_order_id").alias("order_id"))
-            .agg(F.sum(cents("order_item_subtotal")).alias("revenue"),
+            .agg(F.sum(subtotal_cents(items)).alias("revenue_cents"),
                  F.count("order_item_subtotal").alias("priced_lines"),
                  F.count(F.lit(1)).alias("lines")))
 
@@ -90,9 +110,9 @@ def _line_facts(orders: DataFrame, items: DataFrame,
 
 
 def _product_sums(lines: DataFrame) -> DataFrame:
-    """Revenue and units per product id, reduced before any catalogue join."""
+    """Revenue (cents) and units per product id, reduced before any catalogue join."""
     return (lines.groupBy(F.col("order_item_product_id").alias("product_id"))
-            .agg(F.sum(cents("order_item_subtotal")).alias("revenue"),
+            .agg(F.sum(subtotal_cents(lines)).alias("revenue_cents"),
                  F.sum("order_item_quantity").alias("units")))
 
 
@@ -119,7 +139,7 @@ def order_count(orders: DataFrame) -> DataFrame:
 def avg_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue over all joined lines divided by the orders that have them."""
     t = orders_with_totals(orders, items)
-    return t.agg(div_half_up(F.sum("revenue"), F.count(F.lit(1)), 2, MONEY)
+    return t.agg(div_half_up(F.sum("revenue_cents"), F.count(F.lit(1)), 2, MONEY, num_scale=2)
                  .alias("avg_order_revenue"))
 
 
@@ -127,7 +147,7 @@ def daily_avg_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Average revenue per order for each order date, in date order."""
     t = orders_with_totals(orders, items).where(F.col("order_date").isNotNull())
     return (t.groupBy("order_date")
-            .agg(div_half_up(F.sum("revenue"), F.count(F.lit(1)), 2, MONEY)
+            .agg(div_half_up(F.sum("revenue_cents"), F.count(F.lit(1)), 2, MONEY, num_scale=2)
                  .alias("avg_order_revenue"))
             .orderBy("order_date"))
 
@@ -137,9 +157,10 @@ def monthly_avg_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     t = orders_with_totals(orders, items).where(F.col("order_date").isNotNull())
     return (t.groupBy(F.year("order_date").alias("year"),
                       F.month("order_date").alias("month"))
-            .agg(div_half_up(F.sum("revenue"), F.sum("priced_lines"), 2, MONEY)
+            .agg(div_half_up(F.sum("revenue_cents"), F.sum("priced_lines"), 2, MONEY,
+                             num_scale=2)
                  .alias("avg_line_revenue"),
-                 div_half_up(F.sum("revenue"), F.count(F.lit(1)), 2, MONEY)
+                 div_half_up(F.sum("revenue_cents"), F.count(F.lit(1)), 2, MONEY, num_scale=2)
                  .alias("avg_order_revenue"))
             .orderBy("year", "month"))
 
@@ -155,7 +176,7 @@ def department_revenue(orders: DataFrame, items: DataFrame, products: DataFrame,
     return (per_product
             .join(_product_departments(products, categories, departments), "product_id")
             .groupBy("department_id", "department_name")
-            .agg(F.sum("revenue").cast(MONEY).alias("revenue")))
+            .agg(from_cents(F.sum("revenue_cents")).alias("revenue")))
 
 
 def best_department(orders: DataFrame, items: DataFrame, products: DataFrame,
@@ -187,7 +208,7 @@ def product_revenue(orders: DataFrame, items: DataFrame,
     per_product = _product_sums(_line_facts(orders, items))
     return (per_product
             .join(products.select("product_id", "product_name"), "product_id")
-            .select("product_id", "product_name", F.col("revenue").cast(MONEY).alias("revenue"))
+            .select("product_id", "product_name", from_cents("revenue_cents").alias("revenue"))
             .orderBy(F.col("revenue").desc_nulls_last(), "product_id"))
 
 
@@ -234,8 +255,8 @@ def large_orders(orders: DataFrame, items: DataFrame, status: str = "CANCELED",
     """Orders in ``status`` whose total is strictly above ``over``."""
     o = orders.where(F.col("order_status") == status).select("order_id")
     return (o.join(order_totals(items), "order_id")
-            .where(F.col("revenue") > F.lit(over))
-            .select("order_id", F.col("revenue").cast(MONEY).alias("revenue")))
+            .select("order_id", from_cents("revenue_cents").alias("revenue"))
+            .where(F.col("revenue") > F.lit(over)))
 
 
 def frequent_customers(customers: DataFrame, orders: DataFrame, items: DataFrame,
@@ -277,14 +298,14 @@ def customer_revenue(customers: DataFrame, orders: DataFrame,
     per_customer = (orders.select("order_id", "order_customer_id")
                     .join(order_totals(items), "order_id")
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
-                    .agg(F.sum("revenue").alias("revenue"),
+                    .agg(F.sum("revenue_cents").alias("revenue_cents"),
                          F.count(F.lit(1)).alias("orders"),
                          F.sum("lines").alias("lines")))
     return (per_customer
             .join(customers.select("customer_id", "customer_fname", "customer_lname"),
                   "customer_id")
             .select("customer_id", "customer_fname", "customer_lname",
-                    F.col("revenue").cast(MONEY).alias("revenue"),
+                    from_cents("revenue_cents").alias("revenue"),
                     F.col("orders").cast("bigint").alias("orders"),
                     F.col("lines").cast("bigint").alias("lines"))
             .orderBy(F.col("revenue").desc_nulls_last(), "customer_id"))
@@ -297,7 +318,7 @@ def status_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (t.groupBy("order_status")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count("lines").alias("orders_with_lines"),
-                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")))
+                 from_cents(F.coalesce(F.sum("revenue_cents"), F.lit(0))).alias("revenue")))
 
 
 def department_monthly_revenue(orders: DataFrame, items: DataFrame,
@@ -314,17 +335,17 @@ def department_monthly_revenue(orders: DataFrame, items: DataFrame,
     per_order_product = (lines
                          .groupBy("order_id", "order_date",
                                   F.col("order_item_product_id").alias("product_id"))
-                         .agg(F.sum(cents("order_item_subtotal")).alias("revenue")))
+                         .agg(F.sum(subtotal_cents(lines)).alias("revenue_cents")))
     per_order_dept = (per_order_product
                       .join(_product_departments(products, categories, departments),
                             "product_id")
                       .groupBy("department_id", "department_name",
                                F.year("order_date").alias("year"),
                                F.month("order_date").alias("month"), "order_id")
-                      .agg(F.sum("revenue").alias("revenue")))
+                      .agg(F.sum("revenue_cents").alias("revenue_cents")))
     return (per_order_dept
             .groupBy("department_id", "department_name", "year", "month")
-            .agg(F.sum("revenue").cast(MONEY).alias("revenue"),
+            .agg(from_cents(F.sum("revenue_cents")).alias("revenue"),
                  F.count(F.lit(1)).alias("orders"))
             .orderBy("department_id", "year", "month"))
 
@@ -351,12 +372,12 @@ def order_value_quantiles_approx(orders: DataFrame, items: DataFrame,
     ``orders / accuracy``.
     """
     t = orders_with_totals(orders, items).where(F.col("order_date").isNotNull())
-    q = F.percentile_approx("revenue", [0.5, 0.9], accuracy)
+    q = F.percentile_approx("revenue_cents", [0.5, 0.9], accuracy)
     return (t.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("year", "month", "orders",
-                    F.col("_q")[0].cast(MONEY).alias("p50"),
-                    F.col("_q")[1].cast(MONEY).alias("p90"))
+                    from_cents(F.col("_q")[0]).alias("p50"),
+                    from_cents(F.col("_q")[1]).alias("p90"))
             .orderBy("year", "month"))
 
 

@@ -27,7 +27,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import cents, lenient_iso_date
+from ledgerline.functions import lenient_iso_date
+from ledgerline.plans.retail import subtotal_cents
 from ledgerline.sources import read_table, shared_dir
 from ledgerline.streaming.ledger import read_ledger, source_files, write_batch
 
@@ -39,7 +40,7 @@ def joined_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct lines joined to their orders (both may be streams)."""
     distinct = (lines.select(F.col("order_item_id").alias("line_id"),
                              F.col("order_item_order_id").alias("line_order_id"),
-                             (cents("order_item_subtotal") * 100).cast("bigint").alias("cents"))
+                             subtotal_cents(lines).alias("cents"))
                 .dropDuplicates(["line_id"]))
     dated = orders.select("order_id", lenient_iso_date("order_date").alias("order_date"))
     return distinct.join(dated, F.col("line_order_id") == F.col("order_id"))
