@@ -30,6 +30,16 @@ from pyspark.sql.types import (
 )
 
 
+# Keep spaces around values: names and streets carry meaningful stray spaces.
+TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Reading: an empty field is NULL but a quoted empty field ("") is an empty
+# string. Spark maps a field equal to ``nullValue`` to NULL; with the default
+# "" that would swallow empty strings too, so the marker is a character that
+# never occurs in the files, and only truly empty fields map to it.
+READ_OPTIONS = {**TEXT_OPTIONS, "nullValue": "\u0000"}
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
@@ -80,11 +90,12 @@ MATCH_TYPES = {"division": "string", "season": "int", "match_date": "date",
 def read_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headerless delimited files bound to ``schema`` by column position.
 
-    An empty field is NULL; a field that does not parse as its declared type
-    is NULL too.
+    An empty field is NULL and a quoted empty field an empty string; a field
+    that does not parse as its declared type is NULL too.
     """
     return (spark.read
             .schema(schema)
+            .options(**READ_OPTIONS)
             .option("header", "false")
             .option("mode", "PERMISSIVE")
             .csv(path))
@@ -109,6 +120,7 @@ def read_matches(spark: SparkSession, path: str, sampling_ratio: float = 1.0) ->
     them).
     """
     raw = (spark.read
+           .options(**READ_OPTIONS)
            .option("header", "true")
            .option("inferSchema", "true")
            .option("samplingRatio", sampling_ratio)
@@ -126,6 +138,7 @@ def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read
            .schema(PRICE_FILE_SCHEMA)
+           .options(**READ_OPTIONS)
            .option("header", "true")
            .option("enforceSchema", "true")
            .option("dateFormat", "yyyy-MM-dd")
