@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.functions import from_cents
 from ledgerline.plans import league, loyalty, retail
 from ledgerline.streaming import league_standings, loyalty_points, retail_revenue
 from ledgerline.streaming.ledger import source_files
@@ -67,7 +68,7 @@ def test_revenue_stream_joins_late_orders_and_drops_copies(spark, data_root, scr
     got = retail_revenue.current_daily_revenue(spark, ledger).collect()
     t = retail.orders_with_totals(orders, items).where(F.col("order_date").isNotNull())
     want = (t.groupBy("order_date")
-            .agg(F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+            .agg(from_cents(F.sum("revenue_cents")).alias("revenue"),
                  F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"))
             .collect())
     assert bag(got) == bag(want)
