@@ -291,6 +291,33 @@ def best_month(outcomes: DataFrame, k: int = 1) -> DataFrame:
             .select(month_name("month").alias("month_name"), "seasons_led"))
 
 
+def home_advantage(matches: DataFrame) -> DataFrame:
+    """How strong home advantage is, per division and season.
+
+    Over distinct matches: ``matches`` counts them; the home-win, draw and
+    away-win percentages are shares of the matches with a result H, D or A,
+    rounded half up to 2 places; ``goals_per_match`` is the mean of home plus
+    away goals over matches with both goals known, rounded the same way.
+    """
+    m = distinct_matches(matches)
+    r = F.col("result")
+    decided = F.count_if(r.isin("H", "D", "A"))
+    scored = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+
+    def pct(code: str):
+        return div_half_up(F.count_if(r == code) * 100, decided, 2,
+                           "decimal(20,2)").cast("double")
+
+    return (m.groupBy("division", "season")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 pct("H").alias("home_win_pct"), pct("D").alias("draw_pct"),
+                 pct("A").alias("away_win_pct"),
+                 div_half_up(F.sum(F.when(scored, F.col("home_goals") + F.col("away_goals"))),
+                             F.count_if(scored), 2, "decimal(20,2)").cast("double")
+                 .alias("goals_per_match"))
+            .orderBy("division", "season"))
+
+
 def insights(matches: DataFrame, division: str = "D1",
              decade: tuple[int, int] = (2000, 2010),
              span: tuple[int, int] = (2000, 2016)) -> DataFrame:
@@ -392,6 +419,10 @@ def run_best_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_month(_d1(spark, data_dir))
 
 
+def run_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return home_advantage(_matches(spark, data_dir))
+
+
 def run_all_standings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Compute every division's standings, write them, and read them back.
 

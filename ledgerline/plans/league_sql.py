@@ -182,3 +182,24 @@ best AS (
 SELECT (SELECT team FROM titles) AS team_of_decade, (SELECT titles FROM titles) AS titles,
        (SELECT season FROM close) AS closest_season, (SELECT winner FROM close) AS closest_winner,
        (SELECT month_name FROM best) AS best_month"""
+
+HOME_ADVANTAGE_SQL = """WITH m AS (SELECT DISTINCT * FROM match_results),
+g AS (
+  SELECT division, season, count(*) AS matches,
+         count(*) FILTER (WHERE result IN ('H', 'D', 'A')) AS decided,
+         count(*) FILTER (WHERE result = 'H') AS h, count(*) FILTER (WHERE result = 'D') AS d,
+         count(*) FILTER (WHERE result = 'A') AS a,
+         sum(home_goals + away_goals) AS goals,
+         count(*) FILTER (WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL) AS scored
+  FROM m GROUP BY 1, 2
+)
+SELECT division, season, matches,
+       CASE WHEN decided > 0 THEN CAST((2 * 10000 * h + decided) // (2 * decided) AS DOUBLE) / 100 END
+         AS home_win_pct,
+       CASE WHEN decided > 0 THEN CAST((2 * 10000 * d + decided) // (2 * decided) AS DOUBLE) / 100 END
+         AS draw_pct,
+       CASE WHEN decided > 0 THEN CAST((2 * 10000 * a + decided) // (2 * decided) AS DOUBLE) / 100 END
+         AS away_win_pct,
+       CASE WHEN scored > 0 THEN CAST((2 * 100 * goals + scored) // (2 * scored) AS DOUBLE) / 100 END
+         AS goals_per_match
+FROM g ORDER BY division, season"""

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import iso_date
+from ledgerline.functions import div_half_up, iso_date
 from ledgerline.operators import first_on_or_after, last_before, top_k, top_with_ties
 from ledgerline.sources import read_table
 
@@ -222,6 +222,40 @@ def customer_summary(diner_orders: DataFrame, menu_items: DataFrame,
                     F.when(F.col("_m").isNotNull(), "Y").otherwise("N").alias("ever_member")))
 
 
+def member_uplift(diner_orders: DataFrame, menu_items: DataFrame,
+                  memberships: DataFrame) -> DataFrame:
+    """Per member: visits and menu spend before and after joining.
+
+    Visit days count dated purchases on or off the menu; spend counts menu
+    prices. "Before" is strictly before the join date, "after" on or after
+    it. ``per_visit_*`` is spend per visit day rounded half up to cents,
+    NULL without visits. One row per member with a dated purchase.
+
+    Purchases are first reduced to one row per (customer, day), so the
+    per-member step only sees a member's distinct days.
+    """
+    days = (dated_purchases(diner_orders)
+            .join(menu_dishes(menu_items), "product_id", "left")
+            .groupBy("customer_id", "order_date")
+            .agg(F.coalesce(F.sum("price"), F.lit(0)).alias("spend")))
+    before = F.col("order_date") < F.col("join_date")
+    per_member = (days.join(member_join_dates(memberships), "customer_id")
+                  .groupBy("customer_id", "join_date")
+                  .agg(F.count_if(before).alias("visits_before"),
+                       F.coalesce(F.sum(F.when(before, F.col("spend"))), F.lit(0))
+                       .cast("bigint").alias("spend_before"),
+                       F.count_if(~before).alias("visits_after"),
+                       F.coalesce(F.sum(F.when(~before, F.col("spend"))), F.lit(0))
+                       .cast("bigint").alias("spend_after")))
+    return per_member.select(
+        "customer_id", "join_date", "visits_before", "spend_before", "visits_after",
+        "spend_after",
+        div_half_up(F.col("spend_before"), F.col("visits_before"), 2, "decimal(18,2)")
+        .alias("per_visit_before"),
+        div_half_up(F.col("spend_after"), F.col("visits_after"), 2, "decimal(18,2)")
+        .alias("per_visit_after"))
+
+
 # --------------------------------------------------------------------------
 # Runs over a folder of Parquet tables
 # --------------------------------------------------------------------------
@@ -286,6 +320,10 @@ def run_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_summary(*load_loyalty(spark, data_dir))
 
 
+def run_member_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return member_uplift(*load_loyalty(spark, data_dir))
+
+
 def run_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end loyalty report: every menu purchase flagged and ranked.
 

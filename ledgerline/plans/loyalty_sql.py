@@ -82,3 +82,25 @@ SELECT p.customer_id, min(p.order_date) AS first_visit,
          AS ever_member
 FROM p LEFT JOIN menu_items m USING (product_id)
 GROUP BY p.customer_id"""
+
+MEMBER_UPLIFT_SQL = f"""WITH {_BASE},
+days AS (
+  SELECT p.customer_id, p.order_date, coalesce(sum(m.price), 0) AS spend
+  FROM p LEFT JOIN menu_items m USING (product_id) GROUP BY 1, 2
+),
+g AS (
+  SELECT d.customer_id, mem.join_date,
+         count(*) FILTER (WHERE d.order_date < mem.join_date) AS visits_before,
+         CAST(coalesce(sum(d.spend) FILTER (WHERE d.order_date < mem.join_date), 0) AS BIGINT)
+           AS spend_before,
+         count(*) FILTER (WHERE d.order_date >= mem.join_date) AS visits_after,
+         CAST(coalesce(sum(d.spend) FILTER (WHERE d.order_date >= mem.join_date), 0) AS BIGINT)
+           AS spend_after
+  FROM days d JOIN mem USING (customer_id) GROUP BY 1, 2
+)
+SELECT *,
+       CASE WHEN visits_before > 0 THEN CAST(((2 * 100 * spend_before + visits_before)
+            // (2 * visits_before)) * 0.01 AS DECIMAL(18,2)) END AS per_visit_before,
+       CASE WHEN visits_after > 0 THEN CAST(((2 * 100 * spend_after + visits_after)
+            // (2 * visits_after)) * 0.01 AS DECIMAL(18,2)) END AS per_visit_after
+FROM g"""

@@ -133,7 +133,7 @@ def result_model(matches: DataFrame, train_until: int | None = None,
     train = assembled.where(F.col("label").isNotNull())
     if train_until is not None:
         train = train.where(F.col("season") <= train_until)
-    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=50).fit(train)
+    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=30).fit(train)
     scored = model.transform(assembled)
     p = vector_to_array("probability")
     labels = F.array(*[F.lit(x) for x in LABELS])

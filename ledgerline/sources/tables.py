@@ -24,14 +24,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
 
     It lies under the cluster's shared checkpoint folder
     (``spark.checkpoint.dir``), which every executor can reach and which
-    survives the loss of any one executor. Only when a session has no such
-    setting, as in a local test session, does this set one in a new
-    temporary folder.
+    survives the loss of any one executor. Only a local session without
+    such a setting, as in tests, gets one in a new temporary folder; on a
+    cluster a missing setting is an error rather than a folder on one
+    machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/ledgerline/{purpose}-{uuid.uuid4().hex}"

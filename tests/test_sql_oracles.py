@@ -60,6 +60,7 @@ CASES = {
     "loyalty_member_ranking": (loyalty.run_member_ranking, loyalty_sql.MEMBER_RANKING_SQL),
     "loyalty_customer_summary": (loyalty.run_customer_summary, loyalty_sql.CUSTOMER_SUMMARY_SQL),
     "loyalty_insights": (loyalty.run_insights_job, loyalty_sql.MEMBER_RANKING_SQL),
+    "loyalty_member_uplift": (loyalty.run_member_uplift, loyalty_sql.MEMBER_UPLIFT_SQL),
     "league_match_outcomes": (league.run_match_outcomes, league_sql.MATCH_OUTCOMES_SQL),
     "league_home_record": (league.run_home_record, league_sql.HOME_RECORD_SQL),
     "league_away_record": (league.run_away_record, league_sql.AWAY_RECORD_SQL),
@@ -76,6 +77,7 @@ CASES = {
     "league_peak_months": (league.run_peak_months, league_sql.PEAK_MONTHS_SQL),
     "league_best_month": (league.run_best_month, league_sql.BEST_MONTH_SQL),
     "league_all_standings": (league.run_all_standings, league_sql.ALL_STANDINGS_SQL),
+    "league_home_advantage": (league.run_home_advantage, league_sql.HOME_ADVANTAGE_SQL),
     "prices_row_count": (prices.run_row_count, prices_sql.ROW_COUNT_SQL),
     "prices_column_profile": (prices.run_column_profile, prices_sql.COLUMN_PROFILE_SQL),
     "prices_summary": (prices.run_summary, prices_sql.SUMMARY_SQL),
