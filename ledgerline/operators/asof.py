@@ -1,7 +1,7 @@
-"""As-of selection of events around a per-key reference date.
+"""As-of selection of events around a per-key anchor date.
 
 Both directions keep every event on the chosen date, duplicates included,
-so ``min_by``/``row_number`` would be wrong. The reference date is joined
+so ``min_by``/``row_number`` would be wrong. The anchor date is joined
 onto the events (an equi-join on the key), the events on the wrong side are
 filtered out, and the extreme date per key is found with a grouped
 aggregate that is joined back. The aggregate is partial (map-side), so a key
@@ -28,11 +28,11 @@ def _asof(events: DataFrame, refs: DataFrame, key: str, event_date: str,
 
 def first_on_or_after(events: DataFrame, refs: DataFrame, key: str,
                       event_date: str, ref_date: str) -> DataFrame:
-    """Events of each key on the earliest date on or after its reference date."""
+    """Events of each key on the earliest date on or after its anchor date."""
     return _asof(events, refs, key, event_date, ref_date, forward=True)
 
 
 def last_before(events: DataFrame, refs: DataFrame, key: str,
                 event_date: str, ref_date: str) -> DataFrame:
-    """Events of each key on the latest date strictly before its reference date."""
+    """Events of each key on the latest date strictly before its anchor date."""
     return _asof(events, refs, key, event_date, ref_date, forward=False)

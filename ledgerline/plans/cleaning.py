@@ -1,9 +1,9 @@
 """Cleaning jobs that split raw tables into clean rows and a quarantine.
 
 Each job tags every input row with a ``reason`` (NULL when the row is clean)
-and writes the tagged rows once, partitioned by ``verdict`` ('clean' or
+and writes the tagged rows once, partitioned by ``outcome`` ('clean' or
 'quarantine'). One pass over the input produces both tables:
-``<path>/verdict=clean`` is the clean table and ``<path>/verdict=quarantine``
+``<path>/outcome=clean`` is the clean table and ``<path>/outcome=quarantine``
 holds the rejected rows with their raw values and reason. Readers of one
 side touch only its folder (partition pruning).
 """
@@ -25,8 +25,8 @@ LINE_COLUMNS = ["order_item_id", "order_item_order_id", "order_item_product_id",
                 "order_item_quantity", "order_item_subtotal", "order_item_product_price"]
 
 
-def _verdict(df: DataFrame) -> DataFrame:
-    return df.withColumn("verdict", F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE))
+def _outcome(df: DataFrame) -> DataFrame:
+    return df.withColumn("outcome", F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE))
 
 
 def tag_orders(orders: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def tag_orders(orders: DataFrame) -> DataFrame:
     parsed = lenient_iso_date(raw)
     reason = (F.when(raw.isNull() | (F.trim(raw) == ""), "missing date")
               .when(parsed.isNull(), "invalid date"))
-    return _verdict(orders.select(
+    return _outcome(orders.select(
         "order_id", parsed.alias("order_date"), "order_customer_id", "order_status",
         raw.alias("raw_order_date"), reason.alias("reason")))
 
@@ -63,7 +63,7 @@ def tag_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
               .join(product_ids, F.col("order_item_product_id") == F.col("_pid"), "left"))
     reason = (F.when(F.col("_oid").isNull(), "unknown order")
               .when(F.col("_pid").isNull(), "unknown product"))
-    return _verdict(joined.select(
+    return _outcome(joined.select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity",
         cents("order_item_subtotal").alias("order_item_subtotal"),
         cents("order_item_product_price").alias("order_item_product_price"),
@@ -86,20 +86,20 @@ def tag_matches(matches: DataFrame) -> DataFrame:
     reason = (F.when(hg.isNull() | ag.isNull(), "missing goals")
               .when(r.isNull() | ~r.isin("H", "A", "D"), "unknown result")
               .when(~agrees, "result disagrees with goals"))
-    return _verdict(m.withColumn("reason", reason))
+    return _outcome(m.withColumn("reason", reason))
 
 
 def write_tagged(tagged: DataFrame, path: str) -> None:
     """Write tagged rows once, split into clean and quarantine folders."""
-    tagged.write.mode("overwrite").partitionBy("verdict").parquet(path)
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def read_clean(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("verdict") == CLEAN).select(*columns)
+    return spark.read.parquet(path).where(F.col("outcome") == CLEAN).select(*columns)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("verdict") == QUARANTINE).drop("verdict")
+    return spark.read.parquet(path).where(F.col("outcome") == QUARANTINE).drop("outcome")
 
 
 # --------------------------------------------------------------------------

@@ -89,7 +89,7 @@ def test_clean_lines_and_matches(spark):
         "order_item_quantity int, order_item_subtotal float, order_item_product_price float")
     orders = spark.createDataFrame([(10,)], "order_id long")
     products = spark.createDataFrame([(7,)], "product_id long")
-    tagged = {r.order_item_id: (r.verdict, r.reason, r.order_item_subtotal)
+    tagged = {r.order_item_id: (r.outcome, r.reason, r.order_item_subtotal)
               for r in cleaning.tag_order_items(items, orders, products).collect()}
     assert tagged[1][:2] == ("clean", None) and str(tagged[1][2]) == "5.00"
     assert tagged[2][1] == "unknown order" and tagged[3][1] == "unknown product"
@@ -103,4 +103,4 @@ def test_clean_lines_and_matches(spark):
     reasons = sorted((r.home_team, r.reason) for r in cleaning.tag_matches(m).collect())
     assert reasons == [("A", None), ("C", "result disagrees with goals"),
                        ("E", "missing goals"), ("G", "unknown result")]
-    assert cleaning.tag_matches(m).where(F.col("verdict") == "clean").count() == 1
+    assert cleaning.tag_matches(m).where(F.col("outcome") == "clean").count() == 1

@@ -108,7 +108,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_sql_statement(spark, folder, name):
     run, sql = CASES[name]
     got = run(spark, folder).collect()
     want = duckdb_over(folder).execute(sql).fetchall()
