@@ -16,7 +16,7 @@ handful of result rows afterwards, never the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import div_half_up
@@ -151,6 +151,27 @@ def yearly_summary(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year"))
 
 
+def drawdown(bars: DataFrame) -> DataFrame:
+    """Largest fall of the normalized close from its running peak, per year.
+
+    Within each symbol and calendar year, each day's drawdown is
+    100 * (peak - close) / peak, where peak is the highest close so far that
+    year; ``max_drawdown_pct`` is the largest, rounded half up to 2 places
+    (0 when the close never falls). NULL closes are skipped. The window runs
+    over one symbol-year, at most a year of trading days.
+    """
+    w = (Window.partitionBy("symbol", "year").orderBy("trade_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = (bars.where(F.col("close").isNotNull())
+             .select("symbol", F.year("trade_date").alias("year"), "trade_date", "close")
+             .withColumn("peak", F.max("close").over(w)))
+    pct = div_half_up((F.col("peak") - F.col("close")) * 10000, F.col("peak") * 100, 2,
+                      "decimal(20,2)")
+    return (daily.groupBy("symbol", "year")
+            .agg(F.max(pct).cast("double").alias("max_drawdown_pct"))
+            .orderBy("symbol", "year"))
+
+
 def insights(bars: DataFrame, below: float = 60, above: float = 80) -> DataFrame:
     """Per-symbol report in one aggregate pass over normalized bars."""
     return bars.groupBy("symbol").agg(
@@ -223,6 +244,10 @@ def run_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_summary(_bars(spark, data_dir))
 
 
+def run_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drawdown(_bars(spark, data_dir))
+
+
 def run_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol report over the stored bars."""
     return insights(_bars(spark, data_dir))

@@ -79,3 +79,16 @@ SELECT symbol, count(*) AS row_count, {_mean6('close')} AS mean_close,
        count(*) FILTER (WHERE close < 60) AS days_below,
        100.0 * count(*) FILTER (WHERE high > 80) / count(*) AS pct_above
 FROM b GROUP BY symbol"""
+
+DRAWDOWN_SQL = f"""WITH {_BARS},
+d AS (
+  SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, close,
+         max(close) OVER (PARTITION BY symbol, year(trade_date) ORDER BY trade_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM b WHERE close IS NOT NULL
+)
+SELECT symbol, year,
+       max(CASE WHEN peak > 0 THEN CAST((2 * CAST((peak - close) * 1000000 AS HUGEINT)
+                 + CAST(peak * 100 AS HUGEINT)) // (2 * CAST(peak * 100 AS HUGEINT)) AS DOUBLE)
+                 / 100 END) AS max_drawdown_pct
+FROM d GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -350,6 +350,39 @@ def department_monthly_revenue(orders: DataFrame, items: DataFrame,
             .orderBy("department_id", "year", "month"))
 
 
+def repeat_customers(orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per calendar month: ordering customers and those who came back soon.
+
+    A customer counts in a month when it has an order dated in it, and as a
+    repeat customer there when, after one of those order days, its next order
+    day follows within ``within_days`` days. Orders with a NULL or malformed
+    date or a NULL customer are left out.
+
+    Orders are first reduced to distinct (customer, day) rows, so the window
+    that finds each next day runs over a customer's distinct days (bounded by
+    the calendar), not over its orders: a customer with very many orders is
+    no heavier than one who orders every day.
+    """
+    days = (typed_orders(orders)
+            .where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
+            .select(F.col("order_customer_id").alias("customer_id"), "order_date")
+            .distinct())
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    soon = F.datediff(F.lead("order_date").over(w), F.col("order_date")) <= within_days
+    flagged = days.select("customer_id", F.year("order_date").alias("year"),
+                          F.month("order_date").alias("month"),
+                          F.coalesce(soon, F.lit(False)).alias("soon"))
+    per_customer = (flagged.groupBy("year", "month", "customer_id")
+                    .agg(F.max("soon").alias("soon")))
+    return (per_customer.groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if("soon").alias("repeat_customers"))
+            .withColumn("repeat_pct",
+                        div_half_up(F.col("repeat_customers") * 100, F.col("customers"), 2,
+                                    "decimal(20,2)").cast("double"))
+            .orderBy("year", "month"))
+
+
 def monthly_customers_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ordering customers per calendar month.
 
@@ -463,6 +496,10 @@ def run_department_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFr
     return department_monthly_revenue(*_t(spark, data_dir, *_DEPT_TABLES))
 
 
+def run_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_customers(*_t(spark, data_dir, "retail_orders"))
+
+
 def run_monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_customers_approx(*_t(spark, data_dir, "retail_orders"))
 

@@ -141,3 +141,23 @@ JOIN categories c ON p.product_category_id = c.category_id
 JOIN departments d ON c.category_department_id = d.department_id
 WHERE o.order_status IS NOT NULL AND o.order_date IS NOT NULL
 GROUP BY 1, 2, 3, 4 ORDER BY 1, 3, 4"""
+
+REPEAT_CUSTOMERS_SQL = f"""WITH {_BASE},
+days AS (
+  SELECT DISTINCT order_customer_id AS customer_id, order_date FROM ord
+  WHERE order_date IS NOT NULL AND order_customer_id IS NOT NULL
+),
+nx AS (
+  SELECT customer_id, order_date,
+         lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS next_date
+  FROM days
+),
+pc AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         customer_id, bool_or(coalesce(next_date - order_date <= 30, false)) AS soon
+  FROM nx GROUP BY 1, 2, 3
+)
+SELECT year, month, count(*) AS customers, count(*) FILTER (WHERE soon) AS repeat_customers,
+       CAST((2 * 10000 * count(*) FILTER (WHERE soon) + count(*)) // (2 * count(*)) AS DOUBLE)
+         / 100 AS repeat_pct
+FROM pc GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -47,6 +47,7 @@ CASES = {
     "retail_status_revenue": (retail.run_status_revenue, retail_sql.STATUS_REVENUE_SQL),
     "retail_department_monthly_revenue": (retail.run_department_monthly_revenue,
                                           retail_sql.DEPARTMENT_MONTHLY_REVENUE_SQL),
+    "retail_repeat_customers": (retail.run_repeat_customers, retail_sql.REPEAT_CUSTOMERS_SQL),
     "loyalty_total_spend": (loyalty.run_total_spend, loyalty_sql.TOTAL_SPEND_SQL),
     "loyalty_visit_days": (loyalty.run_visit_days, loyalty_sql.VISIT_DAYS_SQL),
     "loyalty_first_items": (loyalty.run_first_items, loyalty_sql.FIRST_ITEMS_SQL),
@@ -91,6 +92,7 @@ CASES = {
     "prices_monthly_avg_close": (prices.run_monthly_avg_close, prices_sql.MONTHLY_AVG_CLOSE_SQL),
     "prices_yearly_summary": (prices.run_yearly_summary, prices_sql.YEARLY_SUMMARY_SQL),
     "prices_insights": (prices.run_insights, prices_sql.PRICES_INSIGHTS_SQL),
+    "prices_drawdown": (prices.run_drawdown, prices_sql.DRAWDOWN_SQL),
     "retail_orders_clean": (cleaning.run_orders_clean, cleaning_sql.ORDERS_CLEAN_SQL),
     "order_items_clean": (cleaning.run_order_items_clean, cleaning_sql.ORDER_ITEMS_CLEAN_SQL),
     "matches_clean": (cleaning.run_matches_clean, cleaning_sql.MATCHES_CLEAN_SQL),
