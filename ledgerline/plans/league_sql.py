@@ -59,7 +59,8 @@ sm AS (
   FROM o GROUP BY 1, 2
 ),
 peak AS (
-  SELECT * FROM sm WHERE total_goals = (SELECT max(total_goals) FROM sm s2 WHERE s2.season = sm.season)
+  SELECT * FROM sm
+  WHERE total_goals = (SELECT max(total_goals) FROM sm s2 WHERE s2.season = sm.season)
 )
 """
 
@@ -194,12 +195,12 @@ g AS (
   FROM m GROUP BY 1, 2
 )
 SELECT division, season, matches,
-       CASE WHEN decided > 0 THEN CAST((2 * 10000 * h + decided) // (2 * decided) AS DOUBLE) / 100 END
-         AS home_win_pct,
-       CASE WHEN decided > 0 THEN CAST((2 * 10000 * d + decided) // (2 * decided) AS DOUBLE) / 100 END
-         AS draw_pct,
-       CASE WHEN decided > 0 THEN CAST((2 * 10000 * a + decided) // (2 * decided) AS DOUBLE) / 100 END
-         AS away_win_pct,
-       CASE WHEN scored > 0 THEN CAST((2 * 100 * goals + scored) // (2 * scored) AS DOUBLE) / 100 END
-         AS goals_per_match
+       CASE WHEN decided > 0
+            THEN CAST((2 * 10000 * h + decided) // (2 * decided) AS DOUBLE) / 100 END AS home_win_pct,
+       CASE WHEN decided > 0
+            THEN CAST((2 * 10000 * d + decided) // (2 * decided) AS DOUBLE) / 100 END AS draw_pct,
+       CASE WHEN decided > 0
+            THEN CAST((2 * 10000 * a + decided) // (2 * decided) AS DOUBLE) / 100 END AS away_win_pct,
+       CASE WHEN scored > 0
+            THEN CAST((2 * 100 * goals + scored) // (2 * scored) AS DOUBLE) / 100 END AS goals_per_match
 FROM g ORDER BY division, season"""

@@ -24,7 +24,8 @@ def _mean6(c: str) -> str:
 ROW_COUNT_SQL = f"WITH {_BARS} SELECT symbol, count(*) AS row_count FROM raw GROUP BY symbol"
 
 COLUMN_PROFILE_SQL = """
-SELECT 1 AS ordinal, 'symbol' AS column_name, 'string' AS data_type, count(symbol) AS non_null FROM price_bars
+SELECT 1 AS ordinal, 'symbol' AS column_name, 'string' AS data_type, count(symbol) AS non_null
+FROM price_bars
 UNION ALL SELECT 2, 'trade_date', 'date', count(trade_date) FROM price_bars
 UNION ALL SELECT 3, 'open', 'double', count(open) FROM price_bars
 UNION ALL SELECT 4, 'high', 'double', count(high) FROM price_bars
@@ -47,7 +48,8 @@ SELECT *, CASE WHEN volume > 0 AND high IS NOT NULL THEN
        AS DECIMAL(17,8)) END AS hv_ratio
 FROM b"""
 
-MEAN_CLOSE_SQL = f"WITH {_BARS} SELECT symbol, {_mean6('close')} AS mean_close FROM b GROUP BY symbol"
+MEAN_CLOSE_SQL = f"""WITH {_BARS}
+SELECT symbol, {_mean6('close')} AS mean_close FROM b GROUP BY symbol"""
 
 VOLUME_RANGE_SQL = f"""WITH {_BARS}
 SELECT symbol, max(volume) AS max_volume, min(volume) AS min_volume FROM b GROUP BY symbol"""

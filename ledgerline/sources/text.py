@@ -148,7 +148,8 @@ def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
         "Low": "low", "Close": "close", "Adj Close": "adj_close", "Volume": "volume"})
 
 
-def rows_to_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
+def rows_to_frame(spark: SparkSession, rows: Iterable[Sequence],
+                  columns: Sequence[str]) -> DataFrame:
     """A table from rows held by the caller, with types inferred from values.
 
     Meant for small, hand-written inputs such as a menu or a fixture; the

@@ -64,7 +64,8 @@ def start_standings_stream(matches: DataFrame, matches_path: str, standings_path
     return writer.start()
 
 
-def run_standings_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_standings_stream(spark: SparkSession, data_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
     """Stream ``match_results`` from ``data_dir`` until caught up; return the tables."""
     work = work_dir or shared_dir(spark, "league_standings_stream")
     schema = read_table(spark, data_dir, "match_results").schema

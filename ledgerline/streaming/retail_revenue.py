@@ -82,7 +82,8 @@ def current_daily_revenue(spark: SparkSession, ledger_path: str) -> DataFrame:
             .orderBy("order_date"))
 
 
-def run_revenue_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_revenue_stream(spark: SparkSession, data_dir: str,
+                       work_dir: str | None = None) -> DataFrame:
     """Stream lines and orders from ``data_dir`` until caught up; return the days."""
     work = work_dir or shared_dir(spark, "retail_daily_revenue_stream")
     lines = source_files(spark, data_dir, read_table(spark, data_dir, "order_items").schema,

@@ -95,8 +95,10 @@ def test_clean_lines_and_matches(spark):
     assert tagged[2][1] == "unknown order" and tagged[3][1] == "unknown product"
 
     m = spark.createDataFrame(
-        [("D1", 2001, D(2001, 8, 1), "A", "B", 2, 1, "H"), ("D1", 2001, D(2001, 8, 1), "A", "B", 2, 1, "H"),
-         ("D1", 2001, D(2001, 8, 2), "C", "D", 0, 0, "H"), ("D1", 2001, D(2001, 8, 3), "E", "F", None, 1, "A"),
+        [("D1", 2001, D(2001, 8, 1), "A", "B", 2, 1, "H"),
+         ("D1", 2001, D(2001, 8, 1), "A", "B", 2, 1, "H"),
+         ("D1", 2001, D(2001, 8, 2), "C", "D", 0, 0, "H"),
+         ("D1", 2001, D(2001, 8, 3), "E", "F", None, 1, "A"),
          ("D1", 2001, D(2001, 8, 4), "G", "H", 1, 1, None)],
         "division string, season int, match_date date, home_team string, away_team string, "
         "home_goals int, away_goals int, result string")
