@@ -2,9 +2,8 @@
 
 Common rules:
 
-* Re-delivered matches count once. Copies agree on (division, season,
-  home_team, away_team), the identity of a match in a double round robin,
-  so de-duplication shuffles on those four keys only.
+* Re-delivered matches count once. Copies are identical rows; (division,
+  season, home_team, away_team) identifies a match in a double round robin.
 * Result 'H' is a home win, 'A' an away win and 'D' a draw; NULL or any
   other code adds goals but no win, loss or draw.
 * Goal sums skip NULLs; an empty sum is 0. Team names compare exactly.
@@ -40,8 +39,14 @@ STANDING_COLUMNS = ["season", "team", "goals_for", "goals_against", "wins", "los
 # --------------------------------------------------------------------------
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
-    """Matches with re-delivered copies removed."""
-    return matches.select(*MATCH_COLUMNS).dropDuplicates(MATCH_KEY)
+    """Matches with re-delivered copies removed.
+
+    Copies are identical rows, so a plain distinct over the match columns is
+    exact; it keeps every column a grouping key and thus a hash aggregate
+    (keeping the first value of a string column would force a sort-based
+    aggregate).
+    """
+    return matches.select(*MATCH_COLUMNS).distinct()
 
 
 def _flags(df: DataFrame) -> DataFrame:
