@@ -257,10 +257,10 @@ def month_histogram(monthly: DataFrame, season: int = 2013, bins: int = 10) -> D
     are kept, and a season without matches gives no rows.
     """
     rows = monthly.where(F.col("season") == season).select("month", "total_goals")
-    lo = rows.agg(F.min("month")).scalar()
-    hi = rows.agg(F.max("month")).scalar()
+    span = rows.agg(F.struct(F.min("month").alias("lo"), F.max("month").alias("hi"))).scalar()
+    lo, hi = F.col("_span.lo"), F.col("_span.hi")
     width_bin = F.least(F.floor((F.col("month") - lo) * bins / (hi - lo)) + 1, F.lit(bins))
-    binned = rows.select(
+    binned = rows.withColumn("_span", span).select(
         F.when(hi == lo, F.lit(bins // 2 + 1)).otherwise(width_bin).cast("int").alias("bin"),
         "total_goals")
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"),

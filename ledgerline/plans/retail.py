@@ -236,10 +236,10 @@ def category_share(units: DataFrame) -> DataFrame:
     subquery over it.
     """
     total = units.agg(F.sum("units")).scalar()
-    return units.select(
-        "category_id", "category_name", "units",
-        div_half_up(F.col("units") * 100, total, 1, "decimal(20,1)")
-        .cast("double").alias("share_pct"))
+    return (units.withColumn("_total", total)
+            .select("category_id", "category_name", "units",
+                    div_half_up(F.col("units") * 100, F.col("_total"), 1, "decimal(20,1)")
+                    .cast("double").alias("share_pct")))
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
