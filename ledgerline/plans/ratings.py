@@ -133,7 +133,10 @@ def result_model(matches: DataFrame, train_until: int | None = None,
     train = assembled.where(F.col("label").isNotNull())
     if train_until is not None:
         train = train.where(F.col("season") <= train_until)
-    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=30).fit(train)
+    # Each optimizer iteration is a pass over the data; a 1e-4 tolerance stops
+    # after about half the passes of the default with the same held-out accuracy.
+    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=30,
+                               tol=1e-4).fit(train)
     scored = model.transform(assembled)
     p = vector_to_array("probability")
     labels = F.array(*[F.lit(x) for x in LABELS])
