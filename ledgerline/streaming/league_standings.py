@@ -44,7 +44,10 @@ def start_standings_stream(matches: DataFrame, matches_path: str, standings_path
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
+        # Cluster by season first so each partition folder gets one file,
+        # not one per task of the de-duplication.
         (batch.withColumn("batch_id", F.lit(batch_id))
+         .repartition("division", "season")
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("division", "season", "batch_id")
