@@ -50,10 +50,9 @@ def tag_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
 
     Reasons: 'unknown order' when no order has the line's order id,
     'unknown product' when no product has its product id (an unknown order
-    is reported first). The existence checks are left joins against the id
-    columns only; the order check reuses the lines' partitioning on the
-    order id, and the catalogue side goes through Spark's size-checked
-    broadcast.
+    is reported first). The existence checks are left joins against the
+    distinct id columns only; the catalogue side goes through Spark's
+    size-checked broadcast.
     """
     lines = distinct_lines(items.select(*LINE_COLUMNS))
     order_ids = orders.select(F.col("order_id").alias("_oid")).distinct()

@@ -11,12 +11,13 @@ Common rules:
   time; malformed or impossible dates are NULL.
 * Joins are inner on ids, so lines of unknown orders or products drop out.
 
-Plan shape. Order lines are the largest table. They are shuffled once, on
-the order id: copies are removed and lines are summed per order in that same
-partitioning, and only the per-order totals meet ``retail_orders``. Analyses
-by product first reduce lines to one row per product and map-side partial
-aggregates absorb a product that is on a large share of all lines; only
-then is the catalogue joined. Dimension tables are joined through Spark's
+Plan shape. Order lines are the largest table. Copies are removed by a
+hash aggregate on (order id, line id) that already drops copies map-side;
+per-order totals are then summed with a partial aggregate, so only about one
+row per order is shuffled to meet ``retail_orders``. Analyses by product
+first reduce lines to one row per product, and map-side partial aggregates
+absorb a product that is on a large share of all lines; only then is the
+catalogue joined. Dimension tables are joined through Spark's
 size-checked broadcast (``spark.sql.autoBroadcastJoinThreshold``), with a
 sort-merge join beyond it.
 """
@@ -47,16 +48,16 @@ MONEY = "decimal(18,2)"
 # --------------------------------------------------------------------------
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with delivered copies removed, partitioned by order id.
-
-    Copies of a line are identical rows sharing ``order_item_id``. Hash
-    partitioning on the order id satisfies the de-duplication on
-    (order id, line id), so one shuffle serves both it and the later
-    per-order aggregate and join.
+    """Order lines with delivered copies removed.
+
+    Copies of a line are identical rows sharing ``order_item_id``. The
+    de-duplication is a hash aggregate on (order id, line id) whose partial
+    step runs before the shuffle, so copies collapse inside each input task:
+    even a line delivered a huge number of times, or one order holding a
+    large share of all lines, is spread over tasks by line id rather than
+    sent to one task.
     """
-    return (items
-            .repartition("order_item_order_id")
-            .dropDuplicates(["order_item_order_id", "order_item_id"]))
+    return items.dropDuplicates(["order_item_order_id", "order_item_id"])
 
 
 def typed_orders(orders: DataFrame) -> DataFrame:
