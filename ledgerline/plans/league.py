@@ -296,6 +296,45 @@ def best_month(outcomes: DataFrame, k: int = 1) -> DataFrame:
             .select(month_name("month").alias("month_name"), "seasons_led"))
 
 
+def form_table(matches: DataFrame, last: int = 5) -> DataFrame:
+    """Each team's points from its last ``last`` matches of every season.
+
+    Over distinct matches of all divisions: a team's matches of a season are
+    ordered by date (then home and away team) and the latest ``last`` are
+    kept; ``form_points`` sums their points (3 win, 1 draw, 0 otherwise) and
+    ``form`` spells them oldest to newest as W, D, L (or ``-`` for an unknown
+    result). Rows carry the team's final ``rank`` from the all-division
+    standings. The window runs over one team's season, bounded by the
+    fixture list.
+    """
+    m = distinct_matches(matches)
+    r = F.col("result")
+
+    def side(team: str, win: str, loss: str):
+        return F.struct(F.col(team).alias("team"),
+                        F.when(r == win, "W").when(r == "D", "D").when(r == loss, "L")
+                        .otherwise("-").alias("code"))
+
+    rows = m.select("division", "season", "match_date", "home_team", "away_team",
+                    F.inline(F.array(side("home_team", "H", "A"), side("away_team", "A", "H"))))
+    latest = Window.partitionBy("division", "season", "team").orderBy(
+        F.col("match_date").desc(), F.col("home_team").desc(), F.col("away_team").desc())
+    recent = (rows.withColumn("_n", F.row_number().over(latest))
+              .where(F.col("_n") <= last))
+    pts = F.when(F.col("code") == "W", 3).when(F.col("code") == "D", 1).otherwise(0)
+    per_team = (recent.groupBy("division", "season", "team")
+                .agg(F.sum(pts).cast("bigint").alias("form_points"),
+                     F.array_sort(F.collect_list(F.struct(F.col("_n").alias("n"),
+                                                          F.col("code").alias("code"))))
+                     .alias("_codes")))
+    spelled = F.array_join(F.reverse(F.transform("_codes", lambda x: x["code"])), "")
+    table = all_standings(matches).select("division", "season", "team", "rank")
+    return (per_team.join(table, ["division", "season", "team"])
+            .select("division", "season", "team", "rank", "form_points",
+                    spelled.alias("form"))
+            .orderBy("division", "season", "rank", "team"))
+
+
 def home_advantage(matches: DataFrame) -> DataFrame:
     """How strong home advantage is, per division and season.
 
@@ -424,6 +463,10 @@ def run_best_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_month(_d1(spark, data_dir))
 
 
+def run_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form_table(_matches(spark, data_dir))
+
+
 def run_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_advantage(_matches(spark, data_dir))
 

@@ -204,3 +204,29 @@ SELECT division, season, matches,
        CASE WHEN scored > 0
             THEN CAST((2 * 100 * goals + scored) // (2 * scored) AS DOUBLE) / 100 END AS goals_per_match
 FROM g ORDER BY division, season"""
+
+FORM_TABLE_SQL = f"""WITH st AS ({ALL_STANDINGS_SQL}),
+m AS (SELECT DISTINCT * FROM match_results),
+r AS (
+  SELECT division, season, match_date, home_team, away_team, home_team AS team,
+         CASE result WHEN 'H' THEN 'W' WHEN 'D' THEN 'D' WHEN 'A' THEN 'L' ELSE '-' END AS code
+  FROM m
+  UNION ALL
+  SELECT division, season, match_date, home_team, away_team, away_team,
+         CASE result WHEN 'A' THEN 'W' WHEN 'D' THEN 'D' WHEN 'H' THEN 'L' ELSE '-' END
+  FROM m
+),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY division, season, team
+             ORDER BY match_date DESC, home_team DESC, away_team DESC) AS k
+  FROM r
+),
+f AS (
+  SELECT division, season, team,
+         CAST(sum(CASE code WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) AS BIGINT) AS form_points,
+         string_agg(code, '' ORDER BY k DESC) AS form
+  FROM n WHERE k <= 5 GROUP BY 1, 2, 3
+)
+SELECT f.division, f.season, f.team, st.rank, f.form_points, f.form
+FROM f JOIN st USING (division, season, team)
+ORDER BY 1, 2, 4, 3"""

@@ -151,6 +151,41 @@ def yearly_summary(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year"))
 
 
+def moving_average_cross(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
+    """Days when the short mean close crosses the long mean close, per symbol.
+
+    Means are over the last ``short`` and ``long`` bars with a close (NULL
+    closes skipped); a mean exists once its window is full. A day is a cross
+    when both means exist on it and on the previous bar, and the sign of
+    short - long becomes strictly positive ('up') or strictly negative
+    ('down') from the other side or from zero. Signs are compared exactly
+    (window sums scaled by the window lengths); the reported means are
+    rounded half up to 6 decimals. The windows run over one symbol's bars,
+    bounded by the trading calendar.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = bars.where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
+
+    def frame_sum(n: int):
+        frame = w.rowsBetween(-(n - 1), Window.currentRow)
+        return F.when(F.count("close").over(frame) == n, F.sum("close").over(frame))
+
+    sums = (closes.withColumn("_ss", frame_sum(short))
+            .withColumn("_ls", frame_sum(long))
+            .withColumn("_s", F.signum(F.col("_ss") * long - F.col("_ls") * short)))
+    flagged = sums.withColumn("_prev", F.lag("_s").over(w))
+    direction = (F.when((F.col("_s") > 0) & (F.col("_prev") <= 0), "up")
+                 .when((F.col("_s") < 0) & (F.col("_prev") >= 0), "down"))
+    return (flagged.withColumn("direction", direction)
+            .where(F.col("direction").isNotNull())
+            .select("symbol", "trade_date", "direction",
+                    div_half_up(F.col("_ss"), F.lit(short), 6, "decimal(16,6)")
+                    .alias("short_mean"),
+                    div_half_up(F.col("_ls"), F.lit(long), 6, "decimal(16,6)")
+                    .alias("long_mean"))
+            .orderBy("symbol", "trade_date"))
+
+
 def drawdown(bars: DataFrame) -> DataFrame:
     """Largest fall of the normalized close from its running peak, per year.
 
@@ -244,6 +279,10 @@ def run_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_summary(_bars(spark, data_dir))
 
 
+def run_moving_average_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moving_average_cross(_bars(spark, data_dir))
+
+
 def run_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawdown(_bars(spark, data_dir))
 

@@ -94,3 +94,28 @@ SELECT symbol, year,
                  + CAST(peak * 100 AS HUGEINT)) // (2 * CAST(peak * 100 AS HUGEINT)) AS DOUBLE)
                  / 100 END) AS max_drawdown_pct
 FROM d GROUP BY 1, 2 ORDER BY 1, 2"""
+
+MOVING_AVERAGE_CROSS_SQL = f"""WITH {_BARS},
+c AS (SELECT symbol, trade_date, close FROM b WHERE close IS NOT NULL),
+s AS (
+  SELECT symbol, trade_date,
+         CASE WHEN count(close) OVER w50 = 50 THEN sum(close) OVER w50 END AS ss,
+         CASE WHEN count(close) OVER w200 = 200 THEN sum(close) OVER w200 END AS ls
+  FROM c
+  WINDOW w50 AS (PARTITION BY symbol ORDER BY trade_date
+                 ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY trade_date
+                  ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+),
+g AS (SELECT *, sign(ss * 200 - ls * 50) AS sg FROM s),
+p AS (SELECT *, lag(sg) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM g)
+SELECT symbol, trade_date,
+       CASE WHEN sg > 0 AND prev <= 0 THEN 'up' WHEN sg < 0 AND prev >= 0 THEN 'down' END
+         AS direction,
+       CAST(((2 * CAST(ss * 100 AS HUGEINT) * 10000 + 50) // 100) * 0.000001
+            AS DECIMAL(16,6)) AS short_mean,
+       CAST(((2 * CAST(ls * 100 AS HUGEINT) * 10000 + 200) // 400) * 0.000001
+            AS DECIMAL(16,6)) AS long_mean
+FROM p
+WHERE (sg > 0 AND prev <= 0) OR (sg < 0 AND prev >= 0)
+ORDER BY symbol, trade_date"""

@@ -79,6 +79,7 @@ CASES = {
     "league_best_month": (league.run_best_month, league_sql.BEST_MONTH_SQL),
     "league_all_standings": (league.run_all_standings, league_sql.ALL_STANDINGS_SQL),
     "league_home_advantage": (league.run_home_advantage, league_sql.HOME_ADVANTAGE_SQL),
+    "league_form_table": (league.run_form_table, league_sql.FORM_TABLE_SQL),
     "prices_row_count": (prices.run_row_count, prices_sql.ROW_COUNT_SQL),
     "prices_column_profile": (prices.run_column_profile, prices_sql.COLUMN_PROFILE_SQL),
     "prices_summary": (prices.run_summary, prices_sql.SUMMARY_SQL),
@@ -93,6 +94,8 @@ CASES = {
     "prices_yearly_summary": (prices.run_yearly_summary, prices_sql.YEARLY_SUMMARY_SQL),
     "prices_insights": (prices.run_insights, prices_sql.PRICES_INSIGHTS_SQL),
     "prices_drawdown": (prices.run_drawdown, prices_sql.DRAWDOWN_SQL),
+    "prices_moving_average_cross": (prices.run_moving_average_cross,
+                                    prices_sql.MOVING_AVERAGE_CROSS_SQL),
     "retail_orders_clean": (cleaning.run_orders_clean, cleaning_sql.ORDERS_CLEAN_SQL),
     "order_items_clean": (cleaning.run_order_items_clean, cleaning_sql.ORDER_ITEMS_CLEAN_SQL),
     "matches_clean": (cleaning.run_matches_clean, cleaning_sql.MATCHES_CLEAN_SQL),
