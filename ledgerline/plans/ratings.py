@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.league import distinct_matches
+from ledgerline.plans.league import MATCH_COLUMNS, distinct_matches
 from ledgerline.sources import read_table
 
 ELO_SCHEMA = "division string, team string, rating double, matches bigint"
@@ -86,25 +86,25 @@ def match_form(matches: DataFrame) -> DataFrame:
                     F.when(r == "A", 3).when(r == "D", 1).otherwise(0).alias("pts"),
                     (F.coalesce("away_goals", F.lit(0)) - F.coalesce("home_goals", F.lit(0)))
                     .alias("gd"))
-    key = ["division", "season", "home_team", "away_team"]
-    sides = m.select(*key, "match_date", F.inline(F.array(home, away)))
+    sides = m.select(*MATCH_COLUMNS, F.inline(F.array(home, away)))
     before = (Window.partitionBy("division", "season", "team")
               .orderBy("match_date", "home_team", "away_team")
               .rowsBetween(Window.unboundedPreceding, -1))
     games = F.count(F.lit(1)).over(before)
     form = sides.select(
-        *key, "side", games.alias("games"),
+        *MATCH_COLUMNS, "side", games.alias("games"),
         F.coalesce(F.sum("pts").over(before) / games, F.lit(0.0)).alias("ppg"),
         F.coalesce(F.sum("gd").over(before) / games, F.lit(0.0)).alias("gdpg"))
 
     def pick(side: str, c: str):
         return F.max(F.when(F.col("side") == side, F.col(c)))
 
-    per_match = form.groupBy(*key).agg(
+    # Grouping by every match column (all fixed by the match) pairs the two
+    # sides back into one row without a join to the matches.
+    return form.groupBy(*MATCH_COLUMNS).agg(
         pick("H", "games").alias("home_games"), pick("H", "ppg").alias("home_ppg"),
         pick("H", "gdpg").alias("home_gdpg"), pick("A", "games").alias("away_games"),
         pick("A", "ppg").alias("away_ppg"), pick("A", "gdpg").alias("away_gdpg"))
-    return m.join(per_match, key)
 
 
 FEATURES = ["home_ppg", "away_ppg", "home_gdpg", "away_gdpg", "home_games", "away_games"]
