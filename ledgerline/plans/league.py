@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import div_half_up, month_name
 from ledgerline.operators import top_k, top_with_ties
-from ledgerline.sources import read_table
+from ledgerline.sources import checkpoint_base, read_table, shared_dir
 
 MATCH_COLUMNS = ["division", "season", "match_date", "home_team", "away_team",
                  "home_goals", "away_goals", "result"]
@@ -362,33 +362,28 @@ def home_advantage(matches: DataFrame) -> DataFrame:
             .orderBy("division", "season"))
 
 
-def insights(matches: DataFrame, division: str = "D1",
-             decade: tuple[int, int] = (2000, 2010),
-             span: tuple[int, int] = (2000, 2016)) -> DataFrame:
+def insights_row(spark: SparkSession, matches: DataFrame, division: str = "D1",
+                 decade: tuple[int, int] = (2000, 2010),
+                 span: tuple[int, int] = (2000, 2016)) -> DataFrame:
     """One-row league report: team of the decade, closest season, best month.
 
-    Standings are built once over ``span`` and reused: the decade's titles
-    are read from the same per-season table, since a season's ranks do not
-    depend on the range around it. Empty answers are NULL.
+    The standings of ``span`` are built once and checkpointed to the shared
+    checkpoint folder; every answer reads that table, and the decade's
+    titles come from its seasons in ``decade``, since a season's ranks do
+    not depend on the range around it. Each answer is a scalar subquery
+    (paired answers share one); empty answers are NULL.
     """
+    checkpoint_base(spark)
     outcomes = match_outcomes(matches, division, span)
-    table = standings(outcomes)
+    table = standings(outcomes).checkpoint()
     decade_table = table.where(F.col("season").between(decade[0], decade[1]))
-    top = most_titles(decade_table)
-    close = closest_season(table)
-    month = best_month(outcomes)
-    return (top.select("team").limit(1).scalar(), top.select("titles").limit(1).scalar(),
-            close.select("season").limit(1).scalar(), close.select("winner").limit(1).scalar(),
-            month.select("month_name").limit(1).scalar())
-
-
-def insights_row(spark: SparkSession, matches: DataFrame, **kw) -> DataFrame:
-    """:func:`insights` as a one-row DataFrame of scalar subqueries."""
-    team, titles, season, winner, month = insights(matches, **kw)
+    top = most_titles(decade_table).select(F.struct("team", "titles")).scalar()
+    close = closest_season(table).select(F.struct("season", "winner")).scalar()
+    month = best_month(outcomes).select("month_name").scalar()
     return spark.range(1).select(
-        team.alias("team_of_decade"), titles.cast("bigint").alias("titles"),
-        season.cast("int").alias("closest_season"), winner.alias("closest_winner"),
-        month.alias("best_month"))
+        top["team"].alias("team_of_decade"), top["titles"].cast("bigint").alias("titles"),
+        close["season"].cast("int").alias("closest_season"),
+        close["winner"].alias("closest_winner"), month.alias("best_month"))
 
 
 # --------------------------------------------------------------------------
@@ -477,8 +472,6 @@ def run_all_standings(spark: SparkSession, data_dir: str, out_path: str | None =
     ``out_path`` defaults to a new folder under the session's shared
     checkpoint folder.
     """
-    from ledgerline.sources import shared_dir
-
     path = out_path or shared_dir(spark, "league_standings")
     write_standings(all_standings(_matches(spark, data_dir)), path)
     return read_standings(spark, path)

@@ -1,5 +1,5 @@
 """Readers: Parquet tables, delimited text files and caller-held rows."""
 
-from ledgerline.sources.tables import read_table, shared_dir
+from ledgerline.sources.tables import checkpoint_base, read_table, shared_dir
 
-__all__ = ["read_table", "shared_dir"]
+__all__ = ["checkpoint_base", "read_table", "shared_dir"]
