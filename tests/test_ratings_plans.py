@@ -77,3 +77,19 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_root):
     for df in (freq, st, ranking):
         p = _plan(df)
         assert "BatchEvalPython" not in p and "CartesianProduct" not in p
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    t = {n: read_table(spark, base, n) for n in
+         ("retail_orders", "order_items", "customers", "diner_orders", "menu_items")}
+    # Copies of lines collapse in each task before the shuffle on the line key.
+    p = _plan(retail.order_totals(t["order_items"]))
+    dedupe = p.index("HashAggregate(keys=[order_item_order_id")
+    assert p.count("HashAggregate(keys=[order_item_order_id") >= 3
+    assert "Exchange hashpartitioning(order_item_order_id" in p[dedupe:]
+    # Per-customer totals are partial aggregates before their exchange.
+    for df in (retail.customer_revenue(t["customers"], t["retail_orders"], t["order_items"]),
+               loyalty.total_spend(t["diner_orders"], t["menu_items"]),
+               loyalty.points(t["diner_orders"], t["menu_items"])):
+        assert "partial_sum" in _plan(df)
