@@ -37,13 +37,3 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
-
-
-def duckdb_over_frames(frames: dict) -> duckdb.DuckDBPyConnection:
-    """DuckDB views over small Spark DataFrames (collected via pandas)."""
-    con = duckdb.connect()
-    for name, df in frames.items():
-        pdf = df.toPandas()
-        con.register(f"_{name}", pdf)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM _{name}")
-    return con
