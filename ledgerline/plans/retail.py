@@ -95,6 +95,17 @@ def order_totals(items: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+def lines_of(items: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Only the lines of the given orders (``order_ids`` has ``order_id``).
+
+    A left semi join keeps each line at most once, so it can run before the
+    de-duplication; when the selected orders are few it is a broadcast join
+    that drops other lines in the scan tasks, before any shuffle.
+    """
+    ids = order_ids.select(F.col("order_id").alias("_sel_order_id"))
+    return items.join(ids, F.col("order_item_order_id") == F.col("_sel_order_id"), "left_semi")
+
+
 def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that have at least one line, with their per-order totals."""
     return typed_orders(orders).join(order_totals(items), "order_id")
@@ -255,7 +266,7 @@ def large_orders(orders: DataFrame, items: DataFrame, status: str = "CANCELED",
                  over: float = 1000) -> DataFrame:
     """Orders in ``status`` whose total is strictly above ``over``."""
     o = orders.where(F.col("order_status") == status).select("order_id")
-    return (o.join(order_totals(items), "order_id")
+    return (o.join(order_totals(lines_of(items, o)), "order_id")
             .select("order_id", from_cents("revenue_cents").alias("revenue"))
             .where(F.col("revenue") > F.lit(over)))
 
@@ -277,7 +288,7 @@ def frequent_customers(customers: DataFrame, orders: DataFrame, items: DataFrame
          .select("order_id", "order_customer_id", lenient_iso_date("order_date").alias("d"))
          .where((F.col("d") >= F.lit(lo).cast("date")) & (F.col("d") < F.lit(hi).cast("date"))))
     measure = F.sum("lines") if unit == "lines" else F.count(F.lit(1))
-    per_customer = (o.join(order_totals(items), "order_id")
+    per_customer = (o.join(order_totals(lines_of(items, o)), "order_id")
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(measure.alias("n"))
                     .where(F.col("n") > over))
