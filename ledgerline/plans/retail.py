@@ -241,6 +241,30 @@ def category_units(orders: DataFrame, items: DataFrame, products: DataFrame,
             .orderBy(F.col("units").desc(), "category_id"))
 
 
+def category_monthly_units(orders: DataFrame, items: DataFrame, products: DataFrame,
+                           categories: DataFrame) -> DataFrame:
+    """Units sold per category and calendar month, over orders with a status.
+
+    Orders with a NULL status or date are left out; categories sharing a
+    name stay separate. Lines are first summed per (product, month), which a
+    partial aggregate absorbs even for a product on a large share of lines,
+    and only then joined to the catalogue.
+    """
+    keep = F.col("order_status").isNotNull() & F.col("order_date").isNotNull()
+    per_product = (_line_facts(orders, items, keep)
+                   .groupBy(F.col("order_item_product_id").alias("product_id"),
+                            F.year("order_date").alias("year"),
+                            F.month("order_date").alias("month"))
+                   .agg(F.sum("order_item_quantity").alias("units")))
+    return (per_product
+            .join(products.select("product_id", "product_category_id"), "product_id")
+            .join(categories.select("category_id", "category_name"),
+                  F.col("product_category_id") == F.col("category_id"))
+            .groupBy("category_id", "category_name", "year", "month")
+            .agg(F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"))
+            .orderBy("category_id", "year", "month"))
+
+
 def category_share(units: DataFrame) -> DataFrame:
     """Each category's percentage of all units, rounded half up to 0.1.
 
@@ -475,6 +499,11 @@ def run_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
                               "products", "categories"))
 
 
+def run_category_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_monthly_units(*_t(spark, data_dir, "retail_orders", "order_items",
+                                      "products", "categories"))
+
+
 def run_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_share(run_category_units(spark, data_dir))
 

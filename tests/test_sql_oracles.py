@@ -48,6 +48,8 @@ CASES = {
     "retail_department_monthly_revenue": (retail.run_department_monthly_revenue,
                                           retail_sql.DEPARTMENT_MONTHLY_REVENUE_SQL),
     "retail_repeat_customers": (retail.run_repeat_customers, retail_sql.REPEAT_CUSTOMERS_SQL),
+    "retail_category_monthly_units": (retail.run_category_monthly_units,
+                                      retail_sql.CATEGORY_MONTHLY_UNITS_SQL),
     "loyalty_total_spend": (loyalty.run_total_spend, loyalty_sql.TOTAL_SPEND_SQL),
     "loyalty_visit_days": (loyalty.run_visit_days, loyalty_sql.VISIT_DAYS_SQL),
     "loyalty_first_items": (loyalty.run_first_items, loyalty_sql.FIRST_ITEMS_SQL),
