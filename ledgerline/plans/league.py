@@ -335,6 +335,37 @@ def form_table(matches: DataFrame, last: int = 5) -> DataFrame:
             .orderBy("division", "season", "rank", "team"))
 
 
+def unbeaten_runs(matches: DataFrame) -> DataFrame:
+    """Each team's longest run of matches without a loss, per season.
+
+    Over distinct matches of all divisions with a result H, D or A, a team's
+    season is read in date order (then home and away team); a loss ends a
+    run. ``longest_unbeaten`` is the longest run of wins and draws (0 if the
+    team lost every match), ``matches`` the team's matches with a result.
+    Runs are numbered by the count of losses so far, a window over one
+    team's season, bounded by the fixture list.
+    """
+    m = distinct_matches(matches).where(F.col("result").isin("H", "D", "A"))
+    r = F.col("result")
+
+    def side(team: str, loss: str):
+        return F.struct(F.col(team).alias("team"), (r == loss).alias("lost"))
+
+    rows = m.select("division", "season", "match_date", "home_team", "away_team",
+                    F.inline(F.array(side("home_team", "A"), side("away_team", "H"))))
+    so_far = (Window.partitionBy("division", "season", "team")
+              .orderBy("match_date", "home_team", "away_team")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = rows.withColumn("_run", F.sum(F.col("lost").cast("int")).over(so_far))
+    per_run = (runs.groupBy("division", "season", "team", "_run")
+               .agg(F.count_if(~F.col("lost")).alias("_len"),
+                    F.count(F.lit(1)).alias("_n")))
+    return (per_run.groupBy("division", "season", "team")
+            .agg(F.max("_len").cast("bigint").alias("longest_unbeaten"),
+                 F.sum("_n").cast("bigint").alias("matches"))
+            .orderBy("division", "season", "team"))
+
+
 def home_advantage(matches: DataFrame) -> DataFrame:
     """How strong home advantage is, per division and season.
 
@@ -462,6 +493,10 @@ def run_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return form_table(_matches(spark, data_dir))
 
 
+def run_unbeaten_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unbeaten_runs(_matches(spark, data_dir))
+
+
 def run_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return home_advantage(_matches(spark, data_dir))
 

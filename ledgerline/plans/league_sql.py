@@ -230,3 +230,26 @@ f AS (
 SELECT f.division, f.season, f.team, st.rank, f.form_points, f.form
 FROM f JOIN st USING (division, season, team)
 ORDER BY 1, 2, 4, 3"""
+
+UNBEATEN_RUNS_SQL = """WITH m AS (
+  SELECT DISTINCT * FROM match_results WHERE result IN ('H', 'D', 'A')
+),
+r AS (
+  SELECT division, season, match_date, home_team, away_team, home_team AS team,
+         result = 'A' AS lost FROM m
+  UNION ALL
+  SELECT division, season, match_date, home_team, away_team, away_team, result = 'H' FROM m
+),
+k AS (
+  SELECT *, sum(CAST(lost AS INTEGER)) OVER (PARTITION BY division, season, team
+             ORDER BY match_date, home_team, away_team
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM r
+),
+g AS (
+  SELECT division, season, team, run, count(*) FILTER (WHERE NOT lost) AS len, count(*) AS n
+  FROM k GROUP BY 1, 2, 3, 4
+)
+SELECT division, season, team, CAST(max(len) AS BIGINT) AS longest_unbeaten,
+       CAST(sum(n) AS BIGINT) AS matches
+FROM g GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""

@@ -419,6 +419,40 @@ def repeat_customers(orders: DataFrame, within_days: int = 30) -> DataFrame:
             .orderBy("year", "month"))
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers by month of first order, and how many order again later.
+
+    A customer's cohort is the calendar month of its first dated order. For
+    each cohort and each later month with activity, ``customers`` counts the
+    cohort's customers with an order in that month (``months_after`` 0 is
+    the cohort itself) and ``retention_pct`` is their share of the cohort,
+    rounded half up to 2 places. Orders with a NULL or malformed date or a
+    NULL customer are left out.
+
+    Orders are first reduced to distinct (customer, month) rows, so no step
+    sees more than one row per customer and month.
+    """
+    months = (typed_orders(orders)
+              .where(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
+              .select(F.col("order_customer_id").alias("customer_id"),
+                      (F.year("order_date") * 12 + F.month("order_date") - 1).alias("ym"))
+              .distinct())
+    first = months.groupBy("customer_id").agg(F.min("ym").alias("cohort"))
+    counts = (months.join(first, "customer_id")
+              .groupBy("cohort", (F.col("ym") - F.col("cohort")).alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    size = counts.where(F.col("months_after") == 0).select(
+        "cohort", F.col("customers").alias("_size"))
+    return (counts.join(size, "cohort")
+            .select((F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
+                    (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                    F.col("months_after").cast("int").alias("months_after"),
+                    "customers",
+                    div_half_up(F.col("customers") * 100, F.col("_size"), 2, "decimal(20,2)")
+                    .cast("double").alias("retention_pct"))
+            .orderBy("cohort_year", "cohort_month", "months_after"))
+
+
 def monthly_customers_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ordering customers per calendar month.
 
@@ -541,6 +575,10 @@ def run_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_customers(*_t(spark, data_dir, "retail_orders"))
 
 
+def run_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_cohorts(*_t(spark, data_dir, "retail_orders"))
+
+
 def run_monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_customers_approx(*_t(spark, data_dir, "retail_orders"))
 

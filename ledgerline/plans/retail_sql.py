@@ -171,3 +171,22 @@ JOIN products p ON l.order_item_product_id = p.product_id
 JOIN categories c ON p.product_category_id = c.category_id
 WHERE o.order_status IS NOT NULL AND o.order_date IS NOT NULL
 GROUP BY 1, 2, 3, 4 ORDER BY 1, 3, 4"""
+
+CUSTOMER_COHORTS_SQL = f"""WITH {_BASE},
+months AS (
+  SELECT DISTINCT order_customer_id AS customer_id,
+         year(order_date) * 12 + month(order_date) - 1 AS ym
+  FROM ord WHERE order_date IS NOT NULL AND order_customer_id IS NOT NULL
+),
+firsts AS (SELECT customer_id, min(ym) AS cohort FROM months GROUP BY 1),
+counts AS (
+  SELECT f.cohort, m.ym - f.cohort AS months_after, count(*) AS customers
+  FROM months m JOIN firsts f USING (customer_id) GROUP BY 1, 2
+)
+SELECT CAST(c.cohort // 12 AS INTEGER) AS cohort_year,
+       CAST(c.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(c.months_after AS INTEGER) AS months_after, c.customers,
+       CAST((2 * 10000 * c.customers + s.customers) // (2 * s.customers) AS DOUBLE) / 100
+         AS retention_pct
+FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_after = 0
+ORDER BY 1, 2, 3"""

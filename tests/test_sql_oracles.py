@@ -50,6 +50,7 @@ CASES = {
     "retail_repeat_customers": (retail.run_repeat_customers, retail_sql.REPEAT_CUSTOMERS_SQL),
     "retail_category_monthly_units": (retail.run_category_monthly_units,
                                       retail_sql.CATEGORY_MONTHLY_UNITS_SQL),
+    "retail_customer_cohorts": (retail.run_customer_cohorts, retail_sql.CUSTOMER_COHORTS_SQL),
     "loyalty_total_spend": (loyalty.run_total_spend, loyalty_sql.TOTAL_SPEND_SQL),
     "loyalty_visit_days": (loyalty.run_visit_days, loyalty_sql.VISIT_DAYS_SQL),
     "loyalty_first_items": (loyalty.run_first_items, loyalty_sql.FIRST_ITEMS_SQL),
@@ -82,6 +83,7 @@ CASES = {
     "league_all_standings": (league.run_all_standings, league_sql.ALL_STANDINGS_SQL),
     "league_home_advantage": (league.run_home_advantage, league_sql.HOME_ADVANTAGE_SQL),
     "league_form_table": (league.run_form_table, league_sql.FORM_TABLE_SQL),
+    "league_unbeaten_runs": (league.run_unbeaten_runs, league_sql.UNBEATEN_RUNS_SQL),
     "prices_row_count": (prices.run_row_count, prices_sql.ROW_COUNT_SQL),
     "prices_column_profile": (prices.run_column_profile, prices_sql.COLUMN_PROFILE_SQL),
     "prices_summary": (prices.run_summary, prices_sql.SUMMARY_SQL),
