@@ -38,6 +38,7 @@ def test_headerless_binds_by_position_and_nulls_bad_fields(spark, scratch):
 
 
 def test_matches_infer_types_and_rename(spark, scratch):
+    # Made-up match file: one full row and one with goals and result missing.
     p = _write(f"{scratch}/m/part.csv",
                "Div,Season,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR\n"
                "D1,2001,2001-08-01,Alpha,Beta,2,1,H\n"
@@ -50,7 +51,8 @@ def test_matches_infer_types_and_rename(spark, scratch):
 
 
 def test_price_files_bind_by_position_not_header(spark, scratch):
-    # The header names are in another order; binding is by position.
+    # A made-up bar file whose header names are in another order; binding is
+    # by position.
     p = _write(f"{scratch}/p/part.csv",
                "Date,Symbol,Open,High,Low,Close,Adj Close,Volume\n"
                "AAA,2010-01-04,1.5,2.5,1.0,2.0,1.9,100\n")
@@ -61,6 +63,7 @@ def test_price_files_bind_by_position_not_header(spark, scratch):
 
 
 def test_rows_to_frame_infers_types(spark):
+    # Made-up purchase rows held by the caller.
     df = rows_to_frame(spark, [("A", "2021-01-01", "1"), ("B", "2021-01-02", "3b")],
                        ["customer_id", "order_date", "product_id"])
     assert df.dtypes == [("customer_id", "string"), ("order_date", "string"),
@@ -69,6 +72,7 @@ def test_rows_to_frame_infers_types(spark):
 
 
 def test_clean_orders_split_and_law(spark, scratch):
+    # Made-up orders with missing, impossible and foreign-layout dates.
     orders = spark.createDataFrame(
         [(1, "2013-08-01 00:00:00.0", 5, "COMPLETE"), (2, "", 5, None), (3, None, None, "X"),
          (4, "2014-02-30 00:00:00.0", 6, "CLOSED"), (5, "07/08/2014", 6, "CLOSED")],
@@ -82,6 +86,8 @@ def test_clean_orders_split_and_law(spark, scratch):
 
 
 def test_clean_lines_and_matches(spark):
+    # Made-up lines (one repeated, one of an unknown order, one of an unknown
+    # product) and matches (one repeated, one contradicting its goals).
     items = spark.createDataFrame(
         [(1, 10, 7, 1, 5.004, 5.0), (1, 10, 7, 1, 5.004, 5.0), (2, 99, 7, 1, 1.0, 1.0),
          (3, 10, 42, 1, 1.0, 1.0)],
