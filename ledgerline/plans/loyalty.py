@@ -50,6 +50,17 @@ def member_join_dates(memberships: DataFrame) -> DataFrame:
             .agg(F.min("join_date").alias("join_date")))
 
 
+def _collapse(rows: DataFrame) -> DataFrame:
+    """Identical rows as one row with a ``_copies`` count (partial map-side)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _expand(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of :func:`_collapse` back to one row per original copy."""
+    return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*columns))
+
+
 def menu_purchases(diner_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Dated purchases of dishes on the menu, with name and price."""
     return dated_purchases(diner_orders).join(menu_dishes(menu_items), "product_id")
@@ -89,11 +100,15 @@ def first_items(diner_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
 
     The first date is taken over all dated rows, on or off the menu; if all
     of that day's rows are off the menu the customer has no row.
+
+    Identical purchases are collapsed with a count first, so the window that
+    finds a customer's first day runs over its distinct (day, dish) rows and
+    the table is scanned once; the counts are expanded again at the end.
     """
-    p = dated_purchases(diner_orders)
-    first = p.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
-    return (p.join(first, "customer_id")
-            .where(F.col("order_date") == F.col("_first"))
+    reduced = _collapse(dated_purchases(diner_orders))
+    first = F.min("order_date").over(Window.partitionBy("customer_id"))
+    on_first = reduced.withColumn("_first", first).where(F.col("order_date") == F.col("_first"))
+    return (_expand(on_first, ["customer_id", "product_id"])
             .join(menu_dishes(menu_items), "product_id")
             .select("customer_id", "product_id", "product_name")
             .orderBy("customer_id"))
@@ -179,27 +194,23 @@ def member_ranking(diner_orders: DataFrame, menu_items: DataFrame,
     is 1 + the number of that customer's Y rows on earlier dates (same-day
     rows share a rank; ranks skip after ties); N rows get NULL.
 
-    The rank is computed from per-(customer, date) counts: a window over a
-    customer's distinct dates (bounded by the calendar) gives the running
-    count of earlier rows, which is joined back to the purchases. A customer
-    with very many purchases therefore never lands in one window partition.
+    Identical purchases are collapsed with a count first (partial, map-side),
+    so the window runs over a customer's distinct (day, dish) rows, bounded
+    by the calendar and the menu however often the customer buys; a range
+    frame over day numbers sums the copies on strictly earlier days. The
+    table is scanned once and the counts are expanded at the end.
     """
-    flagged = (menu_purchases(diner_orders, menu_items)
-               .join(member_join_dates(memberships), "customer_id", "left")
+    reduced = _collapse(menu_purchases(diner_orders, menu_items))
+    flagged = (reduced.join(member_join_dates(memberships), "customer_id", "left")
                .withColumn("is_member",
                            F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")))
-    per_day = (flagged.where(F.col("is_member") == "Y")
-               .groupBy("customer_id", "order_date")
-               .agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = per_day.select(
-        "customer_id", "order_date",
-        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("_rank"),
-        F.lit("Y").alias("is_member"))
-    return (flagged.join(ranks, ["customer_id", "order_date", "is_member"], "left")
-            .select("customer_id", "order_date", "product_name", "price", "is_member",
-                    F.col("_rank").alias("rank")))
+    day = F.datediff(F.col("order_date"), F.lit("1970-01-01").cast("date"))
+    earlier = (Window.partitionBy("customer_id", "is_member").orderBy(day)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    rank = F.when(F.col("is_member") == "Y",
+                  (F.coalesce(F.sum("_copies").over(earlier), F.lit(0)) + 1).cast("int"))
+    return _expand(flagged.withColumn("rank", rank),
+                   ["customer_id", "order_date", "product_name", "price", "is_member", "rank"])
 
 
 def customer_summary(diner_orders: DataFrame, menu_items: DataFrame,
