@@ -221,15 +221,18 @@ def title_race(table: DataFrame) -> DataFrame:
     """Points gap from first place to second, third and fourth, per season."""
     p = _positions(table)
 
-    def at(pos: int, c: str) -> Column:
-        return F.max(F.when(F.col("_pos") == pos, F.col(c)))
-
-    race = p.groupBy("season").agg(
-        at(1, "team").alias("winner"),
-        (at(1, "points") - at(2, "points")).alias("gap_2"),
-        (at(1, "points") - at(3, "points")).alias("gap_3"),
-        (at(1, "points") - at(4, "points")).alias("gap_4"))
-    return race.orderBy("gap_2", "gap_3", "gap_4", "season")
+    def at(pos: int) -> Column:
+        return F.max(F.when(F.col("_pos") == pos, F.col("points")))
+
+    # Numeric pivots stay hash aggregates; the winner's name comes from the
+    # first-place rows by a join rather than a max over strings.
+    gaps = p.groupBy("season").agg((at(1) - at(2)).alias("gap_2"),
+                                   (at(1) - at(3)).alias("gap_3"),
+                                   (at(1) - at(4)).alias("gap_4"))
+    winners = p.where(F.col("_pos") == 1).select("season", F.col("team").alias("winner"))
+    return (gaps.join(winners, "season")
+            .select("season", "winner", "gap_2", "gap_3", "gap_4")
+            .orderBy("gap_2", "gap_3", "gap_4", "season"))
 
 
 def closest_season(table: DataFrame, k: int = 1) -> DataFrame:
