@@ -21,7 +21,7 @@ PURCHASES = [
     ("C", "2021-01-01", "3"), ("C", "2021-01-01", "1"), ("C", "2021-01-07", "3"),
 ]
 MENU = [("1", "dal", 100), ("2", "kebab", 150), ("3", "pilaf", 120), ("4", "kulfi", 110),
-        ("5", "samosa", 80), ("6", "tikka", 180)]
+        ("5", "samosa", 80), ("6", "falafel", 180)]
 MEMBERS = [("A", "2021-01-07"), ("B", "2021-01-09")]
 
 
