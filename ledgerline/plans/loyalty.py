@@ -267,6 +267,29 @@ def member_uplift(diner_orders: DataFrame, menu_items: DataFrame,
         .alias("per_visit_after"))
 
 
+def lapsed_members(diner_orders: DataFrame, menu_items: DataFrame,
+                   memberships: DataFrame, days: int = 30) -> DataFrame:
+    """Members whose last visit is more than ``days`` before the latest visit.
+
+    The latest purchase date over all customers is the reference day (a
+    scalar subquery). A member with at least one dated purchase is lapsed
+    when its last visit (on or off the menu) lies more than ``days`` days
+    before it; rows carry the join date, last visit, days since and the
+    member's total menu spend.
+    """
+    p = dated_purchases(diner_orders).join(menu_dishes(menu_items), "product_id", "left")
+    latest = p.agg(F.max("order_date")).scalar()
+    per_member = (p.join(member_join_dates(memberships), "customer_id")
+                  .groupBy("customer_id", "join_date")
+                  .agg(F.max("order_date").alias("last_visit"),
+                       F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("total_spend")))
+    return (per_member.withColumn("_latest", latest)
+            .withColumn("days_since", F.datediff("_latest", "last_visit").cast("bigint"))
+            .where(F.col("days_since") > days)
+            .select("customer_id", "join_date", "last_visit", "days_since", "total_spend")
+            .orderBy(F.col("days_since").desc(), "customer_id"))
+
+
 # --------------------------------------------------------------------------
 # Runs over a folder of Parquet tables
 # --------------------------------------------------------------------------
@@ -335,6 +358,10 @@ def run_member_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_uplift(*load_loyalty(spark, data_dir))
 
 
+def run_lapsed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lapsed_members(*load_loyalty(spark, data_dir))
+
+
 def run_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end loyalty report: every menu purchase flagged and ranked.
 

@@ -104,3 +104,15 @@ SELECT *,
        CASE WHEN visits_after > 0 THEN CAST(((2 * 100 * spend_after + visits_after)
             // (2 * visits_after)) * 0.01 AS DECIMAL(18,2)) END AS per_visit_after
 FROM g"""
+
+LAPSED_MEMBERS_SQL = f"""WITH {_BASE},
+g AS (
+  SELECT p.customer_id, mem.join_date, max(p.order_date) AS last_visit,
+         CAST(coalesce(sum(m.price), 0) AS BIGINT) AS total_spend
+  FROM p LEFT JOIN menu_items m USING (product_id) JOIN mem USING (customer_id)
+  GROUP BY 1, 2
+)
+SELECT customer_id, join_date, last_visit,
+       CAST((SELECT max(order_date) FROM p) - last_visit AS BIGINT) AS days_since, total_spend
+FROM g WHERE (SELECT max(order_date) FROM p) - last_visit > 30
+ORDER BY days_since DESC, customer_id"""

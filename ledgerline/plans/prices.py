@@ -151,6 +151,26 @@ def yearly_summary(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year"))
 
 
+def monthly_volatility(bars: DataFrame) -> DataFrame:
+    """Spread of daily returns per symbol and calendar month.
+
+    A day's return is its normalized close over the previous bar's close
+    (the previous bar with a close, possibly in the month before) minus 1,
+    in double precision. Per symbol and month of the day: ``days`` counts
+    the returns and ``volatility`` is their sample standard deviation (NULL
+    with fewer than two). The window that finds the previous close runs over
+    one symbol's bars, bounded by the trading calendar.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = bars.where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
+    ret = (F.col("close").cast("double") / F.lag("close").over(w).cast("double")) - 1
+    returns = closes.withColumn("_r", ret).where(F.col("_r").isNotNull())
+    return (returns.groupBy("symbol", F.year("trade_date").alias("year"),
+                            F.month("trade_date").alias("month"))
+            .agg(F.count("_r").alias("days"), F.stddev_samp("_r").alias("volatility"))
+            .orderBy("symbol", "year", "month"))
+
+
 def moving_average_cross(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """Days when the short mean close crosses the long mean close, per symbol.
 
@@ -279,6 +299,10 @@ def run_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_summary(_bars(spark, data_dir))
 
 
+def run_monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_volatility(_bars(spark, data_dir))
+
+
 def run_moving_average_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving_average_cross(_bars(spark, data_dir))
 

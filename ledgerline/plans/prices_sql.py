@@ -119,3 +119,16 @@ SELECT symbol, trade_date,
 FROM p
 WHERE (sg > 0 AND prev <= 0) OR (sg < 0 AND prev >= 0)
 ORDER BY symbol, trade_date"""
+
+MONTHLY_VOLATILITY_SQL = f"""WITH {_BARS},
+c AS (SELECT symbol, trade_date, close FROM b WHERE close IS NOT NULL),
+r AS (
+  SELECT symbol, trade_date,
+         CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date)
+                                     AS DOUBLE) - 1 AS ret
+  FROM c
+)
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year,
+       CAST(month(trade_date) AS INTEGER) AS month,
+       count(ret) AS days, stddev_samp(ret) AS volatility
+FROM r WHERE ret IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""

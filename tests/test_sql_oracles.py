@@ -65,6 +65,7 @@ CASES = {
     "loyalty_customer_summary": (loyalty.run_customer_summary, loyalty_sql.CUSTOMER_SUMMARY_SQL),
     "loyalty_insights": (loyalty.run_insights_job, loyalty_sql.MEMBER_RANKING_SQL),
     "loyalty_member_uplift": (loyalty.run_member_uplift, loyalty_sql.MEMBER_UPLIFT_SQL),
+    "loyalty_lapsed_members": (loyalty.run_lapsed_members, loyalty_sql.LAPSED_MEMBERS_SQL),
     "league_match_outcomes": (league.run_match_outcomes, league_sql.MATCH_OUTCOMES_SQL),
     "league_home_record": (league.run_home_record, league_sql.HOME_RECORD_SQL),
     "league_away_record": (league.run_away_record, league_sql.AWAY_RECORD_SQL),
@@ -98,6 +99,8 @@ CASES = {
     "prices_yearly_summary": (prices.run_yearly_summary, prices_sql.YEARLY_SUMMARY_SQL),
     "prices_insights": (prices.run_insights, prices_sql.PRICES_INSIGHTS_SQL),
     "prices_drawdown": (prices.run_drawdown, prices_sql.DRAWDOWN_SQL),
+    "prices_monthly_volatility": (prices.run_monthly_volatility,
+                                  prices_sql.MONTHLY_VOLATILITY_SQL),
     "prices_moving_average_cross": (prices.run_moving_average_cross,
                                     prices_sql.MOVING_AVERAGE_CROSS_SQL),
     "retail_orders_clean": (cleaning.run_orders_clean, cleaning_sql.ORDERS_CLEAN_SQL),
