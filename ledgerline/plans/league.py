@@ -14,8 +14,10 @@ Common rules:
 Plan shape. Every match row is turned into two team rows (home and away)
 with ``inline`` and summed per (division, season, team) by a partial
 aggregate, so the scan is read once and both sides are combined without a
-join. Windows only run over standings rows (one per team and season), never
-over raw matches.
+join. Ranking windows run over standings rows (one per team and season);
+the form table and unbeaten runs window over one team's matches of one
+season, which the fixture list bounds. No window runs over all matches of a
+division.
 """
 
 from __future__ import annotations
