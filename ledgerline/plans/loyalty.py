@@ -14,7 +14,8 @@ Common rules:
 The menu is a small dimension and is joined through Spark's size-checked
 broadcast. Purchases are never gathered per customer: per-customer results
 come from partial (map-side) aggregates, so a customer who buys very often
-is reduced before the shuffle.
+is reduced before the shuffle, and per-customer windows run over identical
+purchases collapsed into one row with a count (distinct day and dish).
 """
 
 from __future__ import annotations

@@ -11,7 +11,9 @@ Common rules:
 
 Every per-symbol statistic is a single grouped aggregate with map-side
 partial aggregation; wide per-column profiles aggregate first and unpivot the
-handful of result rows afterwards, never the input.
+handful of result rows afterwards, never the input. Time-series analyses
+(drawdown, moving averages, returns) window over one symbol's distinct bars,
+which the trading calendar bounds.
 """
 
 from __future__ import annotations
