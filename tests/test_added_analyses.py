@@ -66,3 +66,50 @@ def test_volatility_needs_two_returns(spark):
     assert got[(2010, 2)][0] == 2
     assert math.isclose(got[(2010, 2)][1], math.sqrt(2) * 0.1, rel_tol=1e-12)
     assert got[(2010, 3)] == (1, None)
+
+
+def test_form_spells_the_last_matches_oldest_first(spark):
+    # Made-up season of one team pair: A's results in date order W, L, D, W, W, L.
+    rows = [("D1", 2001, D(2001, 8, d), h, a, 1, 0, r) for d, h, a, r in [
+        (1, "A", "B", "H"), (2, "A", "B", "A"), (3, "B", "A", "D"), (4, "B", "A", "A"),
+        (5, "A", "C", "H"), (6, "C", "A", "H")]]
+    df = spark.createDataFrame(rows, MATCH_SCHEMA)
+    got = {r.team: (r.form, r.form_points) for r in league.form_table(df, last=5).collect()}
+    assert got["A"] == ("LDWWL", 7)
+    assert got["C"] == ("LW", 3)
+
+
+def test_moving_average_cross_directions(spark):
+    # Made-up closes: flat, then a rise (short mean crosses up), then a fall.
+    closes = [10.0] * 4 + [20.0] * 3 + [1.0] * 4
+    rows = [("AAA", D(2010, 1, 1) + datetime.timedelta(days=i), 1.0, 1.0, 1.0, c, 1.0, 10)
+            for i, c in enumerate(closes)]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, open double, "
+                                       "high double, low double, close double, "
+                                       "adj_close double, volume long")
+    got = [(r.trade_date, r.direction)
+           for r in prices.moving_average_cross(prices.normalize(bars), short=2, long=4).collect()]
+    # Jan 8: short mean (20 + 1) / 2 = 10.5 falls below long mean 61 / 4 = 15.25.
+    assert got == [(D(2010, 1, 5), "up"), (D(2010, 1, 8), "down")]
+
+
+def test_drawdown_per_year(spark):
+    # Made-up closes: a 100 -> 150 -> 120 path in 2010 and a steady rise in 2011.
+    rows = [("AAA", d, 1.0, 1.0, 1.0, c, 1.0, 10) for d, c in [
+        (D(2010, 1, 4), 100.0), (D(2010, 1, 5), 150.0), (D(2010, 1, 6), 120.0),
+        (D(2011, 1, 3), 50.0), (D(2011, 1, 4), 60.0)]]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, open double, "
+                                       "high double, low double, close double, "
+                                       "adj_close double, volume long")
+    got = {r.year: r.max_drawdown_pct for r in prices.drawdown(prices.normalize(bars)).collect()}
+    assert got == {2010: 20.0, 2011: 0.0}
+
+
+def test_repeat_customers_within_thirty_days(spark):
+    # Made-up orders: customer 1 comes back after 30 days, customer 2 after 31.
+    orders = spark.createDataFrame(
+        [(1, "2014-01-01 00:00:00.0", 1, "COMPLETE"), (2, "2014-01-31 00:00:00.0", 1, "COMPLETE"),
+         (3, "2014-01-01 00:00:00.0", 2, "COMPLETE"), (4, "2014-02-01 00:00:00.0", 2, "COMPLETE")],
+        "order_id long, order_date string, order_customer_id long, order_status string")
+    got = [tuple(r) for r in retail.repeat_customers(orders).collect()]
+    assert got == [(2014, 1, 2, 1, 50.0), (2014, 2, 1, 0, 0.0)]
