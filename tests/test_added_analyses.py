@@ -113,3 +113,30 @@ def test_repeat_customers_within_thirty_days(spark):
         "order_id long, order_date string, order_customer_id long, order_status string")
     got = [tuple(r) for r in retail.repeat_customers(orders).collect()]
     assert got == [(2014, 1, 2, 1, 50.0), (2014, 2, 1, 0, 0.0)]
+
+
+def test_home_advantage_shares(spark):
+    # Made-up season: two home wins, one draw, one away win, one unknown code
+    # and one match with a missing goal.
+    rows = [("D1", 2001, D(2001, 8, d), h, a, hg, ag, r) for d, h, a, hg, ag, r in [
+        (1, "A", "B", 2, 0, "H"), (2, "C", "D", 1, 0, "H"), (3, "B", "C", 1, 1, "D"),
+        (4, "D", "A", 0, 3, "A"), (5, "A", "C", 2, 2, "X"), (6, "B", "D", None, 1, "A")]]
+    df = spark.createDataFrame(rows, MATCH_SCHEMA)
+    r = league.home_advantage(df).first()
+    assert (r.matches, r.home_win_pct, r.draw_pct, r.away_win_pct) == (6, 40.0, 20.0, 40.0)
+    # 2+0, 1+0, 1+1, 0+3 and 2+2 goals over the five matches with both scores.
+    assert r.goals_per_match == 2.4
+
+
+def test_member_uplift_splits_on_the_join_date(spark):
+    # Made-up purchases of one member who joins on 2021-01-10.
+    sales = spark.createDataFrame(
+        [("M", "2021-01-01", "1"), ("M", "2021-01-01", "1"), ("M", "2021-01-05", "9"),
+         ("M", "2021-01-10", "1"), ("M", "2021-01-12", "2")],
+        "customer_id string, order_date string, product_id string")
+    menu = spark.createDataFrame([("1", "soup", 90), ("2", "rice", 125)],
+                                 "product_id string, product_name string, price bigint")
+    members = spark.createDataFrame([("M", "2021-01-10")], "customer_id string, join_date string")
+    r = loyalty.member_uplift(sales, menu, members).first()
+    assert (r.visits_before, r.spend_before, r.visits_after, r.spend_after) == (2, 180, 2, 215)
+    assert (str(r.per_visit_before), str(r.per_visit_after)) == ("90.00", "107.50")
