@@ -28,14 +28,14 @@ from ledgerline.llm.common import cut, without
 from ledgerline.llm.textarrays import Words, shingles, slices, words
 from ledgerline.sources import read_table
 
-MIN_SCORE = 0.5
+MIN_SCORE = 0.6
 MIN_OVERLAP = 0.6
 N_WORDS = 5
-#: Items whose bounds are kept together.
-BLOCK_ITEMS = 16
-#: Words of benchmark text indexed at a time, about 40 bytes each; a larger
+#: Blocks that the items are divided into; each term has a bound per block.
+BLOCKS = 32
+#: Words of benchmark text indexed at a time, about 300 bytes each; a larger
 #: benchmark is searched in as many rounds as it needs.
-ROUND_WORDS = 2_000_000
+ROUND_WORDS = 500_000
 K1, B = 1.2, 0.75
 
 
@@ -48,35 +48,18 @@ def halves(text: Column) -> list[Column]:
             F.array_join(F.slice(parts, middle + 1, F.size(parts)), " ").alias("answer")]
 
 
-class Postings(NamedTuple):
-    """For term t: entries starts[t]:starts[t + 1] of `target` and `weight`."""
-
-    starts: np.ndarray
-    target: np.ndarray
-    weight: np.ndarray
-
-
 class Index(NamedTuple):
     terms: np.ndarray  # sorted word hashes
-    largest: np.ndarray  # per term, its largest weight in any item
-    blocks: Postings  # per term and block of items, the largest weight
-    items: Postings
+    blocks: np.ndarray  # per term and block of items, the largest weight
+    starts: np.ndarray  # term t is in the items item[starts[t]:starts[t + 1]]
+    item: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     questions: Words
     answers: Words
     window: int  # words of a passage; passages start every half window
 
 
-def postings(term: np.ndarray, target: np.ndarray, weight: np.ndarray, n_terms: int) -> Postings:
-    """Group by term and target, keeping the largest weight."""
-    order = np.lexsort((-weight, target, term))
-    term, target, weight = term[order], target[order], weight[order]
-    first = np.ones(len(term), bool)
-    first[1:] = (term[1:] != term[:-1]) | (target[1:] != target[:-1])
-    starts = np.searchsorted(term[first], np.arange(n_terms + 1))
-    return Postings(starts, target[first], weight[first])
-
-
 def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Index:
     """BM25 index of the items; an item without words matches nothing."""
     asked, answered = words(questions), words(answers)
@@ -91,26 +74,17 @@ def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Ind
     norm = K1 * (1 - B + B * lengths * len(ids) / max(1, lengths.sum()))
     weight = idf[term] * times * (K1 + 1) / (times + norm[item])
     weight /= np.bincount(item, weight, minlength=len(ids))[item]
-    items = postings(term, item, weight, len(terms))
-    blocks = postings(term, item // BLOCK_ITEMS, weight, len(terms))
-    largest = np.maximum.reduceat(weight[np.argsort(term, kind="stable")], items.starts[:-1]) if len(terms) else weight
-    return Index(terms, largest, blocks, items, np.array(ids, np.int64), asked, answered,
-                 2 * int(lengths.max(initial=1)))
-
-
-def _sums(passage: np.ndarray, term: np.ndarray, lists: Postings, n_targets: int,
-          only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Total weight per passage * n_targets + target, for distinct (passage,
-    term) pairs; `only`: sorted passage-and-block keys whose items count."""
-    n = lists.starts[term + 1] - lists.starts[term]
-    at = np.repeat(lists.starts[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    target, passage = lists.target[at], np.repeat(passage, n)
-    if only is not None:
-        n_blocks = -(-n_targets // BLOCK_ITEMS)
-        kept = np.isin(passage * n_blocks + target // BLOCK_ITEMS, only)
-        at, target, passage = at[kept], target[kept], passage[kept]
-    keys, group = np.unique(passage * n_targets + target, return_inverse=True)
-    return keys, np.bincount(group, lists.weight[at], minlength=len(keys))
+    order = np.argsort(term, kind="stable")
+    item, term, weight = item[order], term[order], weight[order]
+    blocks = np.zeros((len(terms), BLOCKS))
+    np.maximum.at(blocks, (term, item * BLOCKS // max(1, len(ids))), weight)
+    return Index(terms, blocks, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight,
+                 np.array(ids, np.int64), asked, answered, 2 * int(lengths.max(initial=1)))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 
 
 def retrieve(index: Index, found: Words, min_score: float) -> list[tuple[int, int, int, float]]:
@@ -126,22 +100,34 @@ def retrieve(index: Index, found: Words, min_score: float) -> list[tuple[int, in
     first_passage = np.cumsum(np.concatenate([[0], np.diff(found.offsets) // half + 2]))
     step = (hits - found.offsets[text]) // half
     late, again = first_passage[text] + step + 1, step > 0
-    pair = np.unique(np.concatenate([late * len(index.terms) + term[hits],
-                                     (late[again] - 1) * len(index.terms) + term[hits[again]]]))
-    passage, term = pair // len(index.terms), pair % len(index.terms)
+    pair = np.concatenate([late * len(index.terms) + term[hits],
+                           (late[again] - 1) * len(index.terms) + term[hits[again]]])
+    if not len(pair):
+        return []
+    passage, term = np.divmod(_distinct(pair), len(index.terms))
 
-    slack = min_score - 1e-9
-    bound = np.bincount(passage, index.largest[term])
-    going = bound[passage] >= slack
+    enough = min_score - 1e-9
+    going = np.bincount(passage, index.blocks.max(axis=1)[term])[passage] >= enough
+    if not going.any():
+        return []
     passage, term = passage[going], term[going]
-    n_items = len(index.ids)
-    keys, bound = _sums(passage, term, index.blocks, -(-n_items // BLOCK_ITEMS))
-    keys, score = _sums(passage, term, index.items, n_items, only=keys[bound >= slack])
+    starts = np.flatnonzero(np.diff(passage, prepend=-1))
+    open_blocks = np.add.reduceat(index.blocks[term], starts) >= enough
+    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passage))))
+    going = open_blocks.any(axis=1)[row]
+    row, term, passage = row[going], term[going], passage[starts]
+
+    n, n_items = np.diff(index.starts)[term], len(index.ids)
+    at = np.repeat(index.starts[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    row, item = np.repeat(row, n), index.item[at]
+    going = open_blocks[row, item * BLOCKS // n_items]
+    keys, group = np.unique(row[going] * n_items + item[going], return_inverse=True)
+    score = np.bincount(group, index.weight[at[going]], minlength=len(keys))
     out = []
-    for key, value in zip(keys[score >= slack], score[score >= slack]):
-        passage, item = divmod(int(key), n_items)
-        text = int(np.searchsorted(first_passage, passage, side="right")) - 1
-        start = found.offsets[text] + (passage - first_passage[text] - 1) * half
+    for key, value in zip(keys[score >= enough], score[score >= enough]):
+        row, item = divmod(int(key), n_items)
+        text = int(np.searchsorted(first_passage, passage[row], side="right")) - 1
+        start = found.offsets[text] + (passage[row] - first_passage[text] - 1) * half
         out.append((text, int(start), item, float(value)))
     return out
 

@@ -24,8 +24,8 @@ def test_retrieval_equals_scoring_every_passage():
     found = words(texts)
     weights = {}
     for t in range(len(index.terms)):
-        for at in range(index.items.starts[t], index.items.starts[t + 1]):
-            weights.setdefault(int(index.items.target[at]), {})[index.terms[t]] = index.items.weight[at]
+        for at in range(index.starts[t], index.starts[t + 1]):
+            weights.setdefault(int(index.item[at]), {})[index.terms[t]] = index.weight[at]
     want, half = set(), index.window // 2
     for i in range(len(texts)):
         own = found.hashes[found.offsets[i]:found.offsets[i + 1]]
