@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import checkpoint_base
@@ -28,3 +28,8 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in the written table `ids`. A null
     doc_id matches nothing, so such documents stay."""
     return docs.join(small(ids.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of all ids that no model learns from."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(5)) == 0, F.lit(False))
