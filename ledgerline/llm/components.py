@@ -15,18 +15,16 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     neighbours is never gathered in one place.
     """
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    if larger:
-        out = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        down = both.where("b < a")
-        out = (down.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-               .union(lowest.select("a", F.col("low").alias("b"))))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
+    side = both.where("b > a" if larger else "b < a").join(lowest, "a")
+    out = side.select(F.col("b").alias("a"), F.col("low").alias("b"))
+    if not larger:
+        out = out.union(lowest.select("a", F.col("low").alias("b")))
     return out.where("a <> b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of the undirected edges (a, b); the root is
+    """(node, root) for every node of the edges (a, b), which are longs; the root is
     the component's smallest node. Alternates the large-star and small-star
     steps, which keep components whole and end after few rounds."""
     edges = cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),

@@ -183,10 +183,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORD
     links = cut(tiles.groupBy("band", "code", "part_a", "part_b")
                 .applyInPandas(tile_links(similarity), "text_key binary, linked long, root_key binary"))
 
-    roots = connected_components(links.select(F.col("text_key").alias("a"), F.col("root_key").alias("b")))
+    node = F.xxhash64("text_key")
+    roots = connected_components(links.select(node.alias("a"), F.xxhash64("root_key").alias("b")))
     groups = (classes.join(links.groupBy("text_key").agg(F.sum("linked").alias("linked")), "text_key", "left")
-              .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-              .select("text_key", "first_doc", F.coalesce("root", "text_key").alias("root"),
+              .withColumn("node", node).join(roots, "node", "left")
+              .select("text_key", "first_doc", F.coalesce("root", "node").alias("root"),
                       (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("links")))
     first = groups.groupBy("root").agg(F.min("first_doc").alias("first"))
     named = groups.where("links > 0").join(first, "root").select("text_key", "first", "links")
