@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A calendar date written yyyy-MM-dd, optionally followed by a time of day
 # such as "00:00:00.0". Group 1 is the date part.
 ISO_DATE_WITH_OPTIONAL_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?$"
 )
 
 

@@ -51,12 +51,13 @@ def tag_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) ->
     Reasons: 'unknown order' when no order has the line's order id,
     'unknown product' when no product has its product id (an unknown order
     is reported first). The existence checks are left joins against the
-    distinct id columns only; the catalogue side goes through Spark's
-    size-checked broadcast.
+    id columns only; the catalogue side goes through Spark's size-checked
+    broadcast. Product ids are unique, and without a ``distinct`` on them Spark
+    can split the join's partition of a product that is on very many lines.
     """
     lines = distinct_lines(items.select(*LINE_COLUMNS))
     order_ids = orders.select(F.col("order_id").alias("_oid")).distinct()
-    product_ids = products.select(F.col("product_id").alias("_pid")).distinct()
+    product_ids = products.select(F.col("product_id").alias("_pid"))
     joined = (lines
               .join(order_ids, F.col("order_item_order_id") == F.col("_oid"), "left")
               .join(product_ids, F.col("order_item_product_id") == F.col("_pid"), "left"))

@@ -3,7 +3,7 @@
 ORDERS_CLEAN_SQL = r"""
 SELECT order_id, d AS order_date, order_customer_id, order_status FROM (
   SELECT *, CASE WHEN regexp_full_match(order_date,
-              '(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?')
+              '(\d{4}-\d{2}-\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?')
               THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS d
   FROM retail_orders)
 WHERE d IS NOT NULL"""

@@ -22,12 +22,15 @@ division.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import div_half_up, month_name
 from ledgerline.operators import top_k, top_with_ties
-from ledgerline.sources import checkpoint_base, read_table, shared_dir
+from ledgerline.sources import checkpoint_base, read_table
 
 MATCH_COLUMNS = ["division", "season", "match_date", "home_team", "away_team",
                  "home_goals", "away_goals", "result"]
@@ -172,7 +175,12 @@ def read_standings(spark: SparkSession, path: str) -> DataFrame:
     The schema is given, so partition values such as division codes are
     read as written rather than type-inferred.
     """
-    t = spark.read.schema(STANDINGS_SCHEMA).parquet(path)
+    try:
+        t = spark.read.schema(STANDINGS_SCHEMA).parquet(path)
+    except AnalysisException as error:  # nothing has been written yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        t = spark.createDataFrame([], STANDINGS_SCHEMA)
     return t.select("division", "season", *STANDING_COLUMNS[1:])
 
 
@@ -509,9 +517,11 @@ def run_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_standings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Compute every division's standings, write them, and read them back.
 
-    ``out_path`` defaults to a new folder under the session's shared
-    checkpoint folder.
+    ``out_path`` defaults to one folder for each ``data_dir`` under the
+    session's shared checkpoint folder, so a later run over the same source
+    replaces the tables of its divisions and seasons.
     """
-    path = out_path or shared_dir(spark, "league_standings")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = out_path or f"{checkpoint_base(spark).rstrip('/')}/ledgerline/league_standings-{source}"
     write_standings(all_standings(_matches(spark, data_dir)), path)
     return read_standings(spark, path)

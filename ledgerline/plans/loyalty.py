@@ -159,13 +159,13 @@ def last_before_join(diner_orders: DataFrame, menu_items: DataFrame,
 def pre_join_totals(diner_orders: DataFrame, menu_items: DataFrame,
                     memberships: DataFrame) -> DataFrame:
     """Per member: distinct dishes, units and spend on the menu before joining."""
-    before = (menu_purchases(diner_orders, menu_items)
+    before = (_collapse(menu_purchases(diner_orders, menu_items))
               .join(member_join_dates(memberships), "customer_id")
               .where(F.col("order_date") < F.col("join_date")))
     return (before.groupBy("customer_id")
             .agg(F.count_distinct("product_id").alias("distinct_items"),
-                 F.count(F.lit(1)).alias("purchases"),
-                 F.sum("price").cast("bigint").alias("amount_spent")))
+                 F.sum("_copies").cast("bigint").alias("purchases"),
+                 F.sum(F.col("price") * F.col("_copies")).cast("bigint").alias("amount_spent")))
 
 
 def points(diner_orders: DataFrame, menu_items: DataFrame, rate: int = 10,
@@ -181,10 +181,10 @@ def member_flag(diner_orders: DataFrame, menu_items: DataFrame,
                 memberships: DataFrame) -> DataFrame:
     """Every menu purchase, flagged Y if the customer ever joined."""
     members = member_join_dates(memberships).select("customer_id", F.lit(True).alias("_m"))
-    return (menu_purchases(diner_orders, menu_items)
-            .join(members, "customer_id", "left")
-            .select("customer_id", "order_date", "product_name", "price",
-                    F.when(F.col("_m").isNotNull(), "Y").otherwise("N").alias("ever_member")))
+    flagged = (_collapse(menu_purchases(diner_orders, menu_items))
+               .join(members, "customer_id", "left")
+               .withColumn("ever_member", F.when(F.col("_m").isNotNull(), "Y").otherwise("N")))
+    return _expand(flagged, ["customer_id", "order_date", "product_name", "price", "ever_member"])
 
 
 def member_ranking(diner_orders: DataFrame, menu_items: DataFrame,
@@ -280,10 +280,10 @@ def lapsed_members(diner_orders: DataFrame, menu_items: DataFrame,
     """
     p = dated_purchases(diner_orders).join(menu_dishes(menu_items), "product_id", "left")
     latest = p.agg(F.max("order_date")).scalar()
-    per_member = (p.join(member_join_dates(memberships), "customer_id")
-                  .groupBy("customer_id", "join_date")
-                  .agg(F.max("order_date").alias("last_visit"),
-                       F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("total_spend")))
+    per_customer = (p.groupBy("customer_id")
+                    .agg(F.max("order_date").alias("last_visit"),
+                         F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("total_spend")))
+    per_member = per_customer.join(member_join_dates(memberships), "customer_id")
     return (per_member.withColumn("_latest", latest)
             .withColumn("days_since", F.datediff("_latest", "last_visit").cast("bigint"))
             .where(F.col("days_since") > days)

@@ -158,14 +158,14 @@ def monthly_volatility(bars: DataFrame) -> DataFrame:
 
     A day's return is its normalized close over the previous bar's close
     (the previous bar with a close, possibly in the month before) minus 1,
-    in double precision. Per symbol and month of the day: ``days`` counts
+    in double precision; there is none after a close of 0.00. Per symbol and month of the day: ``days`` counts
     the returns and ``volatility`` is their sample standard deviation (NULL
     with fewer than two). The window that finds the previous close runs over
     one symbol's bars, bounded by the trading calendar.
     """
     w = Window.partitionBy("symbol").orderBy("trade_date")
     closes = bars.where(F.col("close").isNotNull()).select("symbol", "trade_date", "close")
-    ret = (F.col("close").cast("double") / F.lag("close").over(w).cast("double")) - 1
+    ret = F.try_divide(F.col("close").cast("double"), F.lag("close").over(w).cast("double")) - 1
     returns = closes.withColumn("_r", ret).where(F.col("_r").isNotNull())
     return (returns.groupBy("symbol", F.year("trade_date").alias("year"),
                             F.month("trade_date").alias("month"))

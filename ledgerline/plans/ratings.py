@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.league import MATCH_COLUMNS, distinct_matches
-from ledgerline.sources import read_table
+from ledgerline.sources import checkpoint_base, read_table
 
 ELO_SCHEMA = "division string, team string, rating double, matches bigint"
 
@@ -118,37 +118,37 @@ def result_model(matches: DataFrame, train_until: int | None = None,
     A multinomial logistic regression on both teams' earlier form is fitted
     on matches with a known result (H, D or A) of seasons up to
     ``train_until`` (all seasons when None) and applied to every match.
-    Output: the match columns plus ``predicted`` (H, D or A) and
-    ``p_home``, ``p_draw``, ``p_away``.
+    Output: the match columns plus ``predicted`` (H, D or A), ``p_home``,
+    ``p_draw``, ``p_away`` and ``trained_on``, true for matches that the model
+    has learned from: their predictions have seen the answer.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = match_form(matches)
+    checkpoint_base(matches.sparkSession)
+    data = match_form(matches).checkpoint()  # read by every pass of the fit and by the scoring
     label = (F.when(F.col("result") == "H", 0.0).when(F.col("result") == "D", 1.0)
              .when(F.col("result") == "A", 2.0))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         data.withColumn("label", label))
-    train = assembled.where(F.col("label").isNotNull())
-    if train_until is not None:
-        train = train.where(F.col("season") <= train_until)
-    # Each optimizer iteration is a pass over the data; a 1e-4 tolerance stops
-    # after about half the passes of the default with the same held-out accuracy.
-    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=30,
-                               tol=1e-4).fit(train)
+    seen = F.lit(True) if train_until is None else F.col("season") <= train_until
+    train = assembled.where(F.col("label").isNotNull() & seen)
+    model = LogisticRegression(family="multinomial", regParam=reg).fit(train)
     scored = model.transform(assembled)
     p = vector_to_array("probability")
     labels = F.array(*[F.lit(x) for x in LABELS])
     return scored.select(
         "division", "season", "match_date", "home_team", "away_team", "result",
         F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"),
-        p[0].alias("p_home"), p[1].alias("p_draw"), p[2].alias("p_away"))
+        p[0].alias("p_home"), p[1].alias("p_draw"), p[2].alias("p_away"),
+        (F.col("label").isNotNull() & seen).alias("trained_on"))
 
 
 def run_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo_ratings(read_table(spark, data_dir, "match_results"))
 
 
-def run_result_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return result_model(read_table(spark, data_dir, "match_results"))
+def run_result_model(spark: SparkSession, data_dir: str, train_until: int = 2012) -> DataFrame:
+    """Learn from the seasons up to ``train_until`` and predict every match."""
+    return result_model(read_table(spark, data_dir, "match_results"), train_until)

@@ -11,10 +11,9 @@ Common rules:
   time; malformed or impossible dates are NULL.
 * Joins are inner on ids, so lines of unknown orders or products drop out.
 
-Plan shape. Order lines are the largest table. Copies are removed by a
-hash aggregate on (order id, line id) that already drops copies map-side;
-per-order totals are then summed with a partial aggregate, so only about one
-row per order is shuffled to meet ``retail_orders``. Analyses by product
+Plan shape. Order lines are the largest table. They are shuffled once, by
+order id; dropping copies, summing per order and meeting ``retail_orders`` all
+use that one partitioning. Analyses by product
 first reduce lines to one row per product, and map-side partial aggregates
 absorb a product that is on a large share of all lines; only then is the
 catalogue joined. Dimension tables are joined through Spark's
@@ -50,14 +49,13 @@ MONEY = "decimal(18,2)"
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines with delivered copies removed.
 
-    Copies of a line are identical rows sharing ``order_item_id``. The
-    de-duplication is a hash aggregate on (order id, line id) whose partial
-    step runs before the shuffle, so copies collapse inside each input task:
-    even a line delivered a huge number of times, or one order holding a
-    large share of all lines, is spread over tasks by line id rather than
-    sent to one task.
+    Copies of a line are identical rows sharing ``order_item_id``. Lines are
+    dealt out by order id first: copies meet there, and so do the lines of an
+    order, so neither the totals per order nor the join with the orders shuffles
+    them again. An order is a purchase of a few lines, never a large group.
     """
-    return items.dropDuplicates(["order_item_order_id", "order_item_id"])
+    return (items.repartition("order_item_order_id")
+            .dropDuplicates(["order_item_order_id", "order_item_id"]))
 
 
 def typed_orders(orders: DataFrame) -> DataFrame:
@@ -592,7 +590,7 @@ def run_order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
 # --------------------------------------------------------------------------
 
 def insights(spark: SparkSession, tables: dict[str, DataFrame], year: int = 2013,
-             month: int = 8, over: int = 5, show: bool = False) -> DataFrame:
+             month: int = 8, over: int = 5, lists_path: str | None = None) -> DataFrame:
     """One-row retail report from the six tables.
 
     ``order_count`` counts orders; ``best_department`` names the department
@@ -600,17 +598,20 @@ def insights(spark: SparkSession, tables: dict[str, DataFrame], year: int = 2013
     ``max_price`` is the top catalogue price and ``top_priced`` the number
     of products at it; ``frequent_customers`` counts customers with more than
     ``over`` lines in the given month. Each answer is a scalar subquery of
-    its own distributed plan; with ``show`` the most expensive products and
-    the frequent customers are also printed.
+    its own distributed plan. With ``lists_path`` the full lists of the most
+    expensive products and of the frequent customers are written there, as
+    ``most_expensive`` and ``frequent_customers``, and counted from there.
     """
     o, i = tables["retail_orders"], tables["order_items"]
     p, c, d = tables["products"], tables["categories"], tables["departments"]
     cust = tables["customers"]
     expensive = most_expensive(p)
     frequent = frequent_customers(cust, o, i, year, month, over)
-    if show:
-        expensive.show(truncate=False)
-        frequent.show(truncate=False)
+    if lists_path:
+        for name, full in (("most_expensive", expensive), ("frequent_customers", frequent)):
+            full.write.mode("overwrite").parquet(f"{lists_path}/{name}")
+        expensive = spark.read.parquet(f"{lists_path}/most_expensive")
+        frequent = spark.read.parquet(f"{lists_path}/frequent_customers")
     best = best_department(o, i, p, c, d).select("department_name")
     return spark.range(1).select(
         o.agg(F.count(F.lit(1))).scalar().alias("order_count"),

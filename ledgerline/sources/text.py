@@ -110,6 +110,16 @@ def read_retail_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str,
             for name, schema in RETAIL_SCHEMAS.items()}
 
 
+def load_retail_tables(spark: SparkSession, paths: dict[str, str],
+                       out_dir: str) -> dict[str, DataFrame]:
+    """Load the six retail files into typed Parquet tables under ``out_dir``."""
+    loaded = {}
+    for name, rows in read_retail_tables(spark, paths).items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
+        loaded[name] = spark.read.parquet(f"{out_dir}/{name}.parquet")
+    return loaded
+
+
 def read_matches(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Match files with a header row, column types inferred from the data.
 
@@ -126,7 +136,7 @@ def read_matches(spark: SparkSession, path: str, sampling_ratio: float = 1.0) ->
            .option("samplingRatio", sampling_ratio)
            .option("dateFormat", "yyyy-MM-dd")
            .csv(path))
-    return raw.select(*[F.col(f"`{src}`").cast(MATCH_TYPES[dst]).alias(dst)
+    return raw.select(*[F.col(f"`{src}`").try_cast(MATCH_TYPES[dst]).alias(dst)
                         for src, dst in MATCH_FILE_COLUMNS.items()])
 
 

@@ -32,8 +32,20 @@ from ledgerline.plans.league import (
     read_standings,
     write_standings,
 )
-from ledgerline.sources import read_table, shared_dir
-from ledgerline.streaming.ledger import source_files
+from ledgerline.sources import shared_dir
+from ledgerline.streaming.ledger import source_table
+
+
+def touched_seasons(stored: DataFrame, batch_id: int) -> DataFrame:
+    """All stored matches of the seasons that one batch added to.
+
+    The seasons come from the batch's own partition folders, so Spark prunes
+    every other season's folders before it reads any match.
+    """
+    touched = (stored.where(F.col("batch_id") == batch_id)
+               .select("division", "season").distinct())
+    return (stored.join(F.broadcast(touched), ["division", "season"], "left_semi")
+            .select(*MATCH_COLUMNS))
 
 
 def start_standings_stream(matches: DataFrame, matches_path: str, standings_path: str,
@@ -52,11 +64,8 @@ def start_standings_stream(matches: DataFrame, matches_path: str, standings_path
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("division", "season", "batch_id")
          .parquet(matches_path))
-        touched = batch.select("division", "season").distinct()
-        seasons = (spark.read.schema(MATCH_SCHEMA + ", batch_id int").parquet(matches_path)
-                   .join(touched, ["division", "season"], "left_semi")
-                   .select(*MATCH_COLUMNS))
-        write_standings(all_standings(seasons), standings_path)
+        stored = spark.read.schema(MATCH_SCHEMA + ", batch_id int").parquet(matches_path)
+        write_standings(all_standings(touched_seasons(stored, batch_id)), standings_path)
         batch.unpersist()
 
     writer = (distinct.writeStream
@@ -71,8 +80,7 @@ def run_standings_stream(spark: SparkSession, data_dir: str,
                          work_dir: str | None = None) -> DataFrame:
     """Stream ``match_results`` from ``data_dir`` until caught up; return the tables."""
     work = work_dir or shared_dir(spark, "league_standings_stream")
-    schema = read_table(spark, data_dir, "match_results").schema
-    matches = source_files(spark, data_dir, schema, name_glob="match_results.parquet")
+    matches = source_table(spark, data_dir, "match_results")
     standings = os.path.join(work, "standings")
     q = start_standings_stream(matches, os.path.join(work, "matches"), standings,
                                os.path.join(work, "checkpoint"))

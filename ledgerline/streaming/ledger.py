@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources import read_table
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the ledger partition of one micro-batch."""
@@ -28,16 +30,25 @@ def read_ledger(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def source_files(spark: SparkSession, folder: str, schema, name_glob: str | None = None,
+def source_files(spark: SparkSession, folder: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files that arrive in ``folder``.
 
-    ``name_glob`` keeps only matching file names (for a folder shared by
-    several tables); ``max_files_per_trigger`` bounds each micro-batch.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def source_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of table ``name``, stored as one file or as a folder.
+
+    A file source watches a folder or a pattern, not one file; the braces
+    make the table's own path a pattern that matches either form.
+    """
+    path = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return source_files(spark, path, read_table(spark, data_dir, name).schema,
+                        max_files_per_trigger)

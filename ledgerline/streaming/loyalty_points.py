@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans.loyalty import dated_purchases, menu_dishes, points_of
 from ledgerline.sources import read_table, shared_dir
-from ledgerline.streaming.ledger import read_ledger, source_files, write_batch
+from ledgerline.streaming.ledger import read_ledger, source_table, write_batch
 
 LEDGER_SCHEMA = "customer_id string, points bigint, batch_id int"
 
@@ -55,8 +55,7 @@ def current_points(spark: SparkSession, ledger_path: str) -> DataFrame:
 def run_points_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``diner_orders`` from ``data_dir`` until caught up; return the points."""
     work = work_dir or shared_dir(spark, "loyalty_points_stream")
-    schema = read_table(spark, data_dir, "diner_orders").schema
-    purchases = source_files(spark, data_dir, schema, name_glob="diner_orders.parquet")
+    purchases = source_table(spark, data_dir, "diner_orders")
     q = start_points_stream(purchases, read_table(spark, data_dir, "menu_items"),
                             os.path.join(work, "ledger"), os.path.join(work, "checkpoint"))
     q.awaitTermination()

@@ -12,7 +12,7 @@ Everything stateful runs in Spark's own streaming operators, in the JVM:
 State is keyed by line id and order id, spread over the cluster and kept in
 the checkpoint folder with the source offsets, so a restart neither loses
 nor double counts a line. Without an event-time bound on lateness the state
-keeps every id; a state store such as RocksDB keeps that off the heap.
+keeps every id; it lives in RocksDB, off the heap.
 
 Each micro-batch sums its newly joined lines per (order date, order) and
 writes them to a ledger partition of its batch id. The daily table reads the
@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import lenient_iso_date
 from ledgerline.plans.retail import subtotal_cents
-from ledgerline.sources import read_table, shared_dir
-from ledgerline.streaming.ledger import read_ledger, source_files, write_batch
+from ledgerline.sources import shared_dir
+from ledgerline.streaming.ledger import read_ledger, source_table, write_batch
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LEDGER_SCHEMA = ("order_date date, order_id bigint, revenue_cents bigint, priced bigint, "
                  "lines bigint, batch_id int")
@@ -65,7 +68,15 @@ def start_revenue_stream(lines: DataFrame, orders: DataFrame, ledger_path: str,
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # The state keeps every line and order, so it must not live on the heap. A
+    # query takes the store that is set when it starts.
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def current_daily_revenue(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -86,10 +97,8 @@ def run_revenue_stream(spark: SparkSession, data_dir: str,
                        work_dir: str | None = None) -> DataFrame:
     """Stream lines and orders from ``data_dir`` until caught up; return the days."""
     work = work_dir or shared_dir(spark, "retail_daily_revenue_stream")
-    lines = source_files(spark, data_dir, read_table(spark, data_dir, "order_items").schema,
-                         name_glob="order_items.parquet")
-    orders = source_files(spark, data_dir, read_table(spark, data_dir, "retail_orders").schema,
-                          name_glob="retail_orders.parquet")
+    lines = source_table(spark, data_dir, "order_items")
+    orders = source_table(spark, data_dir, "retail_orders")
     q = start_revenue_stream(lines, orders, os.path.join(work, "ledger"),
                              os.path.join(work, "checkpoint"))
     q.awaitTermination()

@@ -12,7 +12,7 @@ lines AS (SELECT DISTINCT order_item_id, order_item_order_id,
 ord AS (
   SELECT order_id,
          CASE WHEN regexp_full_match(order_date,
-              '(\d{4}-\d{2}-\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?')
+              '(\d{4}-\d{2}-\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?')
               THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS order_date
   FROM retail_orders)
 SELECT o.order_date, CAST(sum(l.sub) AS DECIMAL(18,2)) AS revenue,

@@ -53,6 +53,7 @@ def test_result_model_beats_always_home_on_held_out_seasons(spark, data_root):
     row = held.agg(F.avg((F.col("predicted") == F.col("result")).cast("double")).alias("acc"),
                    F.avg((F.col("result") == "H").cast("double")).alias("home")).first()
     assert row.acc > row.home
+    assert held.where("trained_on").count() == 0 and pred.where("trained_on").count() > 0
     probs = pred.select((F.col("p_home") + F.col("p_draw") + F.col("p_away")).alias("s"))
     assert probs.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
 
@@ -83,11 +84,6 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     t = {n: read_table(spark, base, n) for n in
          ("retail_orders", "order_items", "customers", "diner_orders", "menu_items")}
-    # Copies of lines collapse in each task before the shuffle on the line key.
-    p = _plan(retail.order_totals(t["order_items"]))
-    dedupe = p.index("HashAggregate(keys=[order_item_order_id")
-    assert p.count("HashAggregate(keys=[order_item_order_id") >= 3
-    assert "Exchange hashpartitioning(order_item_order_id" in p[dedupe:]
     # Per-customer totals are partial aggregates before their exchange.
     for df in (retail.customer_revenue(t["customers"], t["retail_orders"], t["order_items"]),
                loyalty.total_spend(t["diner_orders"], t["menu_items"]),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.functions import from_cents
@@ -90,3 +92,51 @@ def test_standings_stream_matches_batch_tables(spark, data_root, scratch):
         q.awaitTermination()
     got = league.read_standings(spark, work["standings"]).collect()
     assert bag(got) == bag(league.all_standings(matches).collect())
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_runs_read_tables_stored_as_files_or_folders(spark, data_root, scratch, files):
+    base = os.path.join(data_root, "sf0.001")
+    if files > 1:
+        for name in ("diner_orders", "menu_items", "order_items", "retail_orders", "match_results"):
+            table = spark.read.parquet(f"{base}/{name}.parquet")
+            table.repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    source = scratch if files > 1 else base
+    for run, batch in ((loyalty_points.run_points_stream, loyalty.run_points),
+                       (league_standings.run_standings_stream, league.run_all_standings)):
+        assert bag(run(spark, source).collect()) == bag(batch(spark, base).collect())
+    days = retail_revenue.run_revenue_stream(spark, source)
+    lines = retail.orders_with_totals(spark.read.parquet(f"{base}/retail_orders.parquet"),
+                                      spark.read.parquet(f"{base}/order_items.parquet"))
+    assert sum(r.lines for r in days.collect()) == sum(
+        r.lines for r in lines.where("order_date is not null").select("lines").collect())
+
+
+def test_standings_stream_stopped_within_a_batch(spark, data_root, scratch, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the standings were written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(league_standings, "write_standings", stop)
+        with pytest.raises(StreamingQueryException):
+            league_standings.run_standings_stream(spark, base, scratch)
+    got = league_standings.run_standings_stream(spark, base, scratch)
+    assert bag(got.collect()) == bag(league.run_all_standings(spark, base).collect())
+
+
+def test_a_batch_reads_only_the_seasons_it_touched(spark, scratch):
+    rows = [("D1", 2000 + i, None, "a", "b", 1, 0, "H", i) for i in range(5)]
+    (spark.createDataFrame(rows, league.MATCH_SCHEMA + ", batch_id int")
+     .write.partitionBy("division", "season", "batch_id").parquet(f"{scratch}/m"))
+    stored = spark.read.schema(league.MATCH_SCHEMA + ", batch_id int").parquet(f"{scratch}/m")
+    seasons = league_standings.touched_seasons(stored, 3)
+    assert "dynamicpruning" in seasons._jdf.queryExecution().executedPlan().toString()
+    assert [r.season for r in seasons.collect()] == [2003]
+
+
+def test_empty_source_gives_an_empty_table(spark, data_root, scratch):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.001", "match_results.parquet"))
+    table.limit(0).write.parquet(f"{scratch}/match_results.parquet")
+    assert league_standings.run_standings_stream(spark, scratch).collect() == []
