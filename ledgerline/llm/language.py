@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import held_out
+from ledgerline.llm.common import cut, held_out, small
 from ledgerline.llm.textarrays import LETTERS_END, code_points, folded, mix, slices
 from ledgerline.sources import read_table
 
@@ -156,6 +156,7 @@ def learn(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Model:
     order = [F.xxhash64("doc_id", "lang"), F.col("doc_id")]
     chosen = (known.select("doc_id", "lang").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
               .where(F.col("n") <= texts_per_language).select("doc_id", "lang").distinct())
+    chosen = small(cut(chosen))  # so that texts needn't be shuffled to meet it
 
     def columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
