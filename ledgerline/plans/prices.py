@@ -153,6 +153,21 @@ def yearly_summary(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year"))
 
 
+def overnight_gaps(bars: DataFrame, threshold: int = 2) -> DataFrame:
+    """Days whose open is more than ``threshold`` percent off the previous close.
+
+    The previous close is that of the symbol's bar before, never an older one;
+    there is no gap after a missing close or one of 0.00. The comparison is exact.
+    The window runs over one symbol's bars, bounded by the trading calendar.
+    """
+    before = Window.partitionBy("symbol").orderBy("trade_date")
+    rise = F.col("open") - F.col("prev_close")
+    return (bars.select("symbol", "trade_date", F.lag("close").over(before).alias("prev_close"), "open")
+            .where((F.col("prev_close") > 0) & (F.abs(rise) * 100 > F.col("prev_close") * threshold))
+            .withColumn("gap_pct", (rise * 100).cast("double") / F.col("prev_close").cast("double"))
+            .orderBy("symbol", "trade_date"))
+
+
 def monthly_volatility(bars: DataFrame) -> DataFrame:
     """Spread of daily returns per symbol and calendar month.
 
@@ -301,6 +316,10 @@ def run_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_summary(_bars(spark, data_dir))
 
 
+def run_overnight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overnight_gaps(_bars(spark, data_dir))
+
+
 def run_monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_volatility(_bars(spark, data_dir))
 

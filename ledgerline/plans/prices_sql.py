@@ -132,3 +132,11 @@ SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year,
        CAST(month(trade_date) AS INTEGER) AS month,
        count(ret) AS days, stddev_samp(ret) AS volatility
 FROM r WHERE ret IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+OVERNIGHT_GAPS_SQL = f"""WITH {_BARS},
+g AS (SELECT symbol, trade_date, open,
+             lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM b)
+SELECT symbol, trade_date, prev_close, open,
+       CAST(100 * (open - prev_close) AS DOUBLE) / CAST(prev_close AS DOUBLE) AS gap_pct
+FROM g WHERE prev_close > 0 AND abs(open - prev_close) * 100 > 2 * prev_close
+ORDER BY symbol, trade_date"""

@@ -345,6 +345,20 @@ def customer_revenue(customers: DataFrame, orders: DataFrame,
             .orderBy(F.col("revenue").desc_nulls_last(), "customer_id"))
 
 
+def basket_size(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Mean, median and 90th percentile of lines per order, per calendar month.
+
+    Over dated orders that have lines. The exact percentiles are interpolated
+    linearly; they keep one counter per distinct order size, so a month's
+    orders are summed up in each task before they meet.
+    """
+    t = orders_with_totals(orders, items).where(F.col("order_date").isNotNull())
+    return (t.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+            .agg(F.avg("lines").alias("mean_lines"), F.percentile("lines", 0.5).alias("median_lines"),
+                 F.percentile("lines", 0.9).alias("p90_lines"))
+            .orderBy("year", "month"))
+
+
 def status_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per status: orders, orders with lines and the revenue of those lines."""
     t = orders.select("order_id", "order_status").join(
@@ -561,6 +575,10 @@ def run_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_revenue(*_t(spark, data_dir, "customers", "retail_orders", "order_items"))
 
 
+def run_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket_size(*_t(spark, data_dir, "retail_orders", "order_items"))
+
+
 def run_status_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_revenue(*_t(spark, data_dir, "retail_orders", "order_items"))
 

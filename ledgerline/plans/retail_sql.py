@@ -190,3 +190,9 @@ SELECT CAST(c.cohort // 12 AS INTEGER) AS cohort_year,
          AS retention_pct
 FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_after = 0
 ORDER BY 1, 2, 3"""
+
+BASKET_SIZE_SQL = f"""WITH {_BASE}
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       avg(lines) AS mean_lines, quantile_cont(lines, 0.5) AS median_lines,
+       quantile_cont(lines, 0.9) AS p90_lines
+FROM ot WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""

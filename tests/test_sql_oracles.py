@@ -51,6 +51,8 @@ CASES = {
     "retail_category_monthly_units": (retail.run_category_monthly_units,
                                       retail_sql.CATEGORY_MONTHLY_UNITS_SQL),
     "retail_customer_cohorts": (retail.run_customer_cohorts, retail_sql.CUSTOMER_COHORTS_SQL),
+    "retail_basket_size": (retail.run_basket_size, retail_sql.BASKET_SIZE_SQL),
+    "prices_overnight_gaps": (prices.run_overnight_gaps, prices_sql.OVERNIGHT_GAPS_SQL),
     "loyalty_total_spend": (loyalty.run_total_spend, loyalty_sql.TOTAL_SPEND_SQL),
     "loyalty_visit_days": (loyalty.run_visit_days, loyalty_sql.VISIT_DAYS_SQL),
     "loyalty_first_items": (loyalty.run_first_items, loyalty_sql.FIRST_ITEMS_SQL),

@@ -44,6 +44,8 @@ def test_retail(shop):
     assert rows(retail.order_count(o), "order_count") == [(4,)]
     assert rows(retail.monthly_avg_revenue(o, i), "year", "month", "avg_line_revenue", "avg_order_revenue") == [
         (2014, 1, D("11.83"), D("17.75")), (2014, 2, D("16.50"), D("16.50"))]
+    assert rows(retail.basket_size(o, i), "month", "mean_lines", "median_lines", "p90_lines") == [
+        (1, 1.5, 1.5, 1.9), (2, 1.0, 1.0, 1.0)]
     assert rows(retail.product_revenue(o, i, p), "product_name", "revenue") == [("saw", D(30)), ("nail", D(22))]
     assert rows(retail.customer_revenue(shop["customers"], o, i), "customer_id", "revenue", "orders", "lines") == [
         (1, D(42), 2, 3), (2, D(10), 1, 1)]
@@ -94,6 +96,10 @@ def test_prices(spark):
     assert rows(prices.volume_range(bars), "max_volume", "min_volume") == [(30, 10)]
     assert rows(prices.yearly_high(bars), "year", "max_high") == [(2010, D(5)), (2011, D(4))]
     assert rows(prices.monthly_avg_close(bars), "month", "avg_close") == [(1, D("2.25"))]
+    # 1.00 after 2.00 and after 4.00; the last day follows a close of 0.00
+    assert rows(prices.overnight_gaps(bars), "trade_date", "gap_pct") == [
+        (date(2010, 1, 5), -50.0), (date(2011, 1, 3), -75.0)]
+    assert rows(prices.overnight_gaps(bars, 50), "gap_pct") == [(-75.0,)]
     # the last day follows a close of 0.00 and has no return
     assert rows(prices.monthly_volatility(bars), "year", "days") == [(2010, 1), (2011, 1)]
 
