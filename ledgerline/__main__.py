@@ -2,8 +2,8 @@
 
     python -m ledgerline <module>.<analysis> <data_dir> <out_path> [--format parquet]
 
-``<module>`` is one of the analysis modules (retail, loyalty, league, prices,
-ratings, cleaning, reports) or a streaming job module (retail_revenue,
+``<module>`` is one of the analysis modules (retail, retail_planning, loyalty,
+league, prices, ratings, cleaning, reports) or a streaming job module (retail_revenue,
 loyalty_points, league_standings); ``<analysis>`` names its ``run_*``
 function without the prefix. For example::
 
@@ -29,6 +29,7 @@ from pyspark.sql import SparkSession
 
 MODULES = {
     "retail": "ledgerline.plans.retail",
+    "retail_planning": "ledgerline.plans.retail_planning",
     "loyalty": "ledgerline.plans.loyalty",
     "league": "ledgerline.plans.league",
     "prices": "ledgerline.plans.prices",

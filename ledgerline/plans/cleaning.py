@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import cents, lenient_iso_date
+from ledgerline.functions import cents, iso_date, lenient_iso_date
 from ledgerline.plans.league import MATCH_COLUMNS
 from ledgerline.plans.retail import distinct_lines
 from ledgerline.sources import read_table, shared_dir
@@ -23,6 +23,7 @@ CLEAN, QUARANTINE = "clean", "quarantine"
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 LINE_COLUMNS = ["order_item_id", "order_item_order_id", "order_item_product_id",
                 "order_item_quantity", "order_item_subtotal", "order_item_product_price"]
+PURCHASE_COLUMNS = ["customer_id", "order_date", "product_id", "product_name", "price"]
 
 
 def _outcome(df: DataFrame) -> DataFrame:
@@ -89,6 +90,22 @@ def tag_matches(matches: DataFrame) -> DataFrame:
     return _outcome(m.withColumn("reason", reason))
 
 
+def tag_purchases(diner_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Restaurant purchases with date, dish and price, and a quarantine reason.
+
+    Every row is one purchase and stays, repeated rows too. Reasons: 'unusable date'
+    unless the date reads as yyyy-MM-dd and names a real day, then 'unknown dish' when
+    the menu lacks the product id, compared exactly.
+    """
+    raw = F.col("order_date")
+    parsed = F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}\z"), iso_date(raw))
+    menu = menu_items.select(F.col("product_id").alias("_dish"), "product_name", "price")
+    reason = F.when(parsed.isNull(), "unusable date").when(F.col("_dish").isNull(), "unknown dish")
+    return _outcome(diner_orders.join(menu, F.col("product_id") == F.col("_dish"), "left").select(
+        "customer_id", parsed.alias("order_date"), "product_id", "product_name", "price",
+        raw.alias("raw_order_date"), reason.alias("reason")))
+
+
 def write_tagged(tagged: DataFrame, path: str) -> None:
     """Write tagged rows once, split into clean and quarantine folders."""
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
@@ -129,3 +146,12 @@ def run_matches_clean(spark: SparkSession, data_dir: str, out_path: str | None =
     path = out_path or shared_dir(spark, "matches_clean")
     write_tagged(tag_matches(read_table(spark, data_dir, "match_results")), path)
     return read_clean(spark, path, MATCH_COLUMNS)
+
+
+def run_purchases_clean(spark: SparkSession, data_dir: str,
+                        out_path: str | None = None) -> DataFrame:
+    """Write clean and quarantined restaurant purchases; return the clean table."""
+    path = out_path or shared_dir(spark, "purchases_clean")
+    write_tagged(tag_purchases(read_table(spark, data_dir, "diner_orders"),
+                               read_table(spark, data_dir, "menu_items")), path)
+    return read_clean(spark, path, PURCHASE_COLUMNS)

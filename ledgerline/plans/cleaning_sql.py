@@ -21,3 +21,9 @@ SELECT DISTINCT * FROM match_results
 WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
   AND ((result = 'H' AND home_goals > away_goals) OR (result = 'A' AND home_goals < away_goals)
        OR (result = 'D' AND home_goals = away_goals))"""
+
+PURCHASES_CLEAN_SQL = r"""
+SELECT customer_id, d AS order_date, o.product_id, product_name, price
+FROM (SELECT *, CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}')
+                     THEN TRY_CAST(order_date AS DATE) END AS d FROM diner_orders) o
+JOIN menu_items m ON o.product_id = m.product_id WHERE d IS NOT NULL"""

@@ -149,6 +149,35 @@ def all_standings(matches: DataFrame) -> DataFrame:
     return _standings(all_outcomes(matches), ["division", "season"])
 
 
+def movements(matches: DataFrame, division: str | None = None, first_season: int | None = None,
+              last_season: int | None = None) -> DataFrame:
+    """Clubs that left their division after a season, their final rank and next division.
+
+    A club has left if its division plays on in the next season without it. Its next
+    division is the one of the same country where it plays then, NULL if there is none.
+    Between seasons letter case in names does not matter. Works on one row per division,
+    season and team.
+    """
+    table = (all_standings(matches).select("division", "season", "team", "rank")
+             .withColumn("_country", F.regexp_replace("division", r"[0-9]+$", ""))
+             .withColumn("_club", F.lower("team")))
+    after = table.select("_country", "_club", (F.col("season") - 1).alias("season"),
+                         F.col("division").alias("_next"))
+    plays_on = table.select("division", (F.col("season") - 1).alias("season")).distinct()
+    if division is not None:
+        table = table.where(F.col("division") == division)
+    if first_season is not None:
+        table = table.where(F.col("season") >= first_season)
+    if last_season is not None:
+        table = table.where(F.col("season") <= last_season)
+    return (table.join(plays_on, ["division", "season"], "left_semi")
+            .join(after, ["_country", "_club", "season"], "left")
+            .groupBy("division", "season", "team", "rank")
+            .agg(F.min("_next").alias("next_division"),
+                 F.coalesce(F.max(F.col("_next") == F.col("division")), F.lit(False)).alias("_stays"))
+            .where(~F.col("_stays")).drop("_stays"))
+
+
 def write_standings(table: DataFrame, path: str) -> None:
     """Write standings partitioned by division and season.
 

@@ -253,3 +253,22 @@ g AS (
 SELECT division, season, team, CAST(max(len) AS BIGINT) AS longest_unbeaten,
        CAST(sum(n) AS BIGINT) AS matches
 FROM g GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+MOVEMENTS_SQL = r"""WITH
+m AS (SELECT DISTINCT * FROM match_results),
+t AS (SELECT division, season, home_team AS team, home_goals AS gf, away_goals AS ga,
+             CASE result WHEN 'H' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS pts FROM m
+      UNION ALL
+      SELECT division, season, away_team, away_goals, home_goals,
+             CASE result WHEN 'A' THEN 3 WHEN 'D' THEN 1 ELSE 0 END FROM m),
+s AS (SELECT division, season, team, regexp_replace(division, '[0-9]+$', '') AS country,
+             CAST(rank() OVER (PARTITION BY division, season ORDER BY sum(pts) DESC,
+                  coalesce(sum(gf), 0) - coalesce(sum(ga), 0) DESC) AS INTEGER) AS rank
+      FROM t GROUP BY division, season, team)
+SELECT division, season, team, rank,
+       (SELECT min(n.division) FROM s n WHERE n.country = s.country AND n.season = s.season + 1
+          AND lower(n.team) = lower(s.team)) AS next_division
+FROM s
+WHERE EXISTS (SELECT 1 FROM s n WHERE n.division = s.division AND n.season = s.season + 1)
+  AND NOT EXISTS (SELECT 1 FROM s n WHERE n.division = s.division AND n.season = s.season + 1
+                    AND lower(n.team) = lower(s.team))"""

@@ -291,6 +291,28 @@ def lapsed_members(diner_orders: DataFrame, menu_items: DataFrame,
             .orderBy(F.col("days_since").desc(), "customer_id"))
 
 
+def monthly_statement(diner_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Opening balance, points earned and closing balance per customer and month.
+
+    Runs from the month of a customer's first menu purchase to the latest month in
+    the table, quiet months included. Points are summed per month first, so the window
+    runs over a customer's active months; each then fills the months until the next.
+    """
+    dated = dated_purchases(diner_orders)
+    latest = dated.agg(F.trunc(F.max("order_date"), "month")).scalar()
+    by_month = Window.partitionBy("customer_id").orderBy("active")
+    balance = (menu_purchases(diner_orders, menu_items)
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("active"))
+               .agg(F.sum(points_of(F.col("price"), F.col("product_id"))).alias("_points"))
+               .withColumn("closing", F.sum("_points").over(by_month))
+               .withColumn("_until", F.coalesce(F.add_months(F.lead("active").over(by_month), -1), latest)))
+    month = F.explode(F.sequence("active", "_until", F.expr("interval 1 month"))).alias("month")
+    earned = F.when(F.col("month") == F.col("active"), F.col("_points")).otherwise(0)
+    return (balance.select("*", month).withColumn("earned", earned)
+            .select("customer_id", "month", (F.col("closing") - F.col("earned")).alias("opening"),
+                    "earned", "closing"))
+
+
 # --------------------------------------------------------------------------
 # Runs over a folder of Parquet tables
 # --------------------------------------------------------------------------
@@ -371,3 +393,8 @@ def run_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     diner_orders, menu_items, memberships = load_loyalty(spark, data_dir)
     return member_ranking(diner_orders, menu_items, memberships)
+
+
+def run_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_statement(read_table(spark, data_dir, "diner_orders"),
+                             read_table(spark, data_dir, "menu_items"))

@@ -116,3 +116,15 @@ SELECT customer_id, join_date, last_visit,
        CAST((SELECT max(order_date) FROM p) - last_visit AS BIGINT) AS days_since, total_spend
 FROM g WHERE (SELECT max(order_date) FROM p) - last_visit > 30
 ORDER BY days_since DESC, customer_id"""
+
+MONTHLY_STATEMENT_SQL = f"""WITH {_BASE},
+e AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+             sum(CASE WHEN product_id = '3' THEN 20 * price ELSE 10 * price END) AS earned
+      FROM mp GROUP BY 1, 2),
+cal AS (SELECT customer_id, CAST(unnest(generate_series(min(month),
+                 (SELECT date_trunc('month', max(order_date)) FROM p), INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM e GROUP BY customer_id),
+s AS (SELECT customer_id, month, CAST(coalesce(earned, 0) AS BIGINT) AS earned,
+             CAST(sum(coalesce(earned, 0)) OVER (PARTITION BY customer_id ORDER BY month) AS BIGINT) AS closing
+      FROM cal LEFT JOIN e USING (customer_id, month))
+SELECT customer_id, month, closing - earned AS opening, earned, closing FROM s"""

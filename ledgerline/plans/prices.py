@@ -244,6 +244,31 @@ def drawdown(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year"))
 
 
+def market_comparison(bars: DataFrame) -> DataFrame:
+    """Yearly beta and correlation of each symbol against the equally weighted market.
+
+    A return is the adjusted close over that of the symbol's bar before, minus 1; there
+    is none after 0.00. The market's return is the mean of all symbols' on a date: one
+    row per date, which is small beside the bars. Both figures are missing where returns
+    do not vary.
+    """
+    before = F.lag("adj_close").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    returns = (bars.select("symbol", "trade_date",
+                           (F.try_divide(F.col("adj_close").cast("double"), before.cast("double")) - 1).alias("own"))
+               .where(F.col("own").isNotNull()))
+    market = returns.groupBy("trade_date").agg(F.avg("own").alias("market"))
+    market_varies = F.min("market") < F.max("market")
+    own_varies = F.min("own") < F.max("own")
+    spread = F.stddev_pop("own") * F.stddev_pop("market")
+    return (returns.join(market, "trade_date")
+            .groupBy("symbol", F.year("trade_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("returns"),
+                 F.when(market_varies, F.try_divide(F.covar_pop("own", "market"), F.var_pop("market"))).alias("beta"),
+                 F.when(market_varies & own_varies, F.try_divide(F.covar_pop("own", "market"), spread))
+                 .alias("correlation"))
+            .orderBy("symbol", "year"))
+
+
 def insights(bars: DataFrame, below: float = 60, above: float = 80) -> DataFrame:
     """Per-symbol report in one aggregate pass over normalized bars."""
     return bars.groupBy("symbol").agg(

@@ -140,3 +140,13 @@ SELECT symbol, trade_date, prev_close, open,
        CAST(100 * (open - prev_close) AS DOUBLE) / CAST(prev_close AS DOUBLE) AS gap_pct
 FROM g WHERE prev_close > 0 AND abs(open - prev_close) * 100 > 2 * prev_close
 ORDER BY symbol, trade_date"""
+
+MARKET_COMPARISON_SQL = f"""WITH {_BARS},
+l AS (SELECT symbol, trade_date, CAST(adj_close AS DOUBLE) AS now,
+             CAST(lag(adj_close) OVER (PARTITION BY symbol ORDER BY trade_date) AS DOUBLE) AS before FROM b),
+r AS (SELECT symbol, trade_date, now / before - 1 AS own FROM l WHERE before > 0 AND now IS NOT NULL),
+m AS (SELECT *, avg(own) OVER (PARTITION BY trade_date) AS market FROM r)
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS returns,
+       CASE WHEN min(market) < max(market) THEN covar_pop(own, market) / var_pop(market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END AS correlation
+FROM m GROUP BY 1, 2 ORDER BY 1, 2"""

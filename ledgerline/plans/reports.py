@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import league, prices, retail
+from ledgerline.plans import league, prices, retail, retail_planning
 from ledgerline.sources.text import (
     RETAIL_SCHEMAS,
     read_matches,
@@ -36,3 +36,23 @@ def run_retail_report(spark: SparkSession, folder: str, year: int = 2013, month:
 def run_prices_report(spark: SparkSession, path: str) -> DataFrame:
     """Bars, mean close, volumes and days at price limits per symbol, from bar files."""
     return prices.insights(prices.normalize(read_price_bars(spark, path)))
+
+
+def run_movements_report(spark: SparkSession, path: str, division: str | None = None,
+                         first_season: int | None = None, last_season: int | None = None) -> DataFrame:
+    """Clubs that left their division after a season, from match files."""
+    return league.movements(read_matches(spark, path), division, first_season, last_season)
+
+
+def run_market_report(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly beta and correlation of each symbol against the market, from bar files."""
+    return prices.market_comparison(prices.normalize(read_price_bars(spark, path)))
+
+
+def run_monthly_report(spark: SparkSession, folder: str, first_month: str = "", last_month: str = "",
+                       exclude_statuses: str = "CANCELED,SUSPECTED_FRAUD") -> DataFrame:
+    """Monthly business figures from the six retail files; months as yyyy-MM, statuses
+    separated by commas."""
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in RETAIL_SCHEMAS}
+    return retail_planning.monthly_report(read_retail_tables(spark, paths), first_month, last_month,
+                                          exclude_statuses.split(","))

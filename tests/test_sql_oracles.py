@@ -20,6 +20,8 @@ from ledgerline.plans import (
     prices,
     prices_sql,
     retail,
+    retail_planning,
+    retail_planning_sql,
     retail_sql,
 )
 from tests.helpers import bag, duckdb_over
@@ -108,6 +110,11 @@ CASES = {
     "retail_orders_clean": (cleaning.run_orders_clean, cleaning_sql.ORDERS_CLEAN_SQL),
     "order_items_clean": (cleaning.run_order_items_clean, cleaning_sql.ORDER_ITEMS_CLEAN_SQL),
     "matches_clean": (cleaning.run_matches_clean, cleaning_sql.MATCHES_CLEAN_SQL),
+    "purchases_clean": (cleaning.run_purchases_clean, cleaning_sql.PURCHASES_CLEAN_SQL),
+    "loyalty_monthly_statement": (loyalty.run_monthly_statement, loyalty_sql.MONTHLY_STATEMENT_SQL),
+    "retail_also_bought": (retail_planning.run_also_bought, retail_planning_sql.ALSO_BOUGHT_SQL),
+    "retail_customer_segments": (retail_planning.run_customer_segments,
+                                 retail_planning_sql.CUSTOMER_SEGMENTS_SQL),
 }
 
 
