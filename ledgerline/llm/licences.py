@@ -1,8 +1,8 @@
 """Recognise documents that are, or carry, a known licence text.
 
-Texts are brought to a canonical form (no copyright lines, lower case, one
-spelling, no punctuation) and their digests are joined with those of the known
-texts. The whole document is looked up, and each of its lines, because short notices
+Texts are brought to a canonical form (no copyright statements, lower case, one
+spelling, no punctuation or line breaks) and their digests are joined with those of
+the known texts. The whole document is looked up, and each of its lines, because short notices
 stand on a line of their own.
 """
 
@@ -14,24 +14,56 @@ from pyspark.sql import functions as F
 from ledgerline.llm.licence_texts import KNOWN_TEXTS
 from ledgerline.sources import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©)[^\n]*$"
-#: Spellings that mean the same in a licence.
+#: A copyright sign. `(c)` alone also marks list items, so it needs a year.
+SIGN = (r"copyright[^\p{L}\p{N}]*(?:\(c\)|©)|copyright(?=[^\p{L}\p{N}]+[0-9]{4}(?![0-9]))|©(?:[^\p{L}\p{N}]*copyright)?"
+        r"|\(c\)(?=[^\p{L}\p{N}]+[0-9]{4}(?![0-9]))")
+#: The end of a sentence, but not of an initial or of a company's short form.
+STOP = r"(?<!(?<![\p{L}\p{N}])(?:inc|ltd|corp|co|\p{L}))[.!?](?=[^\p{L}\p{N}]*\s|$)"
+#: Words that follow "copyright" where no holder is named.
+NO_HOLDER = r"(?:notice|holder|owner|statement|law|licen[sc]e|and|or|of|in|is|on|to|by)s?\b"
+#: Words that a copyright statement has at most.
+HOLDER_WORDS = 20
+#: Words of a known text that tell where it begins.
+FIRST_WORDS = 4
+#: Spellings that mean the same in a licence, in texts without punctuation.
 SPELLINGS = {
-    "licence": "license", "sub-license": "sublicense", "copyright owner": "copyright holder", "organisation": "organization",
-    "acknowledgement": "acknowledgment", "non-infringement": "noninfringement", "non-commercial": "noncommercial",
-    "favour": "favor", "authoris": "authoriz", "&": " and ", "https:": "http:",
+    "licence": "license", "sub license": "sublicense", "copyright owner": "copyright holder", "organisation": "organization",
+    "acknowledgement": "acknowledgment", "non infringement": "noninfringement", "non commercial": "noncommercial",
+    "favour": "favor", "authoris": "authoriz", " https ": " http ",
 }
 
 
-def canonical(text: Column) -> Column:
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+def stream(text: Column) -> Column:
+    """The words of a text in one spelling, with © for a copyright sign and ¶ for
+    the end of a sentence, each between single spaces."""
+    text = F.regexp_replace(F.replace(F.lower(text), F.lit("¶"), F.lit(" ")), SIGN, " © ")
+    text = F.replace(F.regexp_replace(text, STOP, " ¶ "), F.lit("&"), F.lit(" and "))
+    text = F.concat(F.lit(" "), F.regexp_replace(text, r"[^\p{L}\p{N}©¶]+", " "), F.lit(" "))
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return text
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def plain(words: Column) -> Column:
+    return F.trim(F.regexp_replace(words, "[ ©¶]+", " "))
+
+
+def statements(beginnings: list[str]) -> str:
+    """A pattern of the copyright statements in a stream of words.
+
+    A statement is a sign and the words up to the end of the sentence or the
+    text, the next sign, or the beginning of a known text. Without a sign it is
+    "copyright" and a holder right before one of the last two. Line
+    breaks play no part.
+    """
+    next_text = "|".join(["©", *(" (?:¶ )?".join(b.split()) + " " for b in beginnings)])
+    reserved = "(?:¶ )?(?:all rights reserved (?:¶ )?)?"
+    return (f"(?<= )(?:© (?:[^ ¶©]+ ){{0,{HOLDER_WORDS}}}?(?:¶ (?:all rights reserved (?:¶ )?)?|$|(?={next_text}))"
+            f"|copyright (?!{NO_HOLDER})(?:[^ ¶©]+ ){{1,{HOLDER_WORDS}}}?{reserved}(?={next_text}))")
+
+
+def canonical(text: Column, beginnings: list[str]) -> Column:
+    return plain(F.regexp_replace(stream(text), statements(beginnings), ""))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -43,11 +75,15 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     digits are ignored. A null text has no licence. Rows that repeat a doc_id are
     taken together. Other columns are ignored.
     """
-    known = (known.select("license_id", digest(F.col("text")).alias("digest"), canonical(F.col("text")).alias("words"))
-             .where("words <> '' and license_id is not null").groupBy("digest").agg(F.min("license_id").alias("license_id")))
+    known = known.where("license_id is not null")
+    first = F.array_join(F.slice(F.split(plain(stream(F.col("text"))), " "), 1, FIRST_WORDS), " ")
+    beginnings = sorted(r[0] for r in known.select(first).distinct().collect() if r[0])
+    words = canonical(F.col("text"), beginnings)
+    known = (known.select("license_id", words.alias("words")).where("words <> ''")
+             .groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("license_id").alias("license_id")))
     text = F.coalesce("text", F.lit(""))
     units = docs.select("doc_id", F.posexplode(F.concat(F.array(text), F.split(text, "\n", -1))).alias("unit", "text"))
-    found = units.select("doc_id", "unit", digest(F.col("text")).alias("digest")).join(F.broadcast(known), "digest", "left")
+    found = units.select("doc_id", "unit", F.sha2(words, 256).alias("digest")).join(F.broadcast(known), "digest", "left")
     return (found.groupBy("doc_id")
             .agg(F.min(F.when(F.col("unit") == 0, F.col("license_id"))).alias("license_id"),
                  F.array_sort(F.collect_set(F.when(F.col("unit") > 0, F.col("license_id")))).alias("notices")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from ledgerline.llm.licence_texts import KNOWN_TEXTS
 from ledgerline.llm.licences import find_licences
 
@@ -19,3 +21,30 @@ def test_lookup(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["CC-BY-NC-4.0", "MIT"]), 4: (None, []), 5: (None, []),
                    6: (None, []), 7: ("MIT", ["MIT"]), 8: (None, []), 9: ("MIT", [])}
     assert find_licences(docs.limit(0), known).collect() == []
+
+
+def test_lookup_ignores_wrapping(spark):
+    """Every known text with made-up copyright statements, wrapped anew and on one line."""
+    known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    heads = ["", "Copyright (c) 2020 Jo Doe\n\n", "Copyright 2019-2021, Foo Inc. All rights reserved.\n© 2022 B. Bar <b@bar.example>\n",
+             "Copyright The Foo Authors.\n"]
+    rows, want = [], {}
+    for licence, text in KNOWN_TEXTS:
+        for head in heads:
+            whole = " ".join((head + text).split())
+            for form in (head + text, whole, *(textwrap.fill(whole, width) for width in (50, 66, 72, 79))):
+                want[len(rows)] = licence
+                rows.append((len(rows), form))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
+    assert [rows[i] for i in want if got[i] != want[i]] == []
+
+
+def test_only_copyright_statements_are_ignored(spark):
+    known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    rows = [(1, "Copyright 2020 X. Released under the MIT License."), (2, "Released under the MIT License. © 2020 X"),
+            (3, "Copyright 2020 Foo. Commercial use is forbidden. Released under the MIT License."),
+            (4, MIT + "\n(c) Commercial use is forbidden."), (5, "Copyright holders decide.\n" + MIT), (6, "© 2020 a " * 20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
+    assert got == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: None}
