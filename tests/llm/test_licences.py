@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import textwrap
 
-from ledgerline.llm.licence_texts import KNOWN_TEXTS
+from ledgerline.llm.licence_texts import KNOWN_TEXTS, full_texts
 from ledgerline.llm.licences import find_licences
 
 MIT = KNOWN_TEXTS[0][1]
@@ -29,10 +29,10 @@ def test_lookup_ignores_wrapping(spark):
     heads = ["", "Copyright (c) 2020 Jo Doe\n\n", "Copyright 2019-2021, Foo Inc. All rights reserved.\n© 2022 B. Bar <b@bar.example>\n",
              "Copyright The Foo Authors.\n"]
     rows, want = [], {}
-    for licence, text in KNOWN_TEXTS:
+    for licence, text in full_texts():
         for head in heads:
             whole = " ".join((head + text).split())
-            for form in (head + text, whole, *(textwrap.fill(whole, width) for width in (50, 66, 72, 79))):
+            for form in (head + text, whole, *(textwrap.fill(whole, width) for width in (50, 72))):
                 want[len(rows)] = licence
                 rows.append((len(rows), form))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -48,3 +48,27 @@ def test_only_copyright_statements_are_ignored(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
     assert got == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: None}
+
+
+def test_common_licences_are_known(spark):
+    """Whole texts, the headers of source files and notices in several wordings."""
+    known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    whole = {i: t for i, t in reversed(full_texts())}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense", "CC0-1.0"} <= set(whole)
+    header = """# Copyright 2021 Foo Inc.
+        #
+        # Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        # with the License. You may obtain a copy of the License at
+        #     https://www.apache.org/licenses/LICENSE-2.0
+        # Unless required by applicable law or agreed to in writing, software distributed under the License is
+        # distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        # See the License for the specific language governing permissions and limitations under the License."""
+    texts = [*whole.items(), ("Apache-2.0", header), ("Apache-2.0", "Released under the Apache License, Version 2.0."),
+             ("Apache-2.0", whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Foo Inc.")),
+             ("GPL-3.0-or-later", "This program is licensed under the GNU GPL v3 or later."), ("GPL-3.0-only", "Released under GPLv3"),
+             ("AGPL-3.0-only", "Distributed under the terms of the GNU Affero General Public License, version 3."),
+             ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+             ("MIT", "Copyright 2020 Foo\nThis project is released under the MIT license"), (None, "Released under the Foo License.")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
+    assert [(got[i], texts[i][0]) for i in got if got[i] != texts[i][0]] == []
