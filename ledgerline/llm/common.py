@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import checkpoint_base
+from ledgerline.sources.tables import checkpoint_base, shared_dir
 
 #: Rows of a few dozen bytes each that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -24,10 +24,17 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in the written table `ids`. A null
-    doc_id matches nothing, so such documents stay."""
-    return docs.join(small(ids.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in `row_key`, as doc_id may be null
+    or repeated. They are written, so that every later read sees the same numbers."""
+    path = f"{shared_dir(docs.sparkSession, 'rows')}/numbered"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The numbered rows whose row_key is not in the written table `keys`."""
+    return rows.join(small(keys.select("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def held_out(doc_id: Column) -> Column:

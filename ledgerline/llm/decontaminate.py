@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut, without
+from ledgerline.llm.common import cut, numbered, without
 from ledgerline.llm.textarrays import Words, shingles, slices, words
 from ledgerline.sources import read_table
 
@@ -192,8 +192,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no test item was found."""
-    return without(docs, cut(find_leaks(docs, items).select("doc_id").distinct()))
+    """The documents in which no test item was found, each row judged by its own text."""
+    rows = numbered(docs)
+    leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), items)
+    return without(rows, cut(leaks.select(F.col("doc_id").alias("row_key")).distinct())).select(docs.columns)
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

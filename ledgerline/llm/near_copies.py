@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut, small, without
+from ledgerline.llm.common import cut, numbered, small, without
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.textarrays import Words, mix, shingles, slices, words
 from ledgerline.sources import read_table
@@ -197,9 +197,15 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORD
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents, one of each class: the one with the smallest doc_id."""
-    found = near_copies(docs)
-    return without(docs, cut(found.where("doc_id <> class_id").select("doc_id")))
+    """The documents, one row of each class: the one with the smallest doc_id.
+    Rows that repeat a doc_id, or have none, are documents of their own."""
+    rows = numbered(docs)
+    linked = (near_copies(rows.select(F.col("row_key").alias("doc_id"), "text")).where("n_links > 0")
+              .select(F.col("doc_id").alias("row_key"), "class_id"))
+    linked = cut(linked.join(rows.select("row_key", "doc_id"), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = linked.groupBy("class_id").agg(first.alias("row_key"))
+    return without(rows, cut(linked.join(kept, "row_key", "left_anti").select("row_key"))).select(docs.columns)
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

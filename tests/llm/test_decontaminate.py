@@ -65,3 +65,10 @@ def test_halves_and_empty_tables(spark):
     none, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], ITEMS)
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert find_leaks(none, items).collect() == [] and find_leaks(docs, items).collect() == []
+
+
+def test_only_the_leaking_row_of_an_id_is_dropped(spark):
+    items = spark.createDataFrame([(1, "one two three four five six", "seven eight nine ten eleven twelve")], ITEMS)
+    leak = "so: one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(5, leak), (5, "clean"), (None, leak), (None, "also clean")], "doc_id long, text string")
+    assert sorted(r.text for r in drop_leaks(docs, items).collect()) == ["also clean", "clean"]

@@ -76,3 +76,12 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, tile):
 
 def test_no_documents(spark):
     assert near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_row_of_each_class_stays(spark):
+    """Repeated rows, rows without an id, and an id that two different texts share."""
+    text, other = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    rows = [(1, text), (1, text), (None, text), (2, text + " more"), (2, other), (3, None), (3, None), (None, "alone")]
+    docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], SCHEMA).repartition(3)
+    got = sorted(((r.doc_id, r.text) for r in drop_near_copies(docs).collect()), key=str)
+    assert got == sorted([(1, text), (2, other), (3, None), (3, None), (None, "alone")], key=str)
