@@ -30,8 +30,8 @@ from ledgerline.llm.textarrays import mix
 from ledgerline.sources import read_table
 
 #: Elements whose whole content is never text of the page.
-HIDDEN = "script|style|head|title|noscript|template|svg|math|textarea|select|button|iframe|object"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+HIDDEN = "script|style|title|noscript|template|svg|math|textarea|select|button|iframe|object"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN})(?:\s[^>]*[\s\"'])?\s*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
                    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol dl table figure blockquote fieldset "

@@ -40,3 +40,9 @@ def test_layout_of_plain_containers(spark):
 def test_broken_markup():
     assert main_text("<article><p>a<b>b<p>c</div></article><footer>x", ["article"]) == "ab c"
     assert main_text("<script>if (a < b) '</p>'</script>text<style>p{", []) == "text"
+
+
+def test_unclosed_head_and_self_closed_elements_hide_nothing():
+    assert main_text("<html><head><meta charset=utf-8><title>t</title><style>p{}</style><body><p>all of it", []) == "all of it"
+    assert main_text("<p>a<svg/>b<iframe src='x'/>c<svg class=i />d<svg><text>no</text></svg>e", []) == "abcde"
+    assert main_text("<script src=/a/>no</script>yes", []) == "yes"
