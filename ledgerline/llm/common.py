@@ -24,12 +24,18 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written as Parquet under the shared folder and read again. Takes
+    less room than `cut` where rows hold long arrays."""
+    path = f"{shared_dir(df.sparkSession, purpose)}/rows"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows with a number of their own in `row_key`, as doc_id may be null
     or repeated. They are written, so that every later read sees the same numbers."""
-    path = f"{shared_dir(docs.sparkSession, 'rows')}/numbered"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
