@@ -29,8 +29,8 @@ from ledgerline.sources import read_table
 
 #: White space as Unicode defines it.
 WHITE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-#: A word with the white space before it. Byte-level vocabularies end a token wherever a word ends.
-WORD = f"[{WHITE}]*+[^{WHITE}]++|[{WHITE}]++"
+#: Where a word ends and white space begins. Byte-level vocabularies end a token there too.
+WORD_END = rf"(?=[\t-\r ])(?<=[^{WHITE}])"
 PARTS = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.list_(pa.int32())),
                    ("words", pa.list_(pa.string()))])
 
@@ -77,7 +77,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             found = own.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
             yield pa.array([f.ids for f in found], pa.list_(pa.int32()))
 
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
+    words = F.split(F.coalesce("text", F.lit("")), WORD_END, -1)
     parts = written(docs.select(F.spark_partition_id().cast("long").alias("task"), F.col("doc_id").cast("long").alias("doc_id"),
                                 words.alias("words"))
                     .mapInArrow(number_words, "part long, doc_id long, numbers array<int>, words array<string>"), "word-numbers")
