@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.common import small, written
 from ledgerline.llm.textarrays import slices
-from ledgerline.llm.vocabularies import byte_level_pieces, joined, sentence_pieces
+from ledgerline.llm.vocabularies import byte_level_pieces, joined, plain_encoding, sentence_pieces
 from ledgerline.sources import read_table
 
 #: Links that are unfolded at a time.
@@ -46,7 +47,7 @@ class Tokens(NamedTuple):
 def laid_out(texts: list[bytes], ids: list[list[int]], pieces: pa.Array) -> Tokens:
     """The tokens of the texts they spell exactly; those of other texts are left out."""
     counts = np.array([len(i) for i in ids], np.int64)
-    flat = np.fromiter((i for row in ids for i in row), np.int64, counts.sum())
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
     data, starts = joined(pieces, flat)
     bounds = starts[np.cumsum(np.concatenate([[0], counts]))]
     exact = np.array([data[a:b] == text for a, b, text in zip(bounds[:-1], bounds[1:], texts)], bool)
@@ -124,15 +125,14 @@ def aligner(held):
     """A mapInArrow function: (text_key, copies, text) -> ALIGNED."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_level, model = held.value
-        first, second = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=model)
-        first.encode_special_tokens = True  # their names inside a text are plain text
-        pieces_a, pieces_b = byte_level_pieces(first), sentence_pieces(second)
+        first, pieces_a, model = held.value
+        second = SentencePieceProcessor(model_proto=model)
+        pieces_b = sentence_pieces(second)
         numbers = range(max(len(pieces_a), len(pieces_b)))
         symbols = pa.array([b"%d%c" % (i, mark) for mark in b",|;" for i in numbers], pa.large_binary())
         for batch in batches:
             for start, texts in slices(batch["text"].to_pylist()):
-                ids_a = [e.ids for e in first.encode_batch_fast([" " + t if t else "" for t in texts], add_special_tokens=False)]
+                ids_a = [first.encode_ordinary(" " + t) for t in texts]
                 found = align(texts, ids_a, second.encode(texts, num_threads=1), pieces_a, pieces_b, symbols)
                 own = batch.slice(start, len(texts))
                 yield pa.record_batch({"text_key": own["text_key"], "copies": own["copies"]} | dict(zip(found.schema.names, found.columns)))
@@ -154,7 +154,8 @@ def align_tokens(docs: DataFrame, tokenizer: Tokenizer, model: SentencePieceProc
     has no tokens: all its numbers are 0 and the digest is ''. Each input row is a document
     of its own, also where doc_id is null or repeated. Other columns are ignored.
     """
-    held = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), model.serialized_model_proto()))
+    held = docs.sparkSession.sparkContext.broadcast(
+        (plain_encoding(tokenizer), byte_level_pieces(tokenizer), model.serialized_model_proto()))
     distinct = docs.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
     aligned = written(distinct.select(digest(F.col("text")).alias("text_key"), "copies", "text").mapInArrow(aligner(held), ALIGNED),
                       "aligned")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -26,6 +29,23 @@ def byte_level_pieces(tokenizer: Tokenizer) -> pa.Array:
                     pa.large_binary())
 
 
+#: Where byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def plain_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level vocabulary in a form that encodes several times as fast and
+    treats the names of special tokens as plain text. Its ids must follow the order of its merges."""
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's ids don't follow the order of its merges")
+    pieces = byte_level_pieces(tokenizer)
+    return tiktoken.Encoding("plain", pat_str=SPLIT, special_tokens={},
+                             mergeable_ranks={pieces[i].as_py(): i for i in model["vocab"].values()
+                                              if i not in tokenizer.get_added_tokens_decoder()})
+
+
 def sentence_pieces(model: SentencePieceProcessor) -> pa.Array:
     """Id -> bytes for a sentencepiece model: U+2581 is a space, `<0xHH>` one byte."""
     return pa.array([bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
