@@ -72,6 +72,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         own = Tokenizer.from_str(held.value)
         for words in batches:
             found = own.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
