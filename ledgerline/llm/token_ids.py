@@ -1,12 +1,10 @@
-"""Encode texts to token ids through a table of distinct words, and back.
+"""Encode texts to token ids through tables of distinct words, and back.
 
 Spark splits the texts into words, each with the white space before it; tokens never
-cross these. Words repeat endlessly, so documents are taken in parts: a
-part lists its distinct words once, and its documents hold only word numbers. The
-lists of all parts make one table of distinct words, and each of those is encoded
-once. The ids then go back to the parts that asked for them and take the place of the
-word numbers, position by position. Only short lists of words and numbers are
-shuffled, and no task holds more than one part.
+cross these. Words repeat endlessly, so each part of the documents (one Arrow batch)
+makes a table of its distinct words and encodes each of them once. The ids are then
+joined back by position: they take the place of the word wherever it stands. A part
+needs nothing from other parts, so no text, word or id is shuffled.
 
 Decoding joins the ids with the vocabulary's pieces, which are sent to all tasks.
 """
@@ -23,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from ledgerline.llm.common import written
 from ledgerline.llm.vocabularies import byte_level_pieces, joined
 from ledgerline.sources import read_table
 
@@ -31,34 +28,14 @@ from ledgerline.sources import read_table
 WHITE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Where a word ends and white space begins. Byte-level vocabularies end a token there too.
 WORD_END = rf"(?=[\t-\r ])(?<=[^{WHITE}])"
-PARTS = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("numbers", pa.list_(pa.int32())),
-                   ("words", pa.list_(pa.string()))])
-
-
-def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(task, doc_id, words) -> one row per document with the numbers of its
-    words, and one row with the distinct words of the part."""
-    for count, batch in enumerate(batches):
-        if not len(batch):
-            continue
-        task, doc_id, words = batch.columns
-        part = (task[0].as_py() << 32) + count
-        coded = words.flatten().dictionary_encode()
-        ends = np.cumsum(np.concatenate([[0], words.value_lengths().to_numpy()])).astype(np.int32)
-        yield pa.record_batch([pa.array(np.full(len(batch), part)), doc_id, pa.ListArray.from_arrays(ends, coded.indices),
-                               pa.nulls(len(batch), PARTS.field("words").type)], schema=PARTS)
-        yield pa.record_batch([[part], pa.nulls(1, pa.int64()), pa.nulls(1, PARTS.field("numbers").type),
-                               pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)], schema=PARTS)
-
-
-def ids_in_place(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """One part: documents of word numbers and the ids of each number -> documents of ids."""
-    numbers = docs["numbers"].combine_chunks()
-    ids = words.sort_by("number")["ids"].combine_chunks()
-    placed = ids.take(numbers.flatten()) if len(ids) else ids
-    word_ends = np.cumsum(np.concatenate([[0], numbers.value_lengths().to_numpy()]))
+
+
+def in_place(words: pa.ListArray, table: pa.DictionaryArray, ids: pa.ListArray) -> pa.ListArray:
+    """Documents of words -> documents of ids, given the ids of each distinct word."""
+    placed = ids.take(table.indices)
+    word_ends = np.cumsum(np.concatenate([[0], words.value_lengths().to_numpy()]))
     id_ends = np.cumsum(np.concatenate([[0], placed.value_lengths().to_numpy()])).astype(np.int32)
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.ListArray.from_arrays(id_ends[word_ends], placed.flatten())})
+    return pa.ListArray.from_arrays(id_ends[word_ends], placed.flatten())
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -75,18 +52,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
         own = Tokenizer.from_str(held.value)
         for words in batches:
-            found = own.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            yield pa.array([f.ids for f in found], pa.list_(pa.int32()))
+            table = words.flatten().dictionary_encode()
+            found = own.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)
+            yield in_place(words, table, pa.array([f.ids for f in found], pa.list_(pa.int32())))
 
     words = F.split(F.coalesce("text", F.lit("")), WORD_END, -1)
-    parts = written(docs.select(F.spark_partition_id().cast("long").alias("task"), F.col("doc_id").cast("long").alias("doc_id"),
-                                words.alias("words"))
-                    .mapInArrow(number_words, "part long, doc_id long, numbers array<int>, words array<string>"), "word-numbers")
-    wanted = parts.where("words is not null").select("part", F.posexplode("words").alias("number", "word"))
-    table = wanted.select("word").distinct().select("word", ids_of("word").alias("ids"))
-    found = wanted.join(table, "word").select(F.col("part").alias("wanted_by"), "number", "ids")
-    return (parts.where("words is null").select("part", "doc_id", "numbers").groupBy("part")
-            .cogroup(found.groupBy("wanted_by")).applyInArrow(ids_in_place, "doc_id long, ids array<int>"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), ids_of(words).alias("ids"))
 
 
 def decoder(spark: SparkSession, tokenizer: Tokenizer):
