@@ -28,6 +28,17 @@ from ledgerline.sources import read_table
 WHITE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Where a word ends and white space begins. Byte-level vocabularies end a token there too.
 WORD_END = rf"(?=[\t-\r ])(?<=[^{WHITE}])"
+#: Words that are encoded at a time.
+AT_ONCE = 4096
+
+
+def encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
+    """The ids of each word. The tokenizer's results are bulky, so they are kept for few words at a time."""
+    ids = [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(words), AT_ONCE):
+        found = tokenizer.encode_batch_fast(words[start:start + AT_ONCE].to_pylist(), add_special_tokens=False)
+        ids.append(pa.array([f.ids for f in found], pa.list_(pa.int32())))
+    return pa.concat_arrays(ids)
 
 
 def in_place(words: pa.ListArray, table: pa.DictionaryArray, ids: pa.ListArray) -> pa.ListArray:
@@ -53,8 +64,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         own = Tokenizer.from_str(held.value)
         for words in batches:
             table = words.flatten().dictionary_encode()
-            found = own.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)
-            yield in_place(words, table, pa.array([f.ids for f in found], pa.list_(pa.int32())))
+            yield in_place(words, table, encode_words(own, table.dictionary))
 
     words = F.split(F.coalesce("text", F.lit("")), WORD_END, -1)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), ids_of(words).alias("ids"))
