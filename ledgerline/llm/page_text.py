@@ -1,14 +1,17 @@
 """Extract the main text of web pages with templates learned per host.
 
-Pages of one host share a template. Its parts are found as in equivalence-class
-deduction: an element's role is the path of containers above it, and roles that
-occur equally often on every page (the same occurrence vector) belong to one class.
-Classes that most pages have make up the template, nested by their paths, and every role
-in it is a slot. Slots with the same words on every page, with mostly links, or
-inside menus, adverts, forms and the like are not content; the rest is the main text.
+Pages of one host share a template, which is deduced from equivalence classes. An
+element's role is the path of containers above it. Roles that occur equally often on
+every page (the same occurrence vector) form a class; classes of several roles that most
+pages have are the template, nested by their paths, and their roles are its slots. A
+slot is no content if it says the same on every page or holds mostly links. Whatever
+else lies in a slot, such as a list or a quotation that some texts have, is no part
+of the template and shares the slot's fate. Menus, adverts, forms, comments and the
+like are also known by their tags and names. All other slots are main text.
 
 Occurrence vectors are never gathered: a role's vector is summed into one hash over
-pages, so a host with a third of all pages is counted in many tasks.
+pages, so a host with a third of all pages is counted in many tasks. Only roles
+that half of a host's pages have meet in one task; their number doesn't grow with the host.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut, small
+from ledgerline.llm.common import cut
 from ledgerline.llm.textarrays import mix
 from ledgerline.sources import read_table
 
@@ -39,10 +43,17 @@ CONTAINERS = frozenset("div section article main nav header footer aside form ul
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 OTHER_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related "
     "reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Names of elements that hold the text itself, whatever else they are called.
+CONTENT_NAMES = frozenset("content article post entry main story body text".split())
+#: Beginnings of names that say what an element has around it, such as has-sidebar.
+MODIFIERS = ("has-", "with-", "no-", "without-", "hide-", "show-")
+#: Pages that must agree before their common text counts as the template's.
+AGREEING = 3
 
 
 class Piece(NamedTuple):
@@ -51,10 +62,32 @@ class Piece(NamedTuple):
     linked: bool
 
 
+@cache
 def is_other(step: str) -> bool:
     """Whether a path step, such as `div.top-menu`, names something besides content."""
     tag, _, names = step.partition(".")
-    return tag in OTHER_TAGS or not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    names = [name for name in names.split() if not name.startswith(MODIFIERS)]
+    return tag in OTHER_TAGS or (CONTENT_NAMES.isdisjoint(names)
+                                 and any(not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", name)) for name in names))
+
+
+def prefixes(path: str) -> list[str]:
+    """The path and those of all containers above it, the page's own ('') first."""
+    steps = path.split("/") if path else []
+    return ["/".join(steps[:n]) for n in range(len(steps) + 1)]
+
+
+def other_part(path: str, wrappers: frozenset[str]) -> bool:
+    """Whether a container on the path is a menu, advert or the like. `wrappers` are called so but
+    hold the page. An article's own header belongs to it."""
+    inside = False
+    for prefix in prefixes(path)[1:]:
+        step = prefix.rpartition("/")[2]
+        tag = step.partition(".")[0]
+        if is_other(step) and prefix not in wrappers and not (inside and tag == "header"):
+            return True
+        inside |= tag in ARTICLE_TAGS
+    return False
 
 
 def pieces(page: str) -> Iterator[Piece]:
@@ -74,9 +107,10 @@ def pieces(page: str) -> Iterator[Piece]:
         elif tag in CONTAINERS:
             yield Piece(path, " ", False)
             if not closing:
-                names = ".".join(" ".join(filter(None, m)).lower() for m in NAMES.findall(attributes))
+                # numbers in names, as in id=post-7, differ from page to page
+                names = re.sub(r"[0-9]+", "", " ".join(" ".join(m) for m in NAMES.findall(attributes)).lower()).split()
                 tags.append(tag)
-                steps.append(f"{tag}.{'-'.join(names.split())}".replace("/", "-") if names else tag)
+                steps.append(f"{tag}.{' '.join(names)}".replace("/", "-") if names else tag)
             elif tag in tags:
                 at = len(tags) - 1 - tags[::-1].index(tag)
                 del tags[at:], steps[at:]
@@ -89,24 +123,28 @@ def pieces(page: str) -> Iterator[Piece]:
 
 
 def roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(host, page_key, html) -> per host and path, sums over the task's pages."""
+    """(host, page_key, html) -> per host and path, sums over the task's pages. Texts
+    count for every container around them."""
     for batch in batches:
         found: dict[tuple[str, str], list] = {}
         for host, key, page in zip(batch["host"], batch["page_key"], batch["html"]):
-            here: dict[str, list] = {"": [0, 0, 0, []]}
-            last = None
+            here: dict[str, list] = {"": [1, 0, 0, 0]}
+            above, last = {"": [""]}, ""
             for path, text, linked in pieces(page):
-                role = here.setdefault(path, [0, 0, 0, []])
-                role[0] += path != last
+                if path not in above:
+                    above[path] = prefixes(path)
+                if path != last and path.startswith(last):  # a container opened
+                    here.setdefault(path, [0, 0, 0, 0])[0] += 1
                 last = path
                 if words := text.split():
-                    size = sum(map(len, words))
-                    role[1] += size
-                    role[2] += size * linked
-                    role[3] += words
-            for path, (times, chars, links, words) in here.items():
+                    data = " ".join(words).encode("utf-8", "replace")
+                    for prefix in above[path]:
+                        role = here.setdefault(prefix, [0, 0, 0, 0])
+                        role[1] += len(data)
+                        role[2] += len(data) * linked
+                        role[3] = crc32(data, role[3])
+            for path, (times, chars, links, text) in here.items():
                 vector = int(mix(np.array([(key ^ times * 0x9E3779B97F4A7C15) & (1 << 64) - 1], np.uint64))[0]) >> 20
-                text = crc32(" ".join(words).encode("utf-8", "replace"))
                 old = found.get((host, path), (0, 0, 0, 0, text, text))
                 found[host, path] = (old[0] + vector, old[1] + 1, old[2] + chars, old[3] + links,
                                      min(old[4], text), max(old[5], text))
@@ -114,41 +152,42 @@ def roles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            columns=["host", "path", "vector", "pages", "chars", "links", "low", "high"])
 
 
-def template(slots: pd.DataFrame) -> pd.DataFrame:
-    """One host's frequent roles -> the paths of its content slots."""
-    content = []
-    for _, members in slots.groupby("vector"):
-        paths = set(members["path"])
+def template(roles: pd.DataFrame) -> pd.DataFrame:
+    """One host's frequent roles -> the slots that are no content, and the wrappers."""
+    chars = dict(zip(roles["path"], roles["chars"]))
+    most = {}  # the largest container inside each
+    for path in chars:
+        parent = path.rpartition("/")[0]
+        if path:
+            most[parent] = max(chars[path], most.get(parent, 0))
+    wrappers = [p for p in chars if p and is_other(p.rpartition("/")[2]) and 2 * chars[p] > chars[""] and 2 * most.get(p, 0) > chars[p]
+                and not p.rpartition("/")[2].startswith(("nav", "footer", "aside", "menu"))]
+    page = roles.loc[roles["path"] == ""].iloc[0]
+    dropped = []
+    for _, members in roles.groupby("vector"):
+        if len(members) < 2:  # too small a class to be the template's
+            continue
         for slot in members.itertuples():
-            same = slot.pages >= 3 and slot.low == slot.high
-            # a class is valid if its members nest: what is in a slot of links is links too
-            above = any(slot.path.startswith(p + "/") and is_other(p.rpartition("/")[2]) for p in paths)
-            if slot.chars and not same and 2 * slot.links <= slot.chars and not above \
-                    and not any(map(is_other, slot.path.split("/"))):
-                content.append((slot.path, slot.chars))
-    articles = [c for c in content if re.search(r"(^|/)(article|main)\b", c[0])]
-    most = max((chars for _, chars in articles or content), default=0)
-    return pd.DataFrame({"host": slots["host"][:1], "content": [sorted(p for p, c in articles or content if 20 * c >= most)]})
-
-
-def main_text(page: str, content: list[str]) -> str:
-    """The page's text in the content slots and in what they hold; a page
-    without any of them gives all its text outside menus and the like."""
-    slots = frozenset(content)
+            if slot.path and ARTICLE_TAGS.isdisjoint(step.partition(".")[0] for step in slot.path.split("/")):
+                same = slot.pages >= AGREEING and slot.low == slot.high and page.low != page.high
+                if same or 2 * slot.links > slot.chars:
+                    dropped.append(slot.path)
+    return pd.DataFrame({"host": roles["host"][:1], "dropped": [sorted(dropped)], "wrappers": [sorted(wrappers)]})
+
+
+def main_text(page: str, dropped: list[str], wrappers: list[str] = ()) -> str:
+    """The page's text in all slots but the dropped ones; if they leave
+    nothing, all text outside menus and the like."""
+    slots, held = frozenset(dropped), frozenset(wrappers)
     known: dict[str, tuple[bool, bool]] = {}
     inside, outside = [], []
     for path, text, _ in pieces(page):
         if path not in known:
-            steps = path.split("/")
-            other = any(map(is_other, steps))
-            known[path] = other, not other and any("/".join(steps[:n]) in slots for n in range(len(steps), 0, -1))
-        other, chosen = known[path]
-        if chosen:
-            inside.append(text)
-        elif not other:
-            outside.append(text)
-        if not chosen and inside:
-            inside.append(" ")
+            other = other_part(path, held)
+            known[path] = other, other or not slots.isdisjoint(prefixes(path))
+        other, gone = known[path]
+        inside.append(" " if gone else text)
+        outside.append(" " if other else text)
     return " ".join("".join(inside).split()) or " ".join("".join(outside).split())
 
 
@@ -168,13 +207,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     found = cut(found)
     frequent = (found.join(found.where("path = ''").select("host", F.col("pages").alias("all_pages")), "host")
                 .where("2 * pages >= all_pages"))
-    templates = cut(frequent.groupBy("host").applyInPandas(template, "host string, content array<string>"))
+    templates = cut(frequent.groupBy("host").applyInPandas(template, "host string, dropped array<string>, wrappers array<string>"))
 
     @F.arrow_udf("string")
-    def text(page: pa.Array, content: pa.Array) -> pa.Array:
-        return pa.array([main_text(p, c or []) for p, c in zip(page.to_pylist(), content.to_pylist())], pa.string())
+    def text(page: pa.Array, dropped: pa.Array, wrappers: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py(), d.as_py() or [], w.as_py() or []) for p, d, w in zip(page, dropped, wrappers)], pa.string())
 
-    return (pages.join(small(templates), "host", "left").select("page_id", "url", text("html", "content").alias("text"))
+    # Spark sends the templates to all tasks if they are small in bytes, and shuffles otherwise
+    return (pages.join(templates, "host", "left").select("page_id", "url", text("html", "dropped", "wrappers").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

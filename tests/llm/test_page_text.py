@@ -38,7 +38,7 @@ def test_layout_of_plain_containers(spark):
 
 
 def test_broken_markup():
-    assert main_text("<article><p>a<b>b<p>c</div></article><footer>x", ["article"]) == "ab c"
+    assert main_text("<article><p>a<b>b<p>c</div></article><footer>x", []) == "ab c"
     assert main_text("<script>if (a < b) '</p>'</script>text<style>p{", []) == "text"
 
 
@@ -46,3 +46,48 @@ def test_unclosed_head_and_self_closed_elements_hide_nothing():
     assert main_text("<html><head><meta charset=utf-8><title>t</title><style>p{}</style><body><p>all of it", []) == "all of it"
     assert main_text("<p>a<svg/>b<iframe src='x'/>c<svg class=i />d<svg><text>no</text></svg>e", []) == "abcde"
     assert main_text("<script src=/a/>no</script>yes", []) == "yes"
+
+
+WORDS = "one two three four five six seven eight nine ten".split()
+
+
+def prose(i, n=12):
+    """Made-up sentences that differ from page to page."""
+    return " ".join(WORDS[(i * 7 + k * (i + 3)) % 10] for k in range(n + i)) + f" {i}."
+
+
+MENU = "<div class=top><a href=/>Home</a> <a href=/all>All posts</a></div><div class=bar>We value your privacy.</div>"
+#: Layouts of whole hosts: page number -> (body, main text).
+LAYOUTS = {
+    "numbered article": lambda i: (f"<div class=by>By author {i}</div><article id=post-{i}><header><h1>Head {i}</h1></header><p>{prose(i)}</article>",
+                                   f"By author {i} Head {i} {prose(i)}"),
+    "named after its neighbour": lambda i: (f"<div class='content has-sidebar'><p>{prose(i)}</div>", prose(i)),
+    "form around the page": lambda i: (f"<form id=aspnet><div class=a><p>{prose(i)}</div><div class=b>{i} more</div></form>", f"{prose(i)} {i} more"),
+    "short lead": lambda i: (f"<div class=lead>Lead {i}</div><div class=text>{prose(i, 300)}</div>", f"Lead {i} {prose(i, 300)}"),
+    "text beside the body": lambda i: (f"<p>Intro {i}</p><div class=long>{prose(i, 300)}</div><blockquote>Said {i}</blockquote>",
+                                       f"Intro {i} {prose(i, 300)} Said {i}"),
+    "comments": lambda i: (f"<div class=x><p>{prose(i)}</div><section id=comments>" + "<div class=c>I disagree</div>" * i + "</section>", prose(i)),
+}
+
+
+def test_layouts_keep_their_whole_text(spark):
+    rows, want = [], {}
+    for k, layout in enumerate(LAYOUTS.values()):
+        for i in range(6):
+            body, want[k * 10 + i] = layout(i)
+            rows.append((k * 10 + i, f"http://h{k}.example/{i}", f"<html><body>{MENU}{body}<footer>The end {i}</footer></body></html>"))
+    rows += rows[:3]  # repeated rows
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows) and {r.page_id: r.text for r in got} == want
+
+
+def test_classes_tell_the_template_from_what_texts_hold(spark):
+    """Lists of links: the template's goes, those that some texts have stay. Without
+    classes, both lists are alike."""
+    def page(i):
+        links = "".join(f"<ul class=s><a href=/{k}>Source {k}</a></ul>" for k in range((0, 2, 1, 4, 1, 3)[i]))
+        return f"<div class=m><ol><a href=/{i}>Next {i}</a></ol></div><div class=t>{prose(i, 40)}{links}</div>"
+
+    pages = spark.createDataFrame([(i, "http://a.example", page(i)) for i in range(6)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got[3] == f"{prose(3, 40)} Source 0 Source 1 Source 2 Source 3" and got[0] == prose(0, 40)
