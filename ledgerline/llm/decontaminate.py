@@ -194,8 +194,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no test item was found, each row judged by its own text."""
     rows = numbered(docs)
-    leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), items)
-    return without(rows, cut(leaks.select(F.col("doc_id").alias("row_key")).distinct())).select(docs.columns)
+    leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "row.text"), items)
+    return without(rows, cut(leaks.select(F.col("doc_id").alias("row_key")).distinct()))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

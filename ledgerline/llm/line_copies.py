@@ -97,12 +97,12 @@ def prober(shards, n_shards: int):
     return frequent
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, counts: bool = True) -> DataFrame:
     """The documents with `text` reduced to the lines that stay, joined by a
-    line feed, and two more columns, n_lines (before) and n_dropped.
+    line feed, and with `counts` two more columns, n_lines (before) and n_dropped.
 
     Every row of the input counts as one document and gives one row; other
-    columns pass through (columns named n_lines or n_dropped are replaced).
+    columns pass through (with `counts`, columns named n_lines or n_dropped are replaced).
     A null text becomes an empty one with one line.
     """
     spark = docs.sparkSession
@@ -111,19 +111,19 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     shard = F.expr(f"cast(pmod(cast(line as decimal(20,0)) + if(line < 0, 18446744073709551616, 0), {n_shards}) as int)")
     indexes = cut(frequent.withColumn("shard", shard).groupBy("shard")
                   .applyInPandas(shard_index, "shard int, index binary"))
-    out = docs.withColumn("_lines", lines_of(F.col("text"))).withColumn("_drop", F.array().cast("array<boolean>"))
+    out = docs.select(F.struct("*").alias("row"), lines_of(F.col("text")).alias("lines"),
+                      F.array().cast("array<boolean>").alias("drop"))
     for start in range(0, n_shards, ROUND_SHARDS):
         rows = indexes.where(F.col("shard").between(start, start + ROUND_SHARDS - 1)).collect()
         held = spark.sparkContext.broadcast({r["shard"]: bytes(r["index"]) for r in rows})
-        out = out.withColumn("_drop", prober(held, n_shards)(F.transform("_lines", line_hash), "_drop"))
+        out = out.withColumn("drop", prober(held, n_shards)(F.transform("lines", line_hash), "drop"))
         if start + ROUND_SHARDS < n_shards:
             out = cut(out)
             held.unpersist()
-    kept = F.filter("_lines", lambda _, i: ~F.get("_drop", i))
-    return (out.withColumn("text", F.array_join(kept, "\n"))
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.size(F.filter("_drop", lambda x: x)).cast("long"))
-            .drop("_lines", "_drop"))
+    kept = F.array_join(F.filter("lines", lambda _, i: ~F.get("drop", i)), "\n")
+    numbers = {"n_lines": F.size("lines"), "n_dropped": F.size(F.filter("drop", lambda x: x))} if counts else {}
+    return out.select(*(kept.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in numbers),
+                      *(number.cast("long").alias(name) for name, number in numbers.items()))
 
 
 def run_drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ into blocks of equal word counts. A schedule of slots says which source comes
 next: the bits of a slot's number, reversed, are a van der Corput point, and the
 point falls into one source's share of the line. Such points spread evenly, so
 every stretch of the mix is close to the target weights, not only the whole.
-The k-th slot of a source takes its k-th block, starting over after the last.
+The k-th slot of a source takes its k-th block, starting over after the last. The mix is
+a list of parts: runs of a document's words, each with its slot.
 
 All steps are joins, windows and aggregates over short rows; texts are read
 once, to count words. Running totals are built from bounded groups and one
@@ -17,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut, small
+from ledgerline.llm.common import cut, numbered, small
 from ledgerline.sources import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORD_END = r"(?=[\x20\x09-\x0D])(?<=[^\x20\x09-\x0D])"
 WEIGHTS = (3, 1, 2)
 #: Words of the mix per word of the input.
 SHARE = 1.5
@@ -101,19 +103,11 @@ def schedule(goals: DataFrame) -> DataFrame:
             .select("source_no", "block", F.least(F.lit(BLOCK_WORDS), size - start, left - start).alias("words"), "slot"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """One row per document: doc_id, size (words), source_size, target (words
-    of its source in the mix), taken (words of the document in the mix, repeats
-    counted) and first_slot (when it first comes up; null if never).
-
-    A source's taken words sum to its target, rounded. No document is taken
-    more than MAX_REPEATS times. A null text has no words and is never taken; a
-    null source is a source. Rows that repeat a doc_id are documents of their
-    own. The result depends only on the rows, not on their order or partitions.
-    Other columns are ignored.
-    """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    docs = cut(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", size.alias("size")))
+def mix_parts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """The mix of the written rows (row_key, doc_id, source, size), where row_key
+    is each row's own: one row per slot and document in it, with first_word (from 0)
+    and words, the run of the document's words that the slot takes; a document that is
+    never taken has one row without slot. source_size and target are those of the source."""
     sources = cut(targets(docs, weights, share)
                   .withColumn("goal", F.least(F.round("target"), MAX_REPEATS * F.col("source_size")).cast("long")))
     groups = docs.count() // GROUP_ROWS + 1
@@ -122,25 +116,60 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
               .withColumn("order", F.xxhash64("doc_id", "size", F.lit(17)))
               .withColumn("shuffled", F.pmod("order", F.lit(groups)))
               .withColumn("place", F.row_number().over(
-                  Window.partitionBy("source_no", "shuffled").orderBy("order", "doc_id", "size"))))
+                  Window.partitionBy("source_no", "shuffled").orderBy("order", "doc_id", "size", "row_key"))))
     placed = running_total(placed, "source_no", "shuffled", ["place"], "size", "start")
     end = F.col("start") + F.col("size")
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))
     parts = (placed.withColumn("end", end).withColumn("block", F.explode_outer(blocks))
-             .join(schedule(sources), ["source_no", "block"], "left"))
+             .join(schedule(sources).withColumnRenamed("words", "block_words"), ["source_no", "block"], "left"))
     head = F.col("block") * BLOCK_WORDS
-    took = F.greatest(F.lit(0), F.least("end", head + F.col("words")) - F.greatest("start", head))
-    return (parts.withColumn("took", F.coalesce(took, F.lit(0)) * F.col("words").isNotNull().cast("int"))
-            .groupBy("doc_id", "source_no", "shuffled", "place", "size", "source_size", "target")
-            .agg(F.sum("took").cast("long").alias("taken"), F.min(F.when(F.col("took") > 0, F.col("slot"))).alias("first_slot"))
-            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with the words taken and first slot."""
-    taken = cut(mix_sources(docs).where("taken > 0").groupBy("doc_id")
-                .agg(F.sum("taken").alias("taken"), F.min("first_slot").alias("first_slot")))
-    return docs.drop("taken", "first_slot").join(small(taken), "doc_id")
+    first = F.greatest("start", head)
+    words = F.least("end", head + F.col("block_words")) - first
+    taken = F.col("block_words").isNotNull() & (words > 0)  # `least` passes over nulls
+    return parts.select("row_key", "doc_id", "size", "source_size", "target", F.when(taken, F.col("slot")).alias("slot"),
+                        F.when(taken, first - F.col("start")).alias("first_word"), F.when(taken, words).otherwise(0).alias("words"))
+
+
+def sized(docs: DataFrame, row_key: Column, row: str = "") -> DataFrame:
+    """What the mix needs of each document, written."""
+    size = F.regexp_count(F.coalesce(row + "text", F.lit("")), F.lit(WORD)).cast("long")
+    return cut(docs.select(row_key.alias("row_key"), F.col(row + "doc_id").cast("long").alias("doc_id"),
+                           F.col(row + "source").alias("source"), size.alias("size")))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """One row per document: doc_id, size (words), source_size, target (words
+    of its source in the mix), taken (words of the document in the mix, repeats
+    counted) and first_slot (when it first comes up; null if never).
+
+    A source's taken words sum to its target, rounded. No document is taken
+    more than MAX_REPEATS times. A null text has no words and is never taken; a
+    null source is a source. Rows that repeat a doc_id are documents of their
+    own. The result depends only on the rows, not on their order or partitions.
+    Other columns are ignored.
+    """
+    parts = mix_parts(sized(docs, F.monotonically_increasing_id()), weights, share)
+    return (parts.groupBy("row_key", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("words").cast("long").alias("taken"), F.min("slot").alias("first_slot")).drop("row_key"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """The mix itself, in order: one row per slot and document part. `text` is the part's
+    words with the white space between them, other columns are the document's, and
+    the column `mix` holds slot, first_word and words.
+
+    Repeats are rows of their own, and so is each row of the input, whatever its
+    doc_id. Documents that are never taken are missing. A document's column named
+    mix is replaced.
+    """
+    rows = numbered(docs)
+    parts = cut(mix_parts(sized(rows, F.col("row_key"), "row."), weights, share).where("words > 0")
+                .select("row_key", F.struct("slot", "first_word", "words").alias("mix"), "size"))
+    words = F.split("row.text", WORD_END, -1)  # each with the white space before it
+    text = F.when(F.col("mix.words") == F.col("size"), F.col("row.text")).otherwise(
+        F.array_join(F.slice(words, (F.col("mix.first_word") + 1).cast("int"), F.col("mix.words").cast("int")), ""))
+    return (rows.join(small(parts), "row_key").orderBy("mix.slot", "row_key", "mix.first_word")
+            .select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "mix"), "mix"))
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORD
 
     wanted = classes.join(members.select("text_key").distinct(), "text_key", "left_semi")
     wanted = cut(wanted.select("text_key", "first_doc", "copies", "bands"))
-    texts = (docs.join(small(wanted.select(F.col("first_doc").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    first = small(wanted.select(F.col("first_doc").alias("doc_id")).distinct())
+    texts = (docs.join(first, "doc_id", "left_semi").union(docs.where("doc_id is null"))
              .mapInPandas(grams_of(n), "text_key binary, grams array<long>")
              .dropDuplicates(["text_key"]))
     grams = texts.join(wanted.select("text_key", "copies", "bands"), "text_key")
@@ -200,12 +201,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, one row of each class: the one with the smallest doc_id.
     Rows that repeat a doc_id, or have none, are documents of their own."""
     rows = numbered(docs)
-    linked = (near_copies(rows.select(F.col("row_key").alias("doc_id"), "text")).where("n_links > 0")
+    linked = (near_copies(rows.select(F.col("row_key").alias("doc_id"), "row.text")).where("n_links > 0")
               .select(F.col("doc_id").alias("row_key"), "class_id"))
-    linked = cut(linked.join(rows.select("row_key", "doc_id"), "row_key"))
+    linked = cut(linked.join(rows.select("row_key", "row.doc_id"), "row_key"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     kept = linked.groupBy("class_id").agg(first.alias("row_key"))
-    return without(rows, cut(linked.join(kept, "row_key", "left_anti").select("row_key"))).select(docs.columns)
+    return without(rows, cut(linked.join(kept, "row_key", "left_anti").select("row_key")))
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with a score of at least 0.3."""
     score = scorer(docs.sparkSession, learn(docs, labels))
-    return docs.withColumn("_score", score("text")).where(F.col("_score") >= ACCEPTED).drop("_score")
+    return docs.where(score("text") >= ACCEPTED)
 
 
 def run_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

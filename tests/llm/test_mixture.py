@@ -63,5 +63,28 @@ def test_every_stretch_of_the_schedule_is_mixed(spark):
 
 def test_documents_of_the_mix(spark):
     docs = spark.createDataFrame([(1, "a b", "s", "x"), (2, None, "s", "x")], SCHEMA)
-    assert [(r.doc_id, r.taken) for r in mixture.mixed_documents(docs).collect()] == [(1, 3)]
-    assert mixture.mix_sources(docs.limit(0)).collect() == []
+    got = [(r.doc_id, r.text, r.mix.first_word, r.mix.words) for r in mixture.mixed_documents(docs).collect()]
+    assert got == [(1, "a b", 0, 2), (1, "a", 0, 1)]
+    assert mixture.mix_sources(docs.limit(0)).collect() == mixture.mixed_documents(docs.limit(0)).collect() == []
+
+
+def test_the_written_mix_meets_its_targets_in_every_stretch(spark, monkeypatch):
+    """Also with rows that share a doc_id or have none; the parts of a text join up to it."""
+    monkeypatch.setattr(mixture, "BLOCK_WORDS", 50)
+    rows = [(i if i % 4 else None, " ".join(f"{i}.{k}" for k in range(i % 90)) + " \n", "abc"[i % 3], "x") for i in range(300)]
+    rows += [(7, "two words", "a", "x")] * 4
+    got = mixture.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.mix.slot for r in got] == sorted(r.mix.slot for r in got)
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for _, text, source, _ in rows:
+        sizes[source] += len(text.split())
+    for r in got:
+        assert len(r.text.split()) == r.mix.words
+        taken[r.source] += r.mix.words
+    target = reshared(sizes)
+    assert all(abs(taken[s] - target[s]) <= 0.51 for s in sizes)
+    whole = sum(target.values())
+    for i in range(0, len(got) - 400, 200):  # every stretch is mixed alike
+        stretch = got[i:i + 400]
+        own, everything = sum(r.mix.words for r in stretch if r.source == "a"), sum(r.mix.words for r in stretch)
+        assert abs(own / everything - target["a"] / whole) < 0.1
