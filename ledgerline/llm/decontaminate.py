@@ -36,6 +36,8 @@ BLOCKS = 32
 #: Words of benchmark text indexed at a time, about 300 bytes each; a larger
 #: benchmark is searched in as many rounds as it needs.
 ROUND_WORDS = 500_000
+#: Pairs of a passage and a word, and postings, that are worked on at a time.
+PAIRS, POSTINGS = 1 << 16, 1 << 20
 K1, B = 1.2, 0.75
 
 
@@ -51,7 +53,7 @@ def halves(text: Column) -> list[Column]:
 class Index(NamedTuple):
     terms: np.ndarray  # sorted word hashes
     blocks: np.ndarray  # per term and block of items, the largest weight
-    starts: np.ndarray  # term t is in the items item[starts[t]:starts[t + 1]]
+    starts: np.ndarray  # term t is in the items item[starts[t, b]:starts[t, b + 1]] of block b
     item: np.ndarray
     weight: np.ndarray
     ids: np.ndarray
@@ -60,26 +62,44 @@ class Index(NamedTuple):
     window: int  # words of a passage; passages start every half window
 
 
-def build_index(ids: list[int], questions: list[str], answers: list[str]) -> Index:
-    """BM25 index of the items; an item without words matches nothing."""
-    asked, answered = words(questions), words(answers)
+class Statistics(NamedTuple):
+    """What the weights need to know of the whole benchmark."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray  # sorted word hashes, at least those of the items to index
+    holding: np.ndarray  # how many items have each
+
+
+def build_index(ids: list[int], questions: list[str], answers: list[str], known: Statistics | None = None) -> Index:
+    """BM25 index of the items; an item without words matches nothing. Items of like length
+    share a block, as short ones have the largest weights. Without `known`, these are all items."""
+    both = words([f"{q} {a}" for q, a in zip(questions, answers)])
+    order = np.argsort(np.diff(both.offsets), kind="stable")
+    ids, questions, answers = ([values[i] for i in order] for values in (ids, questions, answers))
     both = words([f"{q} {a}" for q, a in zip(questions, answers)])
     lengths = np.diff(both.offsets)
     terms, term = np.unique(both.hashes, return_inverse=True)
     item = np.repeat(np.arange(len(ids)), lengths)
     pair, times = np.unique(item * len(terms) + term, return_counts=True)
     item, term = pair // max(1, len(terms)), pair % max(1, len(terms))
-    holding = np.bincount(term, minlength=len(terms))
-    idf = np.log1p((len(ids) - holding + 0.5) / (holding + 0.5))
-    norm = K1 * (1 - B + B * lengths * len(ids) / max(1, lengths.sum()))
+    known = known or Statistics(len(ids), int(lengths.sum()), int(lengths.max(initial=1)), terms,
+                                np.bincount(term, minlength=len(terms)))
+    holding = known.holding[np.searchsorted(known.terms, terms)]
+    idf = np.log1p((known.items - holding + 0.5) / (holding + 0.5))
+    norm = K1 * (1 - B + B * lengths * known.items / max(1, known.words))
     weight = idf[term] * times * (K1 + 1) / (times + norm[item])
     weight /= np.bincount(item, weight, minlength=len(ids))[item]
-    order = np.argsort(term, kind="stable")
+    order = np.argsort(term, kind="stable")  # items stay in order
     item, term, weight = item[order], term[order], weight[order]
-    blocks = np.zeros((len(terms), BLOCKS))
-    np.maximum.at(blocks, (term, item * BLOCKS // max(1, len(ids))), weight)
-    return Index(terms, blocks, np.searchsorted(term, np.arange(len(terms) + 1)), item, weight,
-                 np.array(ids, np.int64), asked, answered, 2 * int(lengths.max(initial=1)))
+    place = term * BLOCKS + item * BLOCKS // max(1, len(ids))
+    blocks = np.zeros(len(terms) * BLOCKS)
+    np.maximum.at(blocks, place, weight)
+    starts = np.searchsorted(place, np.arange(len(terms) * BLOCKS + 1)).astype(np.int32)
+    starts = np.column_stack([starts[:-1].reshape(-1, BLOCKS), starts[BLOCKS::BLOCKS]])
+    return Index(terms, blocks.reshape(-1, BLOCKS), starts, item, weight, np.array(ids, np.int64), words(questions), words(answers),
+                 2 * max(1, known.longest))
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -87,6 +107,39 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate([[True], keys[1:] != keys[:-1]])]
 
 
+def _portions(starts: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of about `most` in total size, only where a group starts."""
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    bounds = np.append(starts, len(sizes))
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(before[bounds], before[bounds[first]] + most, side="right")) - 1)
+        yield int(bounds[first]), int(bounds[last])
+        first = last
+
+
+def _score(index: Index, passage: np.ndarray, term: np.ndarray, enough: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """(passage, item, score) above the threshold, given the passages' terms in order."""
+    starts = np.flatnonzero(np.diff(passage, prepend=-1))
+    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passage))))
+    open_blocks = np.add.reduceat(index.blocks[term], starts) >= enough
+    entry, block = np.nonzero(open_blocks[row] & (index.blocks[term] > 0))
+    if not len(entry):
+        return
+    unit = passage[entry] * BLOCKS + block  # a passage and one of its open blocks
+    order = np.argsort(unit, kind="stable")
+    entry, block, unit = entry[order], block[order], unit[order]
+    first = index.starts[term[entry], block].astype(np.int64)
+    n = index.starts[term[entry], block + 1] - first
+    for a, b in _portions(np.flatnonzero(np.diff(unit, prepend=-1)), n, POSTINGS):
+        count = n[a:b]
+        at = np.repeat(first[a:b] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        keys, group = np.unique(np.repeat(passage[entry[a:b]], count) * len(index.ids) + index.item[at], return_inverse=True)
+        score = np.bincount(group, index.weight[at], minlength=len(keys))
+        good = score >= enough
+        yield *np.divmod(keys[good], len(index.ids)), score[good]
+
+
 def retrieve(index: Index, found: Words, min_score: float) -> list[tuple[int, int, int, float]]:
     """(text, first word of the passage, item, score) of all passages and
     items that score at least `min_score`."""
@@ -108,27 +161,13 @@ def retrieve(index: Index, found: Words, min_score: float) -> list[tuple[int, in
 
     enough = min_score - 1e-9
     going = np.bincount(passage, index.blocks.max(axis=1)[term])[passage] >= enough
-    if not going.any():
-        return []
     passage, term = passage[going], term[going]
-    starts = np.flatnonzero(np.diff(passage, prepend=-1))
-    open_blocks = np.add.reduceat(index.blocks[term], starts) >= enough
-    row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(passage))))
-    going = open_blocks.any(axis=1)[row]
-    row, term, passage = row[going], term[going], passage[starts]
-
-    n, n_items = np.diff(index.starts)[term], len(index.ids)
-    at = np.repeat(index.starts[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    row, item = np.repeat(row, n), index.item[at]
-    going = open_blocks[row, item * BLOCKS // n_items]
-    keys, group = np.unique(row[going] * n_items + item[going], return_inverse=True)
-    score = np.bincount(group, index.weight[at[going]], minlength=len(keys))
     out = []
-    for key, value in zip(keys[score >= enough], score[score >= enough]):
-        row, item = divmod(int(key), n_items)
-        text = int(np.searchsorted(first_passage, passage[row], side="right")) - 1
-        start = found.offsets[text] + (passage[row] - first_passage[text] - 1) * half
-        out.append((text, int(start), item, float(value)))
+    for a, b in _portions(np.flatnonzero(np.diff(passage, prepend=-1)), np.ones(len(passage), np.int64), PAIRS):
+        for passages, items, scores in _score(index, passage[a:b], term[a:b], enough):
+            texts = np.searchsorted(first_passage, passages, side="right") - 1
+            begins = found.offsets[texts] + (passages - first_passage[texts] - 1) * half
+            out += zip(texts.tolist(), begins.tolist(), items.tolist(), scores.tolist())
     return out
 
 
@@ -165,6 +204,25 @@ def searcher(held, min_score: float, min_overlap: float):
     return search
 
 
+def item_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(round, question, answer) -> per item, its round, number of words and distinct word hashes."""
+    for batch in batches:
+        both = words((batch["question"] + " " + batch["answer"]).to_list())
+        terms = [np.unique(both.hashes[a:b]).view(np.int64) for a, b in zip(both.offsets[:-1], both.offsets[1:])]
+        yield pd.DataFrame({"round": batch["round"], "n": np.diff(both.offsets), "terms": terms})
+
+
+def statistics(terms: DataFrame, k: int) -> Statistics:
+    """Statistics over all items for the words of one round's items."""
+    items, n_words, longest = terms.agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    each = terms.select(F.explode("terms").alias("term"), "round")
+    own = (each.groupBy("term").agg(F.count("*").alias("holding"), F.max((F.col("round") == k).cast("int")).alias("own"))
+           .where("own = 1").toPandas())
+    hashes = own["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Statistics(items, n_words, longest, hashes[order], own["holding"].to_numpy()[order])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
                min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Pairs of a document and a test item found in it: doc_id, item_id, the
@@ -180,11 +238,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
         F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer")))
     size = F.size(F.split(F.concat_ws(" ", "question", "answer"), r"\s+"))
     rounds = max(1, -(-(items.agg(F.sum(size)).first()[0] or 0) // ROUND_WORDS))
+    items = items.withColumn("round", F.pmod(F.xxhash64("item_id"), F.lit(rounds)))
+    terms = cut(items.mapInPandas(item_terms, "round long, n long, terms array<long>")) if rounds > 1 else None
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
     for k in range(rounds):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(rounds)) == k).orderBy("item_id").collect()
-        held = spark.sparkContext.broadcast(build_index(*([r[i] for r in rows] for i in range(3))))
+        rows = items.where(F.col("round") == k).orderBy("item_id").collect()
+        known = statistics(terms, k) if rounds > 1 else None
+        held = spark.sparkContext.broadcast(build_index(*([r[i] for r in rows] for i in range(3)), known))
         leaks = docs.mapInPandas(searcher(held, min_score, min_overlap), "doc_id long, item_id long, "
                                  "score double, question_overlap double, answer_overlap double")
         found = leaks if found is None else found.union(leaks)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pytest
 
+from ledgerline.llm import decontaminate
 from ledgerline.llm.decontaminate import build_index, drop_leaks, find_leaks, halves, retrieve
 from ledgerline.llm.textarrays import words
 
@@ -16,7 +19,10 @@ def made_up_text(rng, n):
     return " ".join("w" + str(int(300 * rng.random() ** 3)) for _ in range(n))
 
 
-def test_retrieval_equals_scoring_every_passage():
+@pytest.mark.parametrize("at_once", [(1 << 16, 1 << 20), (9, 30)])
+def test_retrieval_equals_scoring_every_passage(monkeypatch, at_once):
+    monkeypatch.setattr(decontaminate, "PAIRS", at_once[0])
+    monkeypatch.setattr(decontaminate, "POSTINGS", at_once[1])
     rng = random.Random(2)
     items = [made_up_text(rng, rng.randrange(5, 40)) for _ in range(80)]
     texts = [made_up_text(rng, rng.randrange(0, 400)) for _ in range(60)] + items[:5]
@@ -24,7 +30,7 @@ def test_retrieval_equals_scoring_every_passage():
     found = words(texts)
     weights = {}
     for t in range(len(index.terms)):
-        for at in range(index.starts[t], index.starts[t + 1]):
+        for at in range(index.starts[t, 0], index.starts[t, -1]):
             weights.setdefault(int(index.item[at]), {})[index.terms[t]] = index.weight[at]
     want, half = set(), index.window // 2
     for i in range(len(texts)):
@@ -72,3 +78,27 @@ def test_only_the_leaking_row_of_an_id_is_dropped(spark):
     leak = "so: one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(5, leak), (5, "clean"), (None, leak), (None, "also clean")], "doc_id long, text string")
     assert sorted(r.text for r in drop_leaks(docs, items).collect()) == ["also clean", "clean"]
+
+
+def test_scores_do_not_depend_on_the_number_of_rounds(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, made_up_text(rng, rng.randrange(10, 40)), made_up_text(rng, 12)) for i in range(50)]
+    docs = [(i, f"{made_up_text(rng, 80)} {q} {a} {made_up_text(rng, 80)}") for i, q, a in items]
+    docs, table = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, ITEMS)
+    rows = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in find_leaks(docs, table).collect())
+    once = rows()
+    monkeypatch.setattr(decontaminate, "ROUND_WORDS", 700)
+    assert rows() == once and len(once) >= 50
+
+
+def test_memory_stays_bounded_for_long_texts():
+    """A long text in the benchmark's own words, against a benchmark of thousands of short items."""
+    rng = random.Random(8)
+    items = [made_up_text(rng, rng.randrange(7, 41)) for _ in range(14_000)]
+    index = build_index(list(range(len(items))), items, [""] * len(items))
+    found = words([made_up_text(rng, 20_000)])
+    tracemalloc.start()
+    retrieve(index, found, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
