@@ -21,7 +21,7 @@ SIGN = (r"copyright[^\p{L}\p{N}]*(?:\(c\)|©)|copyright(?=[^\p{L}\p{N}]+[0-9]{4}
 STOP = r"[.!?](?<!(?<![\p{L}\p{N}])(?:inc|ltd|corp|co|\p{L})[.!?])(?=[^\p{L}\p{N}\s]*+(?:\s|$))"
 #: Words that follow "copyright" where no holder is named.
 NO_HOLDER = r"(?:notice|holder|owner|statement|law|licen[sc]e|and|or|of|in|is|on|to|by)s?\b"
-#: Words that a copyright statement has at most.
+#: Words that a copyright statement without a sign has at most.
 HOLDER_WORDS = 20
 #: Words of a known text that tell where it begins.
 FIRST_WORDS = 3
@@ -63,13 +63,14 @@ def statements(beginnings: list[str]) -> str:
     """A pattern of the copyright statements in a stream of words.
 
     A statement is a sign and the words up to the end of the sentence or the
-    text, the next sign, or the beginning of a known text. Without a sign it is
+    text, the next sign, or the beginning of a known text, however many holders
+    it names. Without a sign it is
     "copyright" and a holder right before one of the last two. Line
     breaks play no part.
     """
     next_text = "|".join(["©", OPENING, *(" (?:¶ )?".join(b.split()) + " " for b in beginnings)])
     reserved = "(?:¶ )?(?:all rights reserved (?:¶ )?)?"
-    return (f"(?<= )(?:© (?:[^ ¶©]+ ){{0,{HOLDER_WORDS}}}?(?:¶ (?:all rights reserved (?:¶ )?)?|$|(?={next_text}))"
+    return (f"(?<= )(?:© (?:(?!{next_text})[^ ¶©]+ )*+(?:¶ (?:all rights reserved (?:¶ )?)?|$|(?={next_text}))"
             f"|copyright (?!{NO_HOLDER})(?:[^ ¶©]+ ){{1,{HOLDER_WORDS}}}?{reserved}(?={next_text}))")
 
 

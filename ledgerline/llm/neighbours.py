@@ -5,7 +5,8 @@ product is the smallest distance. Vectors are rotated at random and dealt into l
 around centres. A query scans the lists nearest to it. Within a list, vectors lie in
 blocks of columns: after each block a hypothesis test compares the distance so far,
 scaled up to all dimensions, with the k-th best, and drops candidates that are almost
-surely farther. What is left is ranked by the exact inner product of the original
+surely farther. After a random rotation, the error of such an estimate is known: it
+shrinks with every column read. The k-th best is that of the candidates that look nearest after the first block. What is left is ranked by the exact inner product of the original
 vectors. How many lists to scan is measured: true neighbours of some queries are
 found by brute force, and enough lists are taken to hold nearly all of them.
 
@@ -33,8 +34,8 @@ COVERAGE = 0.98
 MAX_LISTS = 2048
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
 COLUMNS = 16
-#: Standard errors by which a partial distance must exceed the k-th best.
-CONFIDENCE = 3.0
+#: Standard deviations by which an estimated distance must exceed the k-th best.
+CONFIDENCE = 2.0
 
 
 class Lists(NamedTuple):
@@ -67,24 +68,29 @@ def centres_of(points: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def scan(block: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """Rows of a rotated block that may be among the k nearest to the query."""
+def scan(block: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """Rows of a rotated block that may be among the k nearest to the query, and
+    how many components were read to find them."""
     n, dims = block.shape
     if n <= k:
-        return np.arange(n)
-    kth = np.partition(((block[:4 * k] - query) ** 2).sum(1), k - 1)[k - 1]
-    alive, so_far = np.arange(n), np.zeros(n)
+        return np.arange(n), 0
+    alive, so_far, kth, read = np.arange(n), np.zeros(n), np.inf, 0
     for start in range(0, dims, COLUMNS):
         part = block[alive, start:start + COLUMNS] - query[start:start + COLUMNS]
         so_far = so_far + np.einsum("ij,ij->i", part, part)
+        read += part.size
         seen = min(start + COLUMNS, dims)
-        slack = 1 + CONFIDENCE / np.sqrt(seen) if seen < dims else 1.0
-        near = so_far * dims / seen <= kth * slack**2 * (1 + 1e-9) + 1e-12
+        if not start and n > 4 * k:
+            likely = np.argpartition(so_far, 2 * k)[:2 * k]
+            kth = np.partition(((block[likely] - query) ** 2).sum(1), k - 1)[k - 1]
+            read += 2 * k * dims
+        error = np.sqrt((dims - seen) / (seen * (dims / 2 + 1)))  # relative standard deviation of the estimate
+        near = so_far * dims / seen <= kth * (1 + CONFIDENCE * error) * (1 + 1e-9) + 1e-12
         alive, so_far = alive[near], so_far[near]
     if len(alive) > k:
         kth = np.partition(so_far, k - 1)[k - 1]
         alive = alive[so_far <= kth * (1 + 1e-9) + 1e-12]
-    return alive
+    return alive, read
 
 
 def exact(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -106,7 +112,7 @@ def searcher(held, k: int):
             block = held.value.rotate(x)
             wanted = np.stack(queries["vector"])
             for query_id, q, turned in zip(queries["query_id"], wanted, held.value.rotate(wanted, query=True)):
-                near = scan(block, turned, k + 1)  # the query itself may be among them
+                near, _ = scan(block, turned, k + 1)  # the query itself may be among them
                 near = near[ids[near] != query_id]
                 scores = exact(x[near], q)
                 found += [(query_id, ids[near[i]], scores[i]) for i in best(ids[near], scores, k)]
@@ -117,12 +123,13 @@ def searcher(held, k: int):
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector) in double precision, without null and zero vectors, those
-    with null or non-finite components, and those not of the commonest length."""
+    with null or non-finite components, and those not of the commonest length. Of rows
+    that repeat a vec_id, the smallest vector stays."""
     whole = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
             .where("vec_id is not null and vector is not null").where(whole).where(F.exists("vector", lambda v: v != 0)))
     size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (size["size"] if size else 0))
+    return rows.where(F.size("vector") == (size["size"] if size else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def fit_lists(rows: DataFrame, count: int) -> Lists:
@@ -161,8 +168,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     query's k nearest vectors found; ties go to the smaller vec_id.
 
     Both tables have vec_id and embedding. A vector with the query's vec_id is the
-    query itself and no candidate. See `usable` for vectors that take no part; other
-    columns are ignored. Rows that repeat a vec_id should be dropped before.
+    query itself and no candidate. See `usable` for vectors that take no part and
+    for rows that repeat a vec_id; other columns are ignored.
     """
     spark = vectors.sparkSession
     schema = "query_id long, vec_id long, score double"

@@ -6,6 +6,7 @@ import textwrap
 
 from ledgerline.llm.licence_texts import KNOWN_TEXTS, full_texts
 from ledgerline.llm.licences import find_licences
+from ledgerline.sources import read_table
 
 MIT = KNOWN_TEXTS[0][1]
 
@@ -72,3 +73,29 @@ def test_common_licences_are_known(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
     assert [(got[i], texts[i][0]) for i in got if got[i] != texts[i][0]] == []
+
+
+def test_long_lists_of_holders(spark):
+    """Made-up holders; a sentence of its own after them still counts."""
+    known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    names = lambda n: ", ".join(f"Jo{i} Doe{i}" for i in range(n))
+    rows = [(n, f"Copyright (c) 2020 {names(n)}\n\n{MIT}") for n in (1, 12, 100, 5000)]
+    rows += [(-n, f"Copyright (c) 2020 {names(n)}. Only for use at home.\n\n{MIT}") for n in (1, 12, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in find_licences(docs, known).collect()}
+    assert got == {n: "MIT" if n > 0 else None for n, _ in rows}
+
+
+def test_given_documents_equal_a_plain_lookup(spark, data_root):
+    """Lines of the given documents that are a known notice, word for word."""
+    notices = {" ".join(t.lower().split()).rstrip(".!"): i for i, t in reversed(KNOWN_TEXTS) if "\n" not in t.strip()}
+    docs = read_table(spark, f"{data_root}/sf0.01", "documents")
+    known = spark.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
+    got = {r.doc_id: r.notices for r in find_licences(docs, known).collect()}
+    found = 0
+    for r in docs.collect():
+        lines = {" ".join(line.lower().split()).rstrip(".!") for line in (r.text or "").split("\n")}
+        want = {notices[line] for line in lines & notices.keys()}
+        assert want <= set(got[r.doc_id])
+        found += len(want)
+    assert found

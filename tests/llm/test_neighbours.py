@@ -59,6 +59,27 @@ def test_lengths_copies_and_odd_vectors(spark, monkeypatch, block):
     assert got[0] == want[0] or recall({0: got[0]}, {0: want[0]}) >= 0.9
 
 
+def test_candidates_are_abandoned_early(spark, data_root):
+    """The given vectors as one block: fewer components are read and neighbours stay."""
+    rows = read_table(spark, f"{data_root}/sf0.1", "embeddings").where("embedding is not null").collect()
+    x = np.array([r.embedding for r in rows], float)
+    rotation, _ = np.linalg.qr(np.random.default_rng(1).standard_normal((x.shape[1] + 1,) * 2))
+    lists = neighbours.Lists(float(np.sqrt((x**2).sum(1).max())), rotation, None, None)
+    block, queries = lists.rotate(x), lists.rotate(x[::20], query=True)
+    read = kept = 0
+    for q, turned in zip(x[::20], queries):
+        near, components = neighbours.scan(block, turned, 21)
+        read += components
+        kept += np.isin(np.argsort(-(x @ q))[:21], near).mean()
+    assert read < 0.85 * block.size * len(queries) and kept >= 0.97 * len(queries)
+
+
+def test_repeated_ids_count_once(spark):
+    rows = [(i % 5, [float(i % 5), 1.0], "x") for i in range(20)] + [(3, [9.0, 9.0], "x")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert by_query(neighbours.nearest(table, table)) == brute_force(rows[:5], range(5))
+
+
 def test_few_vectors(spark):
     rows = [(i, [float(i), 1.0], "x") for i in range(1, 6)]
     table = spark.createDataFrame(rows, SCHEMA)
