@@ -548,9 +548,12 @@ def run_all_standings(spark: SparkSession, data_dir: str, out_path: str | None =
 
     ``out_path`` defaults to one folder for each ``data_dir`` under the
     session's shared checkpoint folder, so a later run over the same source
-    replaces the tables of its divisions and seasons.
+    replaces the tables of its divisions and seasons. Tables of seasons that the
+    source no longer has stay on disk but are not returned.
     """
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     path = out_path or f"{checkpoint_base(spark).rstrip('/')}/ledgerline/league_standings-{source}"
-    write_standings(all_standings(_matches(spark, data_dir)), path)
-    return read_standings(spark, path)
+    matches = _matches(spark, data_dir)
+    write_standings(all_standings(matches), path)
+    present = matches.select("division", "season").distinct()
+    return read_standings(spark, path).join(present, ["division", "season"], "left_semi")

@@ -109,6 +109,14 @@ def test_all_standings_write_replaces_only_given_seasons(spark, matches, scratch
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, everything.collect()))
 
 
+def test_all_standings_return_only_seasons_of_the_present_input(spark, matches, scratch):
+    for kept in (matches, matches.where("season = 2002")):
+        kept.write.mode("overwrite").parquet(f"{scratch}/match_results.parquet")
+        got = league.run_all_standings(spark, scratch)
+        assert got.columns == league.all_standings(kept).columns
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, league.all_standings(kept).collect()))
+
+
 def test_report_row(spark, matches):
     row = league.insights_row(spark, matches, decade=(2000, 2010), span=(2000, 2016)).first()
     assert row.team_of_decade == "A" and row.titles == 1
