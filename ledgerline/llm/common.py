@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import checkpoint_base, shared_dir
 
-#: Rows of a few dozen bytes each that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
+#: Rows, and bytes of them as text, that may be sent to every executor.
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 100_000_000
 #: Folders made inside the open `temporary_tables` block, if there is one.
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
@@ -25,9 +25,12 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """Mark written rows of a few narrow columns for a broadcast join if their
-    number allows it; otherwise both sides of the join are shuffled."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """Mark written rows for a broadcast join if their number and their size
+    allow it; otherwise both sides of the join are shuffled."""
+    if df.count() > BROADCAST_ROWS:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def remove(spark: SparkSession, path: str) -> None:

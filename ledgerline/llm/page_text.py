@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut
+from ledgerline.llm.common import cut, small
 from ledgerline.llm.textarrays import mix
 from ledgerline.sources import read_table
 
@@ -213,8 +213,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def text(page: pa.Array, dropped: pa.Array, wrappers: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py(), d.as_py() or [], w.as_py() or []) for p, d, w in zip(page, dropped, wrappers)], pa.string())
 
-    # Spark sends the templates to all tasks if they are small in bytes, and shuffles otherwise
-    return (pages.join(templates, "host", "left").select("page_id", "url", text("html", "dropped", "wrappers").alias("text"))
+    return (pages.join(small(templates), "host", "left").select("page_id", "url", text("html", "dropped", "wrappers").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
