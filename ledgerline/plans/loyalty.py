@@ -317,6 +317,30 @@ def monthly_statement(diner_orders: DataFrame, menu_items: DataFrame) -> DataFra
 # Runs over a folder of Parquet tables
 # --------------------------------------------------------------------------
 
+def return_curve(diner_orders: DataFrame, memberships: DataFrame) -> DataFrame:
+    """How long customers stay away between visits, for members (Y) and others (N).
+
+    A wait runs from a visit day to the customer's next one. Waits after the last visit are
+    unfinished: they count as at risk until the latest day of the data and never as returned.
+    ``away_share`` is the estimated share of customers still away after so many days
+    (the product-limit estimate). Membership counts from the day of joining. Visits are
+    summed per wait length before any order matters, so the windows see one row per day.
+    """
+    visits = dated_purchases(diner_orders).select("customer_id", "order_date").distinct()
+    latest = visits.agg(F.max("order_date")).scalar()
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    waits = (visits.withColumn("next_visit", following).join(member_join_dates(memberships), "customer_id", "left")
+             .select(F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N").alias("is_member"),
+                     F.date_diff(F.coalesce("next_visit", latest), "order_date").alias("days"),
+                     F.col("next_visit").isNotNull().alias("finished"))
+             .groupBy("is_member", "days").agg(F.count("*").alias("waits"), F.count_if("finished").alias("returned")))
+    longest_first = Window.partitionBy("is_member").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("is_member").orderBy("days")
+    return (waits.withColumn("at_risk", F.sum("waits").over(longest_first)).where("returned > 0")
+            .select("is_member", "days", "at_risk", "returned",
+                    F.product(1 - F.col("returned") / F.col("at_risk")).over(shortest_first).alias("away_share")))
+
+
 def load_loyalty(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Purchases, menu and memberships as stored."""
     return (read_table(spark, data_dir, "diner_orders"),
@@ -398,3 +422,7 @@ def run_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_statement(read_table(spark, data_dir, "diner_orders"),
                              read_table(spark, data_dir, "menu_items"))
+
+
+def run_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return return_curve(read_table(spark, data_dir, "diner_orders"), read_table(spark, data_dir, "memberships"))

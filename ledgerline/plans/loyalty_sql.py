@@ -128,3 +128,15 @@ s AS (SELECT customer_id, month, CAST(coalesce(earned, 0) AS BIGINT) AS earned,
              CAST(sum(coalesce(earned, 0)) OVER (PARTITION BY customer_id ORDER BY month) AS BIGINT) AS closing
       FROM cal LEFT JOIN e USING (customer_id, month))
 SELECT customer_id, month, closing - earned AS opening, earned, closing FROM s"""
+
+RETURN_CURVE_SQL = """WITH v AS (
+  SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS d FROM diner_orders WHERE order_date IS NOT NULL),
+w AS (SELECT v.customer_id, d, lead(d) OVER (PARTITION BY v.customer_id ORDER BY d) AS n FROM v),
+f AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM memberships m WHERE m.customer_id = w.customer_id
+                               AND CAST(m.join_date AS DATE) <= w.d) THEN 'Y' ELSE 'N' END AS is_member,
+             coalesce(n, (SELECT max(d) FROM v)) - d AS days, n IS NOT NULL AS finished FROM w),
+c AS (SELECT a.is_member, a.days, (SELECT count(*) FROM f b WHERE b.is_member = a.is_member AND b.days >= a.days) AS at_risk,
+             count(*) AS returned
+      FROM f a WHERE finished GROUP BY 1, 2)
+SELECT is_member, CAST(days AS INT), at_risk, returned,
+       product(1 - returned / at_risk) OVER (PARTITION BY is_member ORDER BY days) AS away_share FROM c"""

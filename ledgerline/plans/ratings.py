@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -152,3 +153,46 @@ def run_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_result_model(spark: SparkSession, data_dir: str, train_until: int = 2012) -> DataFrame:
     """Learn from the seasons up to ``train_until`` and predict every match."""
     return result_model(read_table(spark, data_dir, "match_results"), train_until)
+
+
+def solve_strengths(pairs: pd.DataFrame) -> pd.DataFrame:
+    """One country's pairings (home, away, matches, goal_diff) -> strength per team, by
+    ridge regression: penalised least squares with one home advantage."""
+    teams, place = np.unique(pairs[["home", "away"]].to_numpy(str).ravel(), return_inverse=True)
+    home, away = place.reshape(-1, 2).T
+    n, diff = pairs["matches"].to_numpy(float), pairs["goal_diff"].to_numpy(float)
+    size = len(teams)
+    left, right = np.zeros((size + 1, size + 1)), np.zeros(size + 1)
+    left[:size, :size] = np.eye(size)
+    # a match says: home - away + advantage = goal difference
+    sides = ((home, 1), (away, -1), (np.full(len(n), size), 1))
+    for a, sign_a in sides:
+        np.add.at(right, a, sign_a * diff)
+        for b, sign_b in sides:
+            np.add.at(left, (a, b), sign_a * sign_b * n)
+    played = np.bincount(home, n, size) + np.bincount(away, n, size)
+    return pd.DataFrame({"country": pairs["country"].iloc[0], "team_key": teams, "matches": played.astype(np.int64),
+                         "strength": 100 + np.linalg.solve(left, right)[:size]})
+
+
+def club_strength(matches: DataFrame) -> DataFrame:
+    """Strength of every club of a country on one scale across its divisions.
+
+    The difference of two strengths estimates their goal difference on neutral ground, also for
+    clubs that never met; a country's strengths average 100. Matches without goals don't count, letter case
+    in names doesn't matter. Matches are summed per pairing before they meet, so a
+    country's group holds its pairs of clubs, however long its history.
+    """
+    played = (distinct_matches(matches).where("home_goals is not null and away_goals is not null")
+              .withColumn("country", F.regexp_replace("division", "[0-9]+$", "")))
+    pairs = (played.groupBy("country", F.lower("home_team").alias("home"), F.lower("away_team").alias("away"))
+             .agg(F.count("*").alias("matches"), F.sum(F.col("home_goals") - F.col("away_goals")).alias("goal_diff")))
+    names = (played.select("country", F.explode(F.array("home_team", "away_team")).alias("team"))
+             .groupBy("country", F.lower("team").alias("team_key")).agg(F.min("team").alias("team")))
+    strengths = pairs.groupBy("country").applyInPandas(
+        solve_strengths, "country string, team_key string, matches long, strength double")
+    return strengths.join(names, ["country", "team_key"]).select("country", "team", "matches", "strength")
+
+
+def run_club_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    return club_strength(read_table(spark, data_dir, "match_results"))

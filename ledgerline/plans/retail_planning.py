@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,37 @@ from ledgerline.sources import read_table
 VALUES_PER_BLOCK = 10_000
 
 
+def baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct known products of every known order: order_id, held."""
+    return (items.select(F.col("order_item_order_id").alias("order_id"),
+                         F.col("order_item_product_id").alias("product_id"))
+            .join(products.select("product_id"), "product_id", "left_semi")
+            .join(orders.select("order_id"), "order_id", "left_semi")
+            .groupBy("order_id").agg(F.collect_set("product_id").alias("held")))
+
+
+def bundles(orders: DataFrame, items: DataFrame, products: DataFrame,
+            min_size: int = 3, min_orders: int = 3) -> DataFrame:
+    """Sets of at least ``min_size`` products that at least ``min_orders`` orders hold in full.
+
+    ``lift`` compares the share of orders that hold the whole set with what the shares of its single
+    products would give by chance. Sets are grown from frequent products only
+    (parallel FP-growth), so no order is unfolded into all its subsets.
+    """
+    held = baskets(orders, items, products).select("held")
+    total = held.count()
+    # just below the limit, so that rounding cannot lose a set that meets it exactly
+    support = max(min_orders - 0.5, 0.5) / max(total, 1)
+    found = FPGrowth(itemsCol="held", minSupport=min(support, 1.0)).fit(held).freqItemsets.where(F.col("freq") >= min_orders)
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), (F.col("freq") / total).alias("alone"))
+    return (found.where(F.size("items") >= min_size)
+            .select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
+            .select(F.array_join("items", ",").alias("products"), F.size("items").alias("size"), "orders",
+                    F.explode("items").alias("product_id"))
+            .join(single, "product_id").groupBy("products", "size", "orders").agg(F.product("alone").alias("by_chance"))
+            .select("products", "size", "orders", (F.col("orders") / total / F.col("by_chance")).alias("lift")))
+
+
 def also_bought(orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products most often bought in the same order as each product.
 
@@ -34,13 +66,8 @@ def also_bought(orders: DataFrame, items: DataFrame, products: DataFrame, k: int
     each task before they are shuffled, so a product in very many orders costs one
     row per companion and task.
     """
-    baskets = (items.select(F.col("order_item_order_id").alias("order_id"),
-                            F.col("order_item_product_id").alias("product_id"))
-               .join(products.select("product_id"), "product_id", "left_semi")
-               .join(orders.select("order_id"), "order_id", "left_semi")
-               .groupBy("order_id").agg(F.collect_set("product_id").alias("held")))
     # a product paired with itself counts the orders that hold it
-    counts = (baskets.select("held", F.explode("held").alias("product_id"))
+    counts = (baskets(orders, items, products).select("held", F.explode("held").alias("product_id"))
               .select("product_id", F.explode("held").alias("other_product_id"))
               .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders")))
     same = F.col("product_id") == F.col("other_product_id")
@@ -206,6 +233,10 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def run_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bundles(*(read_table(spark, data_dir, name) for name in ("retail_orders", "order_items", "products")))
+
+
 def run_also_bought(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return also_bought(*_tables(spark, data_dir, "retail_orders", "order_items", "products"), k)
 
