@@ -7,14 +7,17 @@ n-gram sets.
 
 Texts with the same words in the same order are one class from the start, so
 a text repeated a million times is compared once. Documents that share a band
-meet in a bucket. A large bucket is cut into tiles of bounded size, each pair of
-tiles is one group of work, and a tile returns link counts and a spanning
-forest instead of pairs: output stays linear in the number of documents.
+meet in a bucket. The texts of a large bucket are much alike, so each is reduced
+to the n-grams in which it differs from the bucket's shortest text; these tell as
+much about two texts' overlap as the full sets, and thousands of texts fit into one
+tile. Each pair of tiles is one group of work, and it returns link counts and a
+spanning forest instead of pairs: output stays linear in the number of documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import cut, numbered, small, without
+from ledgerline.llm.common import cut, numbered, small, without, written
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.textarrays import Words, mix, shingles, slices, words
 from ledgerline.sources import read_table
@@ -32,8 +35,10 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: MinHash values computed per document at most.
 MAX_HASHES = 96
-#: Documents of one side of a tile.
-TILE = 256
+#: Texts of a bucket that are compared by their full n-gram sets.
+BUCKET = 256
+#: Texts of one side of a tile of a larger bucket, and n-grams in which they differ.
+TILE, TILE_GRAMS = 8192, 2_000_000
 
 
 def banding(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -58,12 +63,12 @@ def text_keys(found: Words, full: np.ndarray) -> list[bytes]:
 
 
 def signer(n: int, bands: int, rows: int):
-    """A mapInPandas function: (doc_id, text) -> (doc_id, text_key, bands)."""
+    """A mapInPandas function: (doc_id, text) -> (doc_id, text_key, runs, bands)."""
     multipliers = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, bands_of = [None] * len(batch), [None] * len(batch)
+            keys, bands_of, counts = [None] * len(batch), [None] * len(batch), np.zeros(len(batch), np.int64)
             for first, texts in slices(batch["text"]):
                 found = words(texts)
                 runs = shingles(found, n)
@@ -72,6 +77,7 @@ def signer(n: int, bands: int, rows: int):
                     continue
                 x = (runs.hashes >> np.uint64(32)).astype(np.uint32)
                 starts = runs.offsets[full]
+                counts[first:first + len(texts)] = np.diff(runs.offsets)
                 low = np.stack([np.minimum.reduceat(x * m, starts) for m in multipliers], 1)
                 low = low.astype(np.uint64).reshape(len(full), bands, rows)
                 code = np.full((len(full), bands), np.uint64(7))
@@ -79,7 +85,7 @@ def signer(n: int, bands: int, rows: int):
                     code = mix(code + low[:, :, r] + np.arange(1, bands + 1, dtype=np.uint64))
                 for i, key, codes in zip(full, text_keys(found, full), code.view(np.int64)):
                     keys[first + i], bands_of[first + i] = key, codes
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": keys, "bands": bands_of})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": keys, "runs": counts, "bands": bands_of})
 
     return sign
 
@@ -100,10 +106,15 @@ def grams_of(n: int):
 
 
 def tile_links(similarity: float):
-    """An applyInPandas function over the documents of one tile.
+    """An applyInPandas function over the texts of one tile.
 
-    A pair counts in the first band that both documents share and nowhere
-    else, so no pair is verified or counted twice.
+    `size` counts a text's n-grams; `grams` are those in which it differs from a
+    set that all texts of the tile share (the empty set in small buckets). With
+    differences x and y, two texts of sizes a and b have
+    (a - |x| + b - |y|) / 2 + |x & y| n-grams in common.
+
+    A pair counts in the first band that both texts share and nowhere else, so
+    no pair is verified or counted twice.
     """
 
     def links(tile: pd.DataFrame) -> pd.DataFrame:
@@ -114,11 +125,12 @@ def tile_links(similarity: float):
         band = int(tile["band"][0])
         bands = np.stack(tile["bands"])
         copies = tile["copies"].to_numpy()
-        size = tile["grams"].map(len).to_numpy()
+        size, length = tile["size"].to_numpy(), tile["grams"].map(len).to_numpy()
         _, gram = np.unique(np.concatenate(tile["grams"].to_list()), return_inverse=True)
-        ends = np.cumsum(size)
-        other = np.concatenate([gram[ends[i] - size[i]:ends[i]] for i in right])
-        other_starts = np.cumsum(size[right]) - size[right]
+        ends = np.cumsum(length)
+        other = np.concatenate([gram[:0], *(gram[ends[i] - length[i]:ends[i]] for i in right)])
+        full = np.flatnonzero(length[right])
+        starts = (np.cumsum(length[right]) - length[right])[full]
         mark = np.zeros(len(gram), bool)
         linked, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for i in left:
@@ -127,15 +139,18 @@ def tile_links(similarity: float):
                 candidate &= right > i
             if not candidate.any():
                 continue
-            own = gram[ends[i] - size[i]:ends[i]]
-            mark[own] = True
-            common = np.add.reduceat(mark[other], other_starts, dtype=np.int64)
-            mark[own] = False
+            own = gram[ends[i] - length[i]:ends[i]]
+            common = (size[i] - length[i] + size[right] - length[right]) // 2
+            if len(own) and len(full):
+                mark[own] = True
+                common[full] += np.add.reduceat(mark[other], starts, dtype=np.int64)
+                mark[own] = False
             near = right[candidate & (common >= similarity * (size[i] + size[right] - common))]
             linked[i] += copies[near].sum()
             linked[near] += copies[i]
-            joined = np.unique(root[[i, *near]])
-            root[np.isin(root, joined)] = joined[0]
+            joined = np.unique(root[np.append(near, i)])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
         keep = linked > 0
         return pd.DataFrame({"text_key": tile["text_key"][keep], "linked": linked[keep],
                              "root_key": tile["text_key"].to_numpy()[root[keep]]})
@@ -143,6 +158,39 @@ def tile_links(similarity: float):
     return links
 
 
+def gram_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """(text_key, copies, bands, grams) of the classes whose text_key is in `keys`."""
+    wanted = cut(classes.join(keys.select("text_key").distinct(), "text_key", "left_semi"))
+    first = small(wanted.select(F.col("first_doc").alias("doc_id")).distinct())
+    texts = (docs.join(first, "doc_id", "left_semi").union(docs.where("doc_id is null"))
+             .mapInPandas(grams_of(n), "text_key binary, grams array<long>")
+             .dropDuplicates(["text_key"]))
+    return texts.join(wanted.select("text_key", "copies", "bands"), "text_key")
+
+
+def large_tiles(docs: DataFrame, classes: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """The tiles of buckets with many texts. Full n-gram sets move once per bucket, and
+    only the differences from its shortest text once per pair of tiles."""
+    bucket = ["band", "code"]
+    chunks = F.ceil(F.col("members") / BUCKET).cast("int")
+    members = members.withColumn("chunk", F.pmod(F.xxhash64("text_key", F.lit(1)), chunks).cast("int"))
+    shortest = cut(members.groupBy(*bucket, "members").agg(F.min(F.struct("runs", "text_key"))["text_key"].alias("text_key")))
+    # one copy for every chunk, so that no task joins all texts of a large bucket
+    shared = cut(shortest.join(gram_sets(docs, classes, shortest, n), "text_key")
+                 .select(*bucket, F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"), F.col("grams").alias("shared")))
+    differing = written(
+        members.join(gram_sets(docs, classes, members, n), "text_key").join(small(shared), [*bucket, "chunk"])
+        .select("text_key", *bucket, "copies", "bands", F.size("grams").alias("size"),
+                F.concat(F.array_except("grams", "shared"), F.array_except("shared", "grams")).alias("grams")), "near_copies")
+    parts = F.ceil(F.greatest(F.count("*") / TILE, F.sum(F.size("grams")) / TILE_GRAMS)).cast("int")
+    parts = small(cut(differing.groupBy(*bucket).agg(parts.alias("parts"))))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
+        F.least("part", k).alias("part_a"), F.greatest("part", k).alias("part_b")))
+    return (differing.join(parts, bucket)
+            .withColumn("part", F.pmod(F.xxhash64("text_key", F.lit(2)), F.col("parts")).cast("int"))
+            .withColumn("pair", F.explode(pairs)).select("*", "pair.*").drop("pair", "parts"))
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORDS,
                 recall: float = RECALL) -> DataFrame:
     """One row per document: doc_id, class_id, n_links.
@@ -156,33 +204,28 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, n: int = N_WORD
     """
     bands, rows = banding(similarity, recall)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = cut(docs.mapInPandas(signer(n, bands, rows), "doc_id long, text_key binary, bands array<long>"))
+    signed = cut(docs.mapInPandas(signer(n, bands, rows), "doc_id long, text_key binary, runs long, bands array<long>"))
     classes = cut(signed.where("text_key is not null").groupBy("text_key", "bands")
-                  .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")))
+                  .agg(F.min("doc_id").alias("first_doc"), F.min("runs").alias("runs"), F.count("*").alias("copies")))
 
-    entries = classes.select("text_key", F.posexplode("bands").alias("band", "code"))
+    entries = classes.select("text_key", "runs", F.posexplode("bands").alias("band", "code"))
     buckets = (entries.groupBy("band", "code")
                .agg(F.count("*").alias("members"), F.sum(F.xxhash64("text_key").cast("decimal(38,0)")).alias("who"))
                .where("members > 1")
                # the same documents met in several bands: the first bucket is enough
                .groupBy("members", "who").agg(F.min(F.struct("band", "code")).alias("bucket"))
-               .select("bucket.band", "bucket.code", F.ceil(F.col("members") / TILE).cast("int").alias("parts")))
-    members = cut(entries.join(buckets, ["band", "code"])
-                  .withColumn("part", F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("parts")).cast("int")))
-
-    wanted = classes.join(members.select("text_key").distinct(), "text_key", "left_semi")
-    wanted = cut(wanted.select("text_key", "first_doc", "copies", "bands"))
-    first = small(wanted.select(F.col("first_doc").alias("doc_id")).distinct())
-    texts = (docs.join(first, "doc_id", "left_semi").union(docs.where("doc_id is null"))
-             .mapInPandas(grams_of(n), "text_key binary, grams array<long>")
-             .dropDuplicates(["text_key"]))
-    grams = texts.join(wanted.select("text_key", "copies", "bands"), "text_key")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
-        F.least("part", k).alias("part_a"), F.greatest("part", k).alias("part_b")))
-    tiles = (members.withColumn("pair", F.explode(pairs)).select("text_key", "band", "code", "part", "pair.*")
-             .join(grams, "text_key"))
-    links = cut(tiles.groupBy("band", "code", "part_a", "part_b")
-                .applyInPandas(tile_links(similarity), "text_key binary, linked long, root_key binary"))
+               .select("bucket.band", "bucket.code", "members"))
+    members = cut(entries.join(buckets, ["band", "code"]))
+
+    few, many = members.where(F.col("members") <= BUCKET), members.where(F.col("members") > BUCKET)
+    whole = F.lit(0)
+    tiles = (few.join(gram_sets(docs, classes, few, n), "text_key")
+             .select("text_key", "band", "code", "copies", "bands", F.size("grams").alias("size"), "grams",
+                     whole.alias("part"), whole.alias("part_a"), whole.alias("part_b")))
+    links = [cut(rows.groupBy("band", "code", "part_a", "part_b")
+                 .applyInPandas(tile_links(similarity), "text_key binary, linked long, root_key binary"))
+             for rows in [tiles, *([] if many.isEmpty() else [large_tiles(docs, classes, many, n)])]]
+    links = reduce(DataFrame.union, links)
 
     node = F.xxhash64("text_key")
     roots = connected_components(links.select(node.alias("a"), F.xxhash64("root_key").alias("b")))

@@ -58,9 +58,10 @@ def test_banding_meets_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 96
 
 
-@pytest.mark.parametrize("tile", [256, 7])
-def test_links_and_classes_equal_brute_force(spark, monkeypatch, tile):
-    monkeypatch.setattr("ledgerline.llm.near_copies.TILE", tile)
+@pytest.mark.parametrize("limits", [{}, {"BUCKET": 7, "TILE": 20}, {"BUCKET": 7, "TILE_GRAMS": 900}])
+def test_links_and_classes_equal_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"ledgerline.llm.near_copies.{name}", value)
     odd = [(9001, None), (9002, ""), (9003, "..."), (9004, "two words"), (9005, "Two, words!"), (9006, "word " * 30000),
            (9007, "...")]
     rows = made_up_rows(12, 9) + made_up_rows(1, 60, seed=8)
