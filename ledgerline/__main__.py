@@ -4,7 +4,7 @@
 
 ``<module>`` is one of the analysis modules (retail, retail_planning, loyalty,
 league, prices, ratings, cleaning, reports) or a streaming job module (retail_revenue,
-loyalty_points, league_standings); ``<analysis>`` names its ``run_*``
+loyalty_points, absence_alerts, league_standings); ``<analysis>`` names its ``run_*``
 function without the prefix. For example::
 
     python -m ledgerline retail.daily_avg_revenue /data/shop /data/out/daily
@@ -38,6 +38,7 @@ MODULES = {
     "reports": "ledgerline.plans.reports",
     "retail_revenue": "ledgerline.streaming.retail_revenue",
     "loyalty_points": "ledgerline.streaming.loyalty_points",
+    "absence_alerts": "ledgerline.streaming.absence_alerts",
     "league_standings": "ledgerline.streaming.league_standings",
 }
 

@@ -18,6 +18,8 @@ which the trading calendar bounds.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,6 +190,60 @@ def monthly_volatility(bars: DataFrame) -> DataFrame:
             .orderBy("symbol", "year", "month"))
 
 
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Natural logarithm of each bar's adjusted close over that of the bar before; none for
+    a first bar or where either is 0."""
+    before = F.lag("adj_close").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    pairs = bars.select("symbol", "trade_date", F.col("adj_close").cast("double").alias("now"),
+                        before.cast("double").alias("before"))
+    return pairs.where("now > 0 and before > 0").select(
+        "symbol", "trade_date", F.log(F.col("now") / F.col("before")).alias("log_return"))
+
+
+def cheapest_periods(squares: np.ndarray, least: int) -> list[int]:
+    """First places of the periods that split `squares`, squared returns, at the smallest cost.
+
+    A period of k returns with mean square v costs k ln(v) plus 3 ln(n) for having one
+    more. For every end, all starts are compared at once, so no split is missed."""
+    n = len(squares)
+    if n < 2 * least:
+        return [0]
+    sums = np.concatenate([[0.0], np.cumsum(squares)])
+    best, start = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
+    best[0] = 0.0
+    for end in range(least, n + 1):
+        first = np.arange(end - least + 1)
+        length = end - first
+        cost = best[first] + length * np.log(np.maximum((sums[end] - sums[first]) / length, 1e-8))
+        start[end] = cost.argmin()
+        best[end] = cost[start[end]] + 3 * np.log(n)
+    starts, end = [], n
+    while end:
+        end = int(start[end])
+        starts.append(end)
+    return starts[::-1]
+
+
+def volatility_regimes(returns: DataFrame, least: int = 20) -> DataFrame:
+    """Each symbol's history as consecutive calm and nervous periods.
+
+    Takes `daily_returns` and gives one row per period of at least `least` returns: dates
+    of its first and last return, their number, and the root of their mean square. A
+    shorter history is one period. A symbol's group is bounded by the trading calendar.
+    """
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("trade_date", ignore_index=True)
+        squares = rows["log_return"].to_numpy() ** 2
+        starts = np.array(cheapest_periods(squares, least))
+        ends = np.append(starts[1:], len(rows))
+        return pd.DataFrame({"symbol": rows["symbol"][0], "start_date": rows["trade_date"][starts].to_numpy(),
+                             "end_date": rows["trade_date"][ends - 1].to_numpy(), "returns": ends - starts,
+                             "volatility": np.sqrt(np.add.reduceat(squares, starts) / (ends - starts))})
+
+    return returns.groupBy("symbol").applyInPandas(
+        split, "symbol string, start_date date, end_date date, returns bigint, volatility double")
+
+
 def moving_average_cross(bars: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """Days when the short mean close crosses the long mean close, per symbol.
 
@@ -360,3 +416,7 @@ def run_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol report over the stored bars."""
     return insights(_bars(spark, data_dir))
+
+
+def run_volatility_regimes(spark: SparkSession, data_dir: str, least: int = 20) -> DataFrame:
+    return volatility_regimes(daily_returns(_bars(spark, data_dir)), least)

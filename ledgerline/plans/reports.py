@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import league, prices, retail, retail_planning
+from ledgerline.plans import delivery, league, prices, retail, retail_planning
+from ledgerline.sources import shared_dir
 from ledgerline.sources.text import (
     RETAIL_SCHEMAS,
     read_matches,
@@ -56,3 +57,10 @@ def run_monthly_report(spark: SparkSession, folder: str, first_month: str = "",
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in RETAIL_SCHEMAS}
     return retail_planning.monthly_report(read_retail_tables(spark, paths), first_month, last_month,
                                           exclude_statuses.split(","))
+
+
+def run_delivery_audit(spark: SparkSession, folder: str, broken_path: str | None = None) -> DataFrame:
+    """Rows checked and broken per rule, from the six retail files; the broken rows are
+    written to `broken_path`, by default in the session's shared folder."""
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in RETAIL_SCHEMAS}
+    return delivery.delivery_audit(spark, read_retail_tables(spark, paths), broken_path or shared_dir(spark, "broken_rows"))

@@ -196,3 +196,27 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        avg(lines) AS mean_lines, quantile_cont(lines, 0.5) AS median_lines,
        quantile_cont(lines, 0.9) AS p90_lines
 FROM ot WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+
+DELIVERY_AUDIT_SQL = r"""WITH
+lines AS (SELECT DISTINCT * FROM order_items),
+found AS (
+  SELECT 'repeated_line' AS rule, (SELECT count(*) FROM order_items) AS checked,
+         (SELECT count(*) FROM order_items) - (SELECT count(*) FROM lines) AS broken
+  UNION ALL SELECT 'unknown_order', count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM retail_orders o WHERE o.order_id = l.order_item_order_id)) FROM lines l
+  UNION ALL SELECT 'unknown_product', count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.order_item_product_id)) FROM lines l
+  UNION ALL SELECT 'wrong_subtotal', count(*), count(*) FILTER (coalesce(
+    CAST(order_item_subtotal AS DECIMAL(18,2)) <> order_item_quantity * CAST(order_item_product_price AS DECIMAL(18,2)),
+    true)) FROM lines
+  UNION ALL SELECT 'bad_date', count(*), count(*) FILTER (NOT coalesce(regexp_full_match(order_date,
+    '(\d{4}-\d{2}-\d{2})(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)?')
+    AND TRY_CAST(substr(order_date, 1, 10) AS DATE) IS NOT NULL, false)) FROM retail_orders
+  UNION ALL SELECT 'no_status', count(*), count(*) FILTER (coalesce(trim(order_status), '') = '') FROM retail_orders
+  UNION ALL SELECT 'unknown_customer', count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.order_customer_id)) FROM retail_orders o
+  UNION ALL SELECT 'unknown_category', count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM categories c WHERE c.category_id = p.product_category_id)) FROM products p
+  UNION ALL SELECT 'unknown_department', count(*), count(*) FILTER (
+    NOT EXISTS (SELECT 1 FROM departments d WHERE d.department_id = c.category_department_id)) FROM categories c)
+SELECT * FROM found"""

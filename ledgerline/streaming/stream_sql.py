@@ -24,3 +24,11 @@ GROUP BY o.order_date ORDER BY o.order_date"""
 POINTS_STREAM_SQL = POINTS_SQL
 
 STANDINGS_STREAM_SQL = ALL_STANDINGS_SQL
+
+ABSENCE_ALERTS_SQL = """WITH
+visits AS (SELECT DISTINCT customer_id, TRY_CAST(order_date AS DATE) AS visit FROM diner_orders
+           WHERE customer_id IS NOT NULL AND TRY_CAST(order_date AS DATE) IS NOT NULL),
+following AS (SELECT customer_id, visit, lead(visit) OVER (PARTITION BY customer_id ORDER BY visit) AS returned_on
+              FROM visits)
+SELECT customer_id, visit AS last_visit, visit + 31 AS alert_date, returned_on FROM following
+WHERE visit + 31 <= (SELECT max(visit) FROM visits) AND (returned_on IS NULL OR returned_on > visit + 30)"""
