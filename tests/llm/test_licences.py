@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 import textwrap
 
 from ledgerline.llm.licence_texts import KNOWN_TEXTS, full_texts
@@ -99,3 +101,23 @@ def test_given_documents_equal_a_plain_lookup(spark, data_root):
         assert want <= set(got[r.doc_id])
         found += len(want)
     assert found
+
+
+def test_equals_a_plain_lookup(spark):
+    """Texts without copyright statements, in other spellings of case, punctuation and lines."""
+    rng = random.Random(6)
+    words = ["permission", "is", "granted", "to", "any", "person", "use", "copy", "this", "work"]
+    known = {f"K{i}": " ".join(rng.choices(words, k=rng.randint(3, 6))) for i in range(12)}
+    texts = []
+    for text in [*known.values()] * 4:
+        parts = text.split()
+        if rng.random() < 0.4:
+            parts[rng.randrange(len(parts))] = rng.choice(words)
+        texts.append("".join(rng.choice([w, w.upper()]) + rng.choice([" ", ", ", "  ", "; "]) for w in parts))
+    canonical = lambda text: " ".join(re.findall(r"\w+", text.lower()))
+    ids = {}
+    for name, text in sorted(known.items()):
+        ids.setdefault(canonical(text), name)
+    got = find_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                        spark.createDataFrame([*known.items()], "license_id string, text string"))
+    assert {r.doc_id: r.license_id for r in got.collect()} == {i: ids.get(canonical(t)) for i, t in enumerate(texts)}

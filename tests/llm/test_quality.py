@@ -42,3 +42,28 @@ def test_odd_texts(spark):
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
     assert quality.score_quality(docs.limit(0), labels).collect() == []
     assert quality.drop_low_quality(docs, labels.limit(0)).columns == docs.columns
+
+
+def test_scores_equal_adding_up_the_tables_one_by_one():
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 6, (500, 3)).astype(float)  # many ties with the bins' edges
+    model = additive_model.fit(x, (x[:, 0] + x[:, 1] * x[:, 2] > 9).astype(float))
+    for row, got in zip(x[:60], model.predict(x[:60])):
+        odds = model.intercept
+        for term in model.terms:
+            place = tuple(sum(edge <= row[f] for edge in edges) for f, edges in zip(term.features, term.edges))
+            odds += term.table[place]
+        assert np.isclose(got, 1 / (1 + np.exp(-odds)))
+
+
+def test_the_first_cut_of_a_tree_is_the_best_of_all():
+    rng = np.random.default_rng(3)
+    for _ in range(20):
+        pull, mass = rng.normal(size=9), rng.uniform(0.5, 2, 9)
+        penalty = additive_model.PENALTY
+        value = lambda a, b: pull[a:b].sum() / (mass[a:b].sum() + penalty)
+        gain = lambda a, b: pull[a:b].sum() * value(a, b)
+        cut = max(range(1, 9), key=lambda c: gain(0, c) + gain(c, 9))
+        if gain(0, cut) + gain(cut, 9) > gain(0, 9):
+            want = np.repeat([value(0, cut), value(cut, 9)], [cut, 9 - cut])
+            assert np.allclose(additive_model.shallow_tree(pull, mass, 1), want)
