@@ -2,5 +2,6 @@
 
 from ledgerline.operators.ranking import top_k, top_with_ties
 from ledgerline.operators.asof import first_on_or_after, last_before
+from ledgerline.operators.dealing import deal_out
 
-__all__ = ["top_k", "top_with_ties", "first_on_or_after", "last_before"]
+__all__ = ["top_k", "top_with_ties", "first_on_or_after", "last_before", "deal_out"]

@@ -7,20 +7,21 @@ are inner on ids.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import from_cents
+from ledgerline.operators import deal_out
 from ledgerline.plans.retail import (
     distinct_lines,
     orders_with_totals,
     subtotal_cents,
     typed_orders,
 )
-from ledgerline.sources import read_table
+from ledgerline.sources import read_table, shared_dir
 
 #: Distinct values that are ranked together when customers are scored.
 VALUES_PER_BLOCK = 10_000
@@ -28,31 +29,53 @@ VALUES_PER_BLOCK = 10_000
 
 def baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct known products of every known order: order_id, held."""
-    return (items.select(F.col("order_item_order_id").alias("order_id"),
-                         F.col("order_item_product_id").alias("product_id"))
-            .join(products.select("product_id"), "product_id", "left_semi")
-            .join(orders.select("order_id"), "order_id", "left_semi")
+    known = (items.select(F.col("order_item_order_id").alias("order_id"),
+                          F.col("order_item_product_id").alias("product_id"))
+             .join(products.select("product_id"), "product_id", "left_semi"))
+    return (deal_out(known, "order_id").join(orders.select("order_id"), "order_id")
             .groupBy("order_id").agg(F.collect_set("product_id").alias("held")))
 
 
+def _grow(sets: DataFrame) -> DataFrame:
+    """Each order's sets with one more of its products: ``later`` are those still to come."""
+    return (sets.select("items", "later", F.posexplode("later").alias("_at", "_next"))
+            .select(F.array_append("items", F.col("_next")).alias("items"),
+                    F.slice("later", F.col("_at") + 2, F.size("later")).alias("later")))
+
+
 def bundles(orders: DataFrame, items: DataFrame, products: DataFrame,
             min_size: int = 3, min_orders: int = 3) -> DataFrame:
     """Sets of at least ``min_size`` products that at least ``min_orders`` orders hold in full.
 
     ``lift`` compares the share of orders that hold the whole set with what the shares of its single
-    products would give by chance. Sets are grown from frequent products only
-    (parallel FP-growth), so no order is unfolded into all its subsets.
+    products would give by chance. Sets grow by one product at a time, in the order of ids, and only
+    sets that enough orders hold grow on, so no order is unfolded into all its subsets. A round's
+    sets are dealt out by their products and written under the shared checkpoint folder: no task
+    holds more than its share of them.
     """
-    held = baskets(orders, items, products).select("held")
+    spark, folder = orders.sparkSession, shared_dir(orders.sparkSession, "bundles")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    held = written(baskets(orders, items, products).select(F.array_sort("held").alias("later")), "held")
     total = held.count()
-    # just below the limit, so that rounding cannot lose a set that meets it exactly
-    support = max(min_orders - 0.5, 0.5) / max(total, 1)
-    found = FPGrowth(itemsCol="held", minSupport=min(support, 1.0)).fit(held).freqItemsets.where(F.col("freq") >= min_orders)
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), (F.col("freq") / total).alias("alone"))
-    return (found.where(F.size("items") >= min_size)
-            .select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
-            .select(F.array_join("items", ",").alias("products"), F.size("items").alias("size"), "orders",
-                    F.explode("items").alias("product_id"))
+    single = (held.select(F.explode("later").alias("product_id"))
+              .groupBy("product_id").agg((F.count(F.lit(1)) / total).alias("alone")))
+    sets = held.select(F.slice("later", 1, 0).alias("items"), "later")
+    if min_size > 1:
+        sets = _grow(sets)  # single products all grow on, so the first sets to count are pairs
+    for size in itertools.count(min(max(min_size, 1), 2)):
+        # an order with too few products left cannot complete a set
+        grown = deal_out(_grow(sets).where(F.size("later") + size >= min_size), "items")
+        frequent = written(grown.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+                           .where(F.col("orders") >= min_orders), f"sets/size={size}")
+        if frequent.isEmpty():
+            break
+        sets = written(grown.where(F.size("later") > 0).join(frequent, "items", "left_semi"), f"growing/{size}")
+    return (spark.read.parquet(f"{folder}/sets").where(F.col("size") >= min_size)
+            .select(F.array_join("items", ",").alias("products"), "size", "orders", F.explode("items").alias("product_id"))
             .join(single, "product_id").groupBy("products", "size", "orders").agg(F.product("alone").alias("by_chance"))
             .select("products", "size", "orders", (F.col("orders") / total / F.col("by_chance")).alias("lift")))
 
