@@ -36,7 +36,7 @@ from ledgerline.functions import (
     lenient_iso_date,
     month_start,
 )
-from ledgerline.operators import top_k
+from ledgerline.operators import deal_out, top_k
 from ledgerline.sources import read_table
 
 MONEY = "decimal(18,2)"
@@ -52,9 +52,10 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     Copies of a line are identical rows sharing ``order_item_id``. Lines are
     dealt out by order id first: copies meet there, and so do the lines of an
     order, so neither the totals per order nor the join with the orders shuffles
-    them again. An order is a purchase of a few lines, never a large group.
+    them again. An order is a purchase of a few lines, never a large group. All
+    shuffle partitions are used, as each task holds its lines in memory.
     """
-    return (items.repartition("order_item_order_id")
+    return (deal_out(items, "order_item_order_id")
             .dropDuplicates(["order_item_order_id", "order_item_id"]))
 
 

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from ledgerline.plans import retail_planning
+import pytest
+
+from ledgerline.plans import retail, retail_planning
 from ledgerline.sources import read_table
 
 
+def _of(tables, count):
+    """The first tables, in the order in which the analyses take them."""
+    return list(tables.values())[:count]
+
+
+ANALYSES = {
+    "department_monthly_revenue": lambda t: retail.department_monthly_revenue(*_of(t, 5)),
+}
+
+
 def test_baskets_are_spread(spark, data_root):
     """Bundles and companions of a product both start from the orders' products."""
     tables = [read_table(spark, f"{data_root}/sf0.001", t) for t in ("retail_orders", "order_items", "products")]
     assert retail_planning.baskets(*tables).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_lines_are_spread(spark, data_root, capsys, name):
+    """Spark never merges partitions whose number was stated."""
+    names = ("retail_orders", "order_items", "products", "categories", "departments", "customers")
+    ANALYSES[name]({t: read_table(spark, f"{data_root}/sf0.001", t) for t in names}).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
