@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import retail, retail_planning
+from ledgerline.plans import cleaning, retail, retail_planning
 from ledgerline.sources import read_table
 
 
@@ -15,6 +15,7 @@ def _of(tables, count):
 
 ANALYSES = {
     "department_monthly_revenue": lambda t: retail.department_monthly_revenue(*_of(t, 5)),
+    "order_items_clean": lambda t: cleaning.tag_order_items(t["order_items"], t["retail_orders"], t["products"]),
 }
 
 
