@@ -17,6 +17,7 @@ ANALYSES = {
     "department_monthly_revenue": lambda t: retail.department_monthly_revenue(*_of(t, 5)),
     "order_items_clean": lambda t: cleaning.tag_order_items(t["order_items"], t["retail_orders"], t["products"]),
     "best_department_net": lambda t: retail.best_department(*_of(t, 5), exclude_statuses=("CANCELED",)),
+    "best_department": lambda t: retail.best_department(*_of(t, 5)),
 }
 
 
