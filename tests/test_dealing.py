@@ -18,6 +18,7 @@ ANALYSES = {
     "order_items_clean": lambda t: cleaning.tag_order_items(t["order_items"], t["retail_orders"], t["products"]),
     "best_department_net": lambda t: retail.best_department(*_of(t, 5), exclude_statuses=("CANCELED",)),
     "best_department": lambda t: retail.best_department(*_of(t, 5)),
+    "category_share": lambda t: retail.category_share(retail.category_units(*_of(t, 4))),
 }
 
 
