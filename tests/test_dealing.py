@@ -20,6 +20,7 @@ ANALYSES = {
     "best_department": lambda t: retail.best_department(*_of(t, 5)),
     "category_share": lambda t: retail.category_share(retail.category_units(*_of(t, 4))),
     "category_units": lambda t: retail.category_units(*_of(t, 4)),
+    "product_revenue": lambda t: retail.product_revenue(*_of(t, 3)),
 }
 
 
