@@ -22,6 +22,7 @@ ANALYSES = {
     "category_units": lambda t: retail.category_units(*_of(t, 4)),
     "product_revenue": lambda t: retail.product_revenue(*_of(t, 3)),
     "demand_forecast": lambda t: retail_planning.demand_forecast(*_of(t, 4)),
+    "category_monthly_units": lambda t: retail.category_monthly_units(*_of(t, 4)),
 }
 
 
