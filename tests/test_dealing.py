@@ -23,6 +23,7 @@ ANALYSES = {
     "product_revenue": lambda t: retail.product_revenue(*_of(t, 3)),
     "demand_forecast": lambda t: retail_planning.demand_forecast(*_of(t, 4)),
     "category_monthly_units": lambda t: retail.category_monthly_units(*_of(t, 4)),
+    "insights": lambda t: retail.insights(t["products"].sparkSession, t),
 }
 
 
