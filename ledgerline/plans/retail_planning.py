@@ -85,18 +85,20 @@ def also_bought(orders: DataFrame, items: DataFrame, products: DataFrame, k: int
 
     ``orders`` counts the orders that hold both, ``share`` is their part of the orders
     that hold ``product_id``. Ties go to the smaller id. An order's products are
-    gathered as a set, which is a few ids, and paired there; counts are summed in
-    each task before they are shuffled, so a product in very many orders costs one
-    row per companion and task.
+    gathered as a set, which is a few ids, and paired there. A pair is counted once for
+    both its products, and pairs are dealt out by both ids, so neither a product in very
+    many orders nor the number of pairs makes a task large.
     """
-    # a product paired with itself counts the orders that hold it
-    counts = (baskets(orders, items, products).select("held", F.explode("held").alias("product_id"))
-              .select("product_id", F.explode("held").alias("other_product_id"))
-              .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders")))
-    same = F.col("product_id") == F.col("other_product_id")
+    held = baskets(orders, items, products).select("held", F.explode("held").alias("_one"))
+    holders = held.groupBy(F.col("_one").alias("product_id")).agg(F.count(F.lit(1)).alias("_held"))
+    pairs = held.select("_one", F.explode(F.filter("held", lambda other: other > F.col("_one"))).alias("_other"))
+    counts = deal_out(pairs, "_one", "_other").groupBy("_one", "_other").agg(F.count(F.lit(1)).alias("orders"))
+    both = F.array(F.struct(F.col("_one").alias("product_id"), F.col("_other").alias("other_product_id")),
+                   F.struct(F.col("_other").alias("product_id"), F.col("_one").alias("other_product_id")))
     best = Window.partitionBy("product_id").orderBy(F.col("orders").desc(), "other_product_id")
-    return (counts.where(~same).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
-            .join(counts.where(same).select("product_id", F.col("orders").alias("_held")), "product_id")
+    return (counts.select("orders", F.inline(both))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+            .join(holders, "product_id")
             .select("product_id", "place", "other_product_id", "orders",
                     (F.col("orders") / F.col("_held")).alias("share")))
 

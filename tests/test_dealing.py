@@ -24,6 +24,7 @@ ANALYSES = {
     "demand_forecast": lambda t: retail_planning.demand_forecast(*_of(t, 4)),
     "category_monthly_units": lambda t: retail.category_monthly_units(*_of(t, 4)),
     "insights": lambda t: retail.insights(t["products"].sparkSession, t),
+    "also_bought": lambda t: retail_planning.also_bought(*_of(t, 3)),
 }
 
 
