@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Rows per partition, on average. Removing copies, grouping and sorting take up to
+#: 700 bytes for each of them.
+PARTITION_ROWS = 200_000
 
-def deal_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows with equal ``keys`` together, over all of ``spark.sql.shuffle.partitions``.
+
+def deal_out(df: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Rows with equal ``keys`` together, in partitions that stay small as tables grow.
+
+    There are as many partitions as the rows of ``source`` need, and at least
+    ``spark.sql.shuffle.partitions``. ``source`` is ``df`` unless given: where counting
+    ``df`` would repeat joins, pass the table that it grows with.
 
     Without a number of partitions, Spark merges small ones until there is one per
     core. Grouping or sorting then holds such a share of the whole table in memory,
     many times its size in the shuffle. A stated number is never reduced.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (df if source is None else source).count()
+    return df.repartition(max(least, -(-rows // PARTITION_ROWS)), *keys)

@@ -46,16 +46,18 @@ MONEY = "decimal(18,2)"
 # Building blocks
 # --------------------------------------------------------------------------
 
-def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with delivered copies removed.
+def distinct_lines(items: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
+    """Order lines, or those of the given orders, with delivered copies removed.
 
     Copies of a line are identical rows sharing ``order_item_id``. Lines are
     dealt out by order id first: copies meet there, and so do the lines of an
     order, so neither the totals per order nor the join with the orders shuffles
-    them again. An order is a purchase of a few lines, never a large group. All
-    shuffle partitions are used, as each task holds its lines in memory.
+    them again. An order is a purchase of a few lines, never a large group. The
+    number of partitions follows the number of lines, as each task holds its lines
+    in memory.
     """
-    return (deal_out(items, "order_item_order_id")
+    wanted = items if order_ids is None else lines_of(items, order_ids)
+    return (deal_out(wanted, "order_item_order_id", source=items)
             .dropDuplicates(["order_item_order_id", "order_item_id"]))
 
 
@@ -80,14 +82,14 @@ def subtotal_cents(items: DataFrame) -> F.Column:
     return (cents("order_item_subtotal") * 100).cast("bigint")
 
 
-def order_totals(items: DataFrame) -> DataFrame:
+def order_totals(items: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
     """Per order id that has lines: revenue in cents, priced lines and lines.
 
     ``revenue_cents`` sums the cent-rounded subtotals (NULL if all are
     NULL), ``priced_lines`` counts non-NULL subtotals and ``lines`` counts
-    lines.
+    lines. ``order_ids`` limits them to the orders in its ``order_id``.
     """
-    return (distinct_lines(items)
+    return (distinct_lines(items, order_ids)
             .groupBy(F.col("order_item_order_id").alias("order_id"))
             .agg(F.sum(subtotal_cents(items)).alias("revenue_cents"),
                  F.count("order_item_subtotal").alias("priced_lines"),
@@ -289,7 +291,7 @@ def large_orders(orders: DataFrame, items: DataFrame, status: str = "CANCELED",
                  over: float = 1000) -> DataFrame:
     """Orders in ``status`` whose total is strictly above ``over``."""
     o = orders.where(F.col("order_status") == status).select("order_id")
-    return (o.join(order_totals(lines_of(items, o)), "order_id")
+    return (o.join(order_totals(items, o), "order_id")
             .select("order_id", from_cents("revenue_cents").alias("revenue"))
             .where(F.col("revenue") > F.lit(over)))
 
@@ -311,7 +313,7 @@ def frequent_customers(customers: DataFrame, orders: DataFrame, items: DataFrame
          .select("order_id", "order_customer_id", lenient_iso_date("order_date").alias("d"))
          .where((F.col("d") >= F.lit(lo).cast("date")) & (F.col("d") < F.lit(hi).cast("date"))))
     measure = F.sum("lines") if unit == "lines" else F.count(F.lit(1))
-    per_customer = (o.join(order_totals(lines_of(items, o)), "order_id")
+    per_customer = (o.join(order_totals(items, o), "order_id")
                     .groupBy(F.col("order_customer_id").alias("customer_id"))
                     .agg(measure.alias("n"))
                     .where(F.col("n") > over))

@@ -32,7 +32,7 @@ def baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFra
     known = (items.select(F.col("order_item_order_id").alias("order_id"),
                           F.col("order_item_product_id").alias("product_id"))
              .join(products.select("product_id"), "product_id", "left_semi"))
-    return (deal_out(known, "order_id").join(orders.select("order_id"), "order_id")
+    return (deal_out(known, "order_id", source=items).join(orders.select("order_id"), "order_id")
             .groupBy("order_id").agg(F.collect_set("product_id").alias("held")))
 
 
@@ -68,7 +68,7 @@ def bundles(orders: DataFrame, items: DataFrame, products: DataFrame,
         sets = _grow(sets)  # single products all grow on, so the first sets to count are pairs
     for size in itertools.count(min(max(min_size, 1), 2)):
         # an order with too few products left cannot complete a set
-        grown = deal_out(_grow(sets).where(F.size("later") + size >= min_size), "items")
+        grown = deal_out(_grow(sets).where(F.size("later") + size >= min_size), "items", source=items)
         frequent = written(grown.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
                            .where(F.col("orders") >= min_orders), f"sets/size={size}")
         if frequent.isEmpty():
@@ -92,7 +92,8 @@ def also_bought(orders: DataFrame, items: DataFrame, products: DataFrame, k: int
     held = baskets(orders, items, products).select("held", F.explode("held").alias("_one"))
     holders = held.groupBy(F.col("_one").alias("product_id")).agg(F.count(F.lit(1)).alias("_held"))
     pairs = held.select("_one", F.explode(F.filter("held", lambda other: other > F.col("_one"))).alias("_other"))
-    counts = deal_out(pairs, "_one", "_other").groupBy("_one", "_other").agg(F.count(F.lit(1)).alias("orders"))
+    counts = (deal_out(pairs, "_one", "_other", source=items)
+              .groupBy("_one", "_other").agg(F.count(F.lit(1)).alias("orders")))
     both = F.array(F.struct(F.col("_one").alias("product_id"), F.col("_other").alias("other_product_id")),
                    F.struct(F.col("_other").alias("product_id"), F.col("_one").alias("other_product_id")))
     best = Window.partitionBy("product_id").orderBy(F.col("orders").desc(), "other_product_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators import dealing
 from ledgerline.plans import cleaning, retail, retail_planning
 from ledgerline.sources import read_table
 
@@ -40,3 +41,36 @@ def test_lines_are_spread(spark, data_root, capsys, name):
     names = ("retail_orders", "order_items", "products", "categories", "departments", "customers")
     ANALYSES[name]({t: read_table(spark, f"{data_root}/sf0.001", t) for t in names}).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+#: Analyses in which a task's share of the order lines must not grow with the table.
+STEADY = ["order_items_clean"]
+
+
+@pytest.fixture(scope="module")
+def growing_shop(spark):
+    """1,000 lines of 300 orders; every product, category and department sells."""
+    def table(rows, *columns):
+        return spark.range(rows).selectExpr(*columns)
+
+    return {
+        "retail_orders": table(300, "id AS order_id", "'2013-08-02' AS order_date", "id % 20 AS order_customer_id",
+                               "'CLOSED' AS order_status"),
+        "order_items": table(1000, "id AS order_item_id", "id % 300 AS order_item_order_id",
+                             "id % 7 AS order_item_product_id", "1 AS order_item_quantity",
+                             "CAST(2.5 AS FLOAT) AS order_item_subtotal",
+                             "CAST(2.5 AS FLOAT) AS order_item_product_price"),
+        "products": table(7, "id AS product_id", "id % 3 AS product_category_id", "'saw' AS product_name",
+                          "CAST(2.5 AS FLOAT) AS product_price"),
+        "categories": table(3, "id AS category_id", "id % 2 AS category_department_id", "'tools' AS category_name"),
+        "departments": table(2, "id AS department_id", "'hand' AS department_name"),
+        "customers": table(20, "id AS customer_id", "'An' AS customer_fname", "'By' AS customer_lname"),
+    }
+
+
+@pytest.mark.parametrize("name", STEADY)
+def test_partitions_follow_lines(growing_shop, monkeypatch, capsys, name):
+    """More lines make more partitions, not larger ones."""
+    monkeypatch.setattr(dealing, "PARTITION_ROWS", 30)
+    ANALYSES[name](growing_shop).explain()
+    assert ", 34), REPARTITION_BY_NUM" in capsys.readouterr().out
