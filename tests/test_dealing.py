@@ -44,7 +44,10 @@ def test_lines_are_spread(spark, data_root, capsys, name):
 
 
 #: Analyses in which a task's share of the order lines must not grow with the table.
-STEADY = ["order_items_clean"]
+STEADY = [
+    "order_items_clean",
+    "best_department_net",
+]
 
 
 @pytest.fixture(scope="module")
