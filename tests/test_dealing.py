@@ -47,6 +47,7 @@ def test_lines_are_spread(spark, data_root, capsys, name):
 STEADY = [
     "order_items_clean",
     "best_department_net",
+    "best_department",
 ]
 
 
