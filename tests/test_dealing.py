@@ -48,6 +48,7 @@ STEADY = [
     "order_items_clean",
     "best_department_net",
     "best_department",
+    "category_share",
 ]
 
 
