@@ -49,6 +49,7 @@ STEADY = [
     "best_department_net",
     "best_department",
     "category_share",
+    "category_units",
 ]
 
 
