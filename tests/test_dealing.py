@@ -50,6 +50,7 @@ STEADY = [
     "best_department",
     "category_share",
     "category_units",
+    "product_revenue",
 ]
 
 
