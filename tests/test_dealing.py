@@ -51,6 +51,7 @@ STEADY = [
     "category_share",
     "category_units",
     "product_revenue",
+    "demand_forecast",
 ]
 
 
