@@ -52,6 +52,7 @@ STEADY = [
     "category_units",
     "product_revenue",
     "demand_forecast",
+    "category_monthly_units",
 ]
 
 
