@@ -53,6 +53,7 @@ STEADY = [
     "product_revenue",
     "demand_forecast",
     "category_monthly_units",
+    "insights",
 ]
 
 
