@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame
 PARTITION_ROWS = 200_000
 
 
-def deal_out(df: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+def partitions_for(df: DataFrame) -> int:
+    """As many partitions as the rows need, and at least ``spark.sql.shuffle.partitions``."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-df.count() // PARTITION_ROWS))
+
+
+def deal_out(df: DataFrame, *keys: str, source: DataFrame | int | None = None) -> DataFrame:
     """Rows with equal ``keys`` together, in partitions that stay small as tables grow.
 
-    There are as many partitions as the rows of ``source`` need, and at least
-    ``spark.sql.shuffle.partitions``. ``source`` is ``df`` unless given: where counting
-    ``df`` would repeat joins, pass the table that it grows with.
+    Their number is :func:`partitions_for` ``source``, which is ``df`` unless given:
+    where counting ``df`` would repeat joins, pass the table that it grows with, or the
+    number of partitions if it is known already.
 
     Without a number of partitions, Spark merges small ones until there is one per
     core. Grouping or sorting then holds such a share of the whole table in memory,
     many times its size in the shuffle. A stated number is never reduced.
     """
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (df if source is None else source).count()
-    return df.repartition(max(least, -(-rows // PARTITION_ROWS)), *keys)
+    if not isinstance(source, int):
+        source = partitions_for(df if source is None else source)
+    return df.repartition(source, *keys)

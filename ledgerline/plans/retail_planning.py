@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import from_cents
-from ledgerline.operators import deal_out
+from ledgerline.operators import deal_out, partitions_for
 from ledgerline.plans.retail import (
     distinct_lines,
     orders_with_totals,
@@ -164,14 +164,19 @@ def demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, ca
     included (the mean of all days where history lacks the weekday). Forecasts for past
     days learn only from the time before them. Categories without earlier sales are
     left out. Lines are summed per product and day before they meet the catalogue; a
-    category's history then holds one entry a day.
+    category's history then holds one entry a day. There may be nearly as many sums as
+    lines, so they are dealt out like them.
     """
     dated = typed_orders(orders).where(F.col("order_date").isNotNull()).select("order_id", "order_date")
     lines = distinct_lines(items)
-    daily = (lines.join(dated, lines["order_item_order_id"] == dated["order_id"])
-             .groupBy(F.col("order_item_product_id").alias("product_id"), F.unix_date("order_date").alias("day"))
-             .agg(F.sum("order_item_quantity").alias("units"))
-             .join(products.select("product_id", F.col("product_category_id").alias("category_id")), "product_id")
+    sold = (lines.join(dated, lines["order_item_order_id"] == dated["order_id"])
+            .select(F.col("order_item_product_id").alias("product_id"), F.unix_date("order_date").alias("day"),
+                    "order_item_quantity"))
+    partitions = partitions_for(items)
+    catalogue = products.select("product_id", F.col("product_category_id").alias("category_id"))
+    daily = (deal_out(sold, "product_id", "day", source=partitions)
+             .groupBy("product_id", "day").agg(F.sum("order_item_quantity").alias("units"))
+             .join(deal_out(catalogue, "product_id", source=partitions), "product_id")
              .join(categories.select("category_id"), "category_id", "left_semi")
              .groupBy("category_id", "day").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
     everywhere = Window.partitionBy()  # over one row per category

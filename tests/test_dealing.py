@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import dealing
 from ledgerline.plans import cleaning, retail, retail_planning
@@ -84,3 +87,28 @@ def test_partitions_follow_lines(growing_shop, monkeypatch, capsys, name):
     monkeypatch.setattr(dealing, "PARTITION_ROWS", 30)
     ANALYSES[name](growing_shop).explain()
     assert ", 34), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+@pytest.fixture()
+def large_joins(spark):
+    """Joins as between tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+#: Per analysis, the first key by which as many rows as there are order lines are shuffled.
+KEYS = {
+    "demand_forecast": "product_id",
+}
+
+
+@pytest.mark.parametrize("name", KEYS)
+def test_every_shuffle_of_lines_grows(growing_shop, large_joins, monkeypatch, capsys, name):
+    """No step gathers the lines in a fixed number of partitions, joins included."""
+    monkeypatch.setattr(dealing, "PARTITION_ROWS", 30)
+    on_many_days = growing_shop["retail_orders"].withColumn(
+        "order_date", F.concat(F.lit("2013-08-"), F.col("order_id") % 20 + 10))
+    ANALYSES[name](growing_shop | {"retail_orders": on_many_days}).explain()
+    shuffles = rf"hashpartitioning\({KEYS[name]}#\d+L(?:, [^,()]+)*, (\d+)\)"
+    assert set(re.findall(shuffles, capsys.readouterr().out)) == {"34"}
