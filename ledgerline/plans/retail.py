@@ -36,7 +36,7 @@ from ledgerline.functions import (
     lenient_iso_date,
     month_start,
 )
-from ledgerline.operators import deal_out, top_k
+from ledgerline.operators import deal_out, partitions_for, top_k
 from ledgerline.sources import read_table
 
 MONEY = "decimal(18,2)"
@@ -56,8 +56,9 @@ def distinct_lines(items: DataFrame, order_ids: DataFrame | None = None) -> Data
     number of partitions follows the number of lines, as each task holds its lines
     in memory.
     """
-    wanted = items if order_ids is None else lines_of(items, order_ids)
-    return (deal_out(wanted, "order_item_order_id", source=items)
+    partitions = partitions_for(items)
+    wanted = items if order_ids is None else lines_of(items, order_ids, partitions)
+    return (deal_out(wanted, "order_item_order_id", source=partitions)
             .dropDuplicates(["order_item_order_id", "order_item_id"]))
 
 
@@ -96,14 +97,15 @@ def order_totals(items: DataFrame, order_ids: DataFrame | None = None) -> DataFr
                  F.count(F.lit(1)).alias("lines")))
 
 
-def lines_of(items: DataFrame, order_ids: DataFrame) -> DataFrame:
+def lines_of(items: DataFrame, order_ids: DataFrame, partitions: int) -> DataFrame:
     """Only the lines of the given orders (``order_ids`` has ``order_id``).
 
     A left semi join keeps each line at most once, so it can run before the
     de-duplication; when the selected orders are few it is a broadcast join
-    that drops other lines in the scan tasks, before any shuffle.
+    that drops other lines in the scan tasks, before any shuffle. When they are
+    many, lines follow the ids into ``partitions`` partitions.
     """
-    ids = order_ids.select(F.col("order_id").alias("_sel_order_id"))
+    ids = deal_out(order_ids.select(F.col("order_id").alias("_sel_order_id")), "_sel_order_id", source=partitions)
     return items.join(ids, F.col("order_item_order_id") == F.col("_sel_order_id"), "left_semi")
 
 

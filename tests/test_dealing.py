@@ -100,6 +100,7 @@ def large_joins(spark):
 #: Per analysis, the first key by which as many rows as there are order lines are shuffled.
 KEYS = {
     "demand_forecast": "product_id",
+    "insights": "order_item_order_id",
 }
 
 
